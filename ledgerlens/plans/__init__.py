@@ -1 +1,19 @@
 """Report and pipeline compositions over DataFrames."""
+
+from pathlib import Path
+
+_HERE = Path(__file__).resolve().parent
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB reference SQL stored beside the plans as ``<name>.sql``.
+
+    Each file states, over the tables registered as views under their names,
+    what the query of that name returns with default parameters.  Tests
+    compare the Spark result with it.
+    """
+    return (_HERE / f"{name}.sql").read_text()
+
+
+def reference_sql_names():
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
