@@ -23,8 +23,7 @@ def data_root():
 def spark():
     scratch = tempfile.mkdtemp(prefix="ledgerlens-test-")
     session = build_session("local[4]", shuffle_partitions=4,
-                            extra_conf={"spark.checkpoint.dir": scratch + "/checkpoints",
-                                        "spark.sql.warehouse.dir": scratch + "/warehouse"})
+                            extra_conf={"spark.sql.warehouse.dir": scratch + "/warehouse"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
