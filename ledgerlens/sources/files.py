@@ -85,8 +85,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line=True
 
 def quoted_csv_line(*cols) -> F.Column:
     """Every field trimmed, inner quotes doubled, wrapped in quotes, joined by commas."""
-    fields = [F.concat(F.lit('"'), F.replace(F.trim(F.coalesce(c.cast("string"), F.lit(""))),
-                                             F.lit('"'), F.lit('""')), F.lit('"')) for c in cols]
+    def trimmed(c):
+        return F.regexp_replace(F.coalesce(c.cast("string"), F.lit("")), r"^\s+|\s+$", "")
+
+    fields = [F.concat(F.lit('"'), F.replace(trimmed(c), F.lit('"'), F.lit('""')), F.lit('"')) for c in cols]
     return F.concat_ws(",", *fields)
 
 
@@ -102,6 +104,6 @@ def write_text_file(lines: DataFrame, path: str, order_col: str, text_col="text"
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text file(s) under ``path`` with their 1-based position in each file."""
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     return whole.select(F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "text")) \
         .select((F.col("pos") + 1).cast("int").alias("line_no"), "text")
