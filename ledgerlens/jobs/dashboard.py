@@ -107,3 +107,9 @@ def approx_district_taxpayers(spark, data_dir):
 
 def approx_monthly_taxpayers(spark, data_dir):
     return reports.approx_monthly_taxpayers(_facts(spark, data_dir))
+
+
+def refresh_reports(spark, data_dir):
+    """The shared aggregate of the unfiltered slice, from which every filtered report is derived."""
+    from ledgerlens.plans import refresh
+    return refresh.shared_aggregates(_facts(spark, data_dir))
