@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens import constants as K
 from ledgerlens.operators import prepare, quality
 from ledgerlens.plans import wide_workbooks as wide_plan
-from ledgerlens.session import run_folder
+from ledgerlens.session import checkpoint, run_folder
 from ledgerlens.sources.files import read_table, write_table
 from ledgerlens.sources.id_maps import read_id_map, write_id_map
 from ledgerlens.sources.tables import load, table_path
@@ -129,12 +129,10 @@ def _run(spark, data_dir, out):
     _check_inputs(spark, data_dir)
     wide, pochta = _wide(spark, data_dir), _pochta(spark, data_dir)
     districts = load(spark, data_dir, "districts")
-    staging = f"{out}/staging/id_map"
-    write_id_map(wide_plan.first_seen_map(wide), staging)
-    ledger_map = read_id_map(spark, staging)
+    # The map is materialised in the work area's checkpoint folder while the tables are built.
+    ledger_map = checkpoint(wide_plan.first_seen_map(wide))
     write_table(wide_plan.ingest_wide_ledger(wide, ledger_map, districts), f"{out}/published/ledger")
-    write_id_map(wide_plan.new_balance_entries(ledger_map, pochta), staging, mode="append")
-    full_map = read_id_map(spark, staging)
+    full_map = checkpoint(ledger_map.unionByName(wide_plan.new_balance_entries(ledger_map, pochta)))
     write_table(wide_plan.ingest_balances(pochta, full_map, districts), f"{out}/published/balances")
     # The map is saved apart once both tables are written.
     write_id_map(full_map, f"{out}/private/id_map")

@@ -58,10 +58,15 @@ def number_rows(df: DataFrame, order_cols, seq_col="seq", buckets=None) -> DataF
 def first_by(order_col: str, *value_cols: str, alias="first") -> F.Column:
     """Aggregate: the values of the row with the smallest ``order_col``, nulls kept.
 
-    ``min`` over a struct that leads with the order key is a partial
-    aggregate, so it combines map-side even for a hot group.
+    ``order_col`` must be unique (a line number), so every value comes from
+    the same row.  Each value is its own ``min_by``: numeric values keep
+    fixed-width buffers and allow hash aggregation, and all are partial
+    aggregates, combined map-side even for a hot group.  The result is a
+    struct of ``_order`` and the values.
     """
-    return F.min(F.struct(F.col(order_col).alias("_order"), *[F.col(c) for c in value_cols])).alias(alias)
+    order = F.col(order_col)
+    return F.struct(F.min(order).alias("_order"),
+                    *[F.min_by(F.col(c), order).alias(c) for c in value_cols]).alias(alias)
 
 
 def rank_rows(df: DataFrame, order, rank_col="rank") -> DataFrame:
