@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -72,15 +72,27 @@ def read_table(spark: SparkSession, path: str, fmt="parquet", schema: StructType
     return reader.format(fmt).load(path)
 
 
+# Marks a quoted empty cell while parsing, so that it reads back as "" rather than null.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line=True) -> DataFrame:
     """Read headed CSV with a declared schema.
 
-    Blank lines are skipped, an empty cell is null, spaces inside cells are
-    kept.  ``multi_line`` allows quoted line breaks; it reads each file in
-    one task, so parallelism comes from the number of files.
+    Blank lines are skipped, an empty cell is null, a quoted empty cell is
+    an empty string, spaces inside cells are kept.  ``multi_line`` allows
+    quoted line breaks; it reads each file in one task, so parallelism
+    comes from the number of files.
     """
-    return (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
-            .option("multiLine", "true" if multi_line else "false").csv(path))
+    raw = (spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("emptyValue", _EMPTY_MARK)
+           .option("multiLine", "true" if multi_line else "false").csv(path))
+    cols = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, StringType):
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        cols.append(c.alias(f.name))
+    return raw.select(*cols)
 
 
 def quoted_csv_line(*cols) -> F.Column:
