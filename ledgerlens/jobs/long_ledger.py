@@ -56,7 +56,10 @@ def anonymize_long_ledger(spark, data_dir, out_dir=None, fmt="parquet"):
 
     written = read_table(spark, ledger_path, fmt)
     sole = written.where(F.col("scope") == "sole").drop("scope")
-    findings = long_ledger.quality_findings(sole, districts)
+    # The findings are computed once and kept (a few rows) for the report and the warning.
+    findings_path = f"{out}/audit/findings"
+    write_table(long_ledger.quality_findings(sole, districts), findings_path)
+    findings = read_table(spark, findings_path)
     (long_ledger.quality_document(findings).coalesce(1).write.mode("overwrite")
      .json(f"{out}/published/quality_report"))
     flagged = findings.where(F.col("check") != "small_groups").count()

@@ -1,0 +1,79 @@
+"""Synthetic long extracts of any size, for trial runs without personal data.
+
+The ledger mirrors the shape of a real extract: an 11-digit id starting
+with ``10``, region 26 for about 95 % of rows (else 5026), a uniform
+district, tax code (full individual scope) and month, an exponentially
+distributed accrual with mean 5,000,000 and a payment of 70-100 % of it,
+plus dummy name and address columns.  The balance extract has one row for
+each of the first ``n_balances`` distinct ids (by first row): 30 % carry an
+exponential debt with mean 2,000,000, penalty is 10 % of debt, overpayment 0.
+
+Every random draw is a hash of (seed, row id, field), so the tables are the
+same on any cluster size and are generated in parallel by ``spark.range``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlens import constants as K
+
+# District codes of the long extracts: the twelve city districts and the special category.
+LONG_EXTRACT_DISTRICTS = tuple(range(2601, 2613)) + (5026,)
+
+_TWO_63 = float(2 ** 63)
+
+
+def uniform(seed: int, row: Column, field: int) -> Column:
+    """A uniform draw in [0, 1) from a hash of (seed, row, field)."""
+    h = F.xxhash64(F.lit(seed), row, F.lit(field))
+    return F.abs(h.cast("double")) / F.lit(_TWO_63)
+
+
+def _pick(values, u: Column) -> Column:
+    arr = F.array(*[F.lit(v) for v in values])
+    return F.element_at(arr, (F.floor(u * len(values)) + 1).cast("int"))
+
+
+def _exponential(mean: float, u: Column) -> Column:
+    return -F.lit(mean) * F.log(F.lit(1.0) - u)
+
+
+def synth_ledger(spark: SparkSession, n_records=5000, seed=42, partitions=None) -> DataFrame:
+    """``n_records`` long-ledger rows with the raw extract's columns, plus ``row_id``."""
+    base = spark.range(0, n_records, numPartitions=partitions) if partitions else spark.range(0, n_records)
+    rid = F.col("id")
+    nac = F.round(_exponential(5e6, uniform(seed, rid, 6)), 2)
+    return base.select(
+        rid.alias("row_id"),
+        F.concat(F.lit("10"), (F.lit(100000000) + F.floor(uniform(seed, rid, 1) * 899999999)).cast("long")
+                 .cast("string")).alias("JSHSHIR"),
+        F.when(uniform(seed, rid, 2) < 0.95, F.lit(26)).otherwise(F.lit(5026)).cast("int").alias("NS10_CODE"),
+        _pick(LONG_EXTRACT_DISTRICTS, uniform(seed, rid, 3)).cast("int").alias("NS11_CODE"),
+        _pick(K.INDIVIDUAL_CODES, uniform(seed, rid, 4)).cast("int").alias("NA2_CODE"),
+        (F.floor(uniform(seed, rid, 5) * 12) + 1).cast("int").alias("MONTH"),
+        nac.cast("decimal(18,2)").alias("NAC"),
+        F.round(nac * (F.lit(0.7) + F.lit(0.3) * uniform(seed, rid, 7)), 2).cast("decimal(18,2)").alias("UPL"),
+        F.concat(F.lit("Ism "), rid.cast("string")).alias("F_I_SH"),
+        F.concat(F.lit("Manzil "), rid.cast("string")).alias("ADDRESS"),
+    )
+
+
+def synth_balances(ledger: DataFrame, n_balances=500, seed=42) -> DataFrame:
+    """Balances for the first ``n_balances`` distinct ledger ids, in order of first row."""
+    firsts = (ledger.groupBy("JSHSHIR").agg(F.min("row_id").alias("row_id"))
+              .orderBy("row_id").limit(n_balances))
+    rid = F.col("row_id")
+    debt = F.when(uniform(seed + 1, rid, 4) < 0.3, F.round(_exponential(2e6, uniform(seed + 1, rid, 5)), 2)) \
+        .otherwise(F.lit(0.0))
+    return firsts.select(
+        "JSHSHIR",
+        F.when(uniform(seed + 1, rid, 1) < 0.95, F.lit(26)).otherwise(F.lit(5026)).cast("int").alias("NS10_CODE"),
+        _pick(LONG_EXTRACT_DISTRICTS, uniform(seed + 1, rid, 2)).cast("int").alias("NS11_CODE"),
+        _pick(K.INDIVIDUAL_CODES, uniform(seed + 1, rid, 3)).cast("int").alias("NA2_CODE"),
+        debt.cast("decimal(18,2)").alias("QARZ_SALDO"),
+        F.round(debt * 0.1, 2).cast("decimal(18,2)").alias("PENYA"),
+        F.lit(0).cast("decimal(18,2)").alias("ORTIQCHA"),
+        F.lit(None).cast("string").alias("F_I_SH"),
+    )

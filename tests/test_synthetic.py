@@ -1,0 +1,36 @@
+"""Synthetic extracts: deterministic, shaped like a real extract, and accepted by the pipeline."""
+
+from pyspark.sql import functions as F
+
+from ledgerlens.plans import long_ledger
+from ledgerlens.operators import identity
+from ledgerlens.sources.synthetic import synth_balances, synth_ledger
+
+
+def test_synthetic_tables(spark):
+    a = synth_ledger(spark, 4000, seed=7, partitions=3)
+    b = synth_ledger(spark, 4000, seed=7, partitions=5)
+    assert a.exceptAll(b).count() == 0
+    stats = a.agg(F.min(F.length("JSHSHIR")).alias("lo"), F.max(F.length("JSHSHIR")).alias("hi"),
+                  F.avg(F.when(F.col("NS10_CODE") == 26, 1).otherwise(0)).alias("city"),
+                  F.avg("NAC").alias("mean_nac"), F.min(F.col("UPL") / F.col("NAC")).alias("min_ratio"),
+                  F.countDistinct("MONTH").alias("months")).first()
+    assert stats.lo == stats.hi == 11 and 0.93 < stats.city < 0.97 and stats.months == 12
+    assert 4.5e6 < float(stats.mean_nac) < 5.5e6 and float(stats.min_ratio) >= 0.69
+    bal = synth_balances(a, 500, seed=7)
+    assert bal.count() == 500 and bal.select("JSHSHIR").distinct().count() == 500
+    first_ids = [r.JSHSHIR for r in a.groupBy("JSHSHIR").agg(F.min("row_id").alias("r"))
+                 .orderBy("r").limit(500).collect()]
+    assert set(first_ids) == {r.JSHSHIR for r in bal.collect()}
+
+
+def test_pipeline_on_synthetic_tables(spark):
+    ledger = synth_ledger(spark, 3000, seed=1).drop("row_id")
+    balances = synth_balances(synth_ledger(spark, 3000, seed=1), 200, seed=1)
+    districts = spark.createDataFrame([(2600 + i, f"D{i}") for i in range(1, 13)], "code long, name string")
+    id_map = identity.id_map_sorted(ledger, balances)
+    published = long_ledger.publish_ledger(ledger, id_map, districts)
+    sole = published.where("scope = 'sole'")
+    assert sole.where(~F.col("NA2_CODE").isin(100, 46, 51, 130)).count() == 0
+    assert published.where(~F.col("JSHSHIR").startswith("YTT_")).count() == 0
+    assert "F_I_SH" not in published.columns and "ADDRESS" not in published.columns
