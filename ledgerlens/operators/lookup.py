@@ -50,3 +50,17 @@ def month_domain(spark: SparkSession, col="month") -> DataFrame:
 def months_array(col="month"):
     """Generator of the twelve months, for expanding rows without a join."""
     return F.explode(F.sequence(F.lit(1), F.lit(12))).alias(col)
+
+
+def fill_domain(domain: DataFrame, grouped: DataFrame, key: str, fill: dict, values=None) -> DataFrame:
+    """One row per value of a fixed ``domain`` (12 months, 3 classes), zero-filled.
+
+    ``grouped`` is an aggregate keyed by ``key``.  With the domain's
+    ``values`` given, groups outside them are dropped first, which bounds
+    the aggregate by the domain size, so it is broadcast.  ``fill`` maps
+    each measure column to its (value, type) when a domain value has no group.
+    """
+    if values is not None:
+        grouped = F.broadcast(grouped.where(F.col(key).isin(list(values))))
+    joined = domain.join(grouped, key, "left")
+    return joined.select(*domain.columns, *[F.coalesce(c, F.lit(v)).cast(t).alias(c) for c, (v, t) in fill.items()])

@@ -76,3 +76,24 @@ def rank_rows(df: DataFrame, order, rank_col="rank") -> DataFrame:
     count is bounded by the dimension sizes, never on facts or ids.
     """
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def top_groups(grouped: DataFrame, measure: str, k=None, tie="first_line", rank_col="rank") -> DataFrame:
+    """Groups by ``measure`` descending, ties to the group seen first, optionally cut at ``k``.
+
+    With ``k`` the cut is a top-k (``TakeOrderedAndProject``): each task keeps
+    its own k best rows, so only k rows per task reach the final sort.
+    """
+    order = [F.desc(measure), F.asc(tie)]
+    kept = grouped.orderBy(*order).limit(k) if k is not None else grouped
+    return rank_rows(kept, order, rank_col)
+
+
+def first_page(groups: DataFrame, order_col: str, n: int, position_col="position") -> DataFrame:
+    """The first ``n`` groups by ``order_col`` with their position, plus ``total`` groups before the cut.
+
+    Both branches read the same grouped plan, so its shuffle is reused.
+    """
+    total = groups.agg(F.count(F.lit(1)).alias("total"))
+    top = rank_rows(groups.orderBy(order_col).limit(n), [order_col], position_col)
+    return top.crossJoin(F.broadcast(total))

@@ -97,3 +97,15 @@ def unpivot_months(df: DataFrame, keep_cols, year=K.LEDGER_YEAR, positive_only=T
     if positive_only:
         out = out.where(F.col(accrued_col) > 0)
     return out
+
+
+def fill_amounts(df: DataFrame, columns) -> DataFrame:
+    """Missing amounts become 0 (NaN too, for floating-point columns)."""
+    types = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    out = df
+    for c in columns:
+        col = F.col(f"`{c}`")
+        if types[c] in ("double", "float"):
+            col = F.nanvl(col, F.lit(None))
+        out = out.withColumn(c, F.coalesce(col, F.lit(0)).cast(df.schema[c].dataType))
+    return out

@@ -26,8 +26,8 @@ from ledgerlens.functions import (
     sector_label, share_of, status_band, strict_band, tax_label, tier,
 )
 from ledgerlens.functions.ratios import money_sum
-from ledgerlens.operators.lookup import month_domain, months_array
-from ledgerlens.operators.ordering import first_by, rank_rows
+from ledgerlens.operators.lookup import fill_domain, month_domain, months_array
+from ledgerlens.operators.ordering import first_by, first_page, rank_rows, top_groups
 from ledgerlens.operators.slicing import match_taxpayers, slice_facts
 from ledgerlens.schemas import TOTAL
 
@@ -82,13 +82,10 @@ def _by_month(sliced: DataFrame, distinct_taxpayers=False) -> DataFrame:
 def _twelve_months(sliced: DataFrame, distinct_taxpayers=False) -> DataFrame:
     """Twelve rows, month 1..12, zero-filled; at most 12 groups, so the join is broadcast."""
     grouped = _by_month(sliced, distinct_taxpayers)
-    out = month_domain(sliced.sparkSession).join(F.broadcast(grouped), "month", "left")
-    cols = [F.col("month"),
-            F.coalesce("accrued", F.lit(0)).cast(TOTAL).alias("accrued"),
-            F.coalesce("paid", F.lit(0)).cast(TOTAL).alias("paid")]
+    fill = {"accrued": (0, TOTAL), "paid": (0, TOTAL)}
     if distinct_taxpayers:
-        cols.append(F.coalesce("taxpayers", F.lit(0)).cast("long").alias("taxpayers"))
-    return out.select(*cols)
+        fill["taxpayers"] = (0, "long")
+    return fill_domain(month_domain(sliced.sparkSession), grouped, "month", fill, values=range(1, 13))
 
 
 def monthly_trend(facts: DataFrame, **slicing) -> DataFrame:
@@ -131,9 +128,7 @@ def top_taxes(facts: DataFrame, k=7, **slicing) -> DataFrame:
     """The ``k`` taxes with the most paid; shares are of the kept taxes' total."""
     grouped = _slice(facts, slicing).groupBy(tax_label("TAX_CODE", "TAX_NAME").alias("label")).agg(
         money_sum("UPL").alias("paid"), F.min("line_no").alias("first_line"))
-    order = [F.desc("paid"), F.asc("first_line")]
-    top = grouped.orderBy(*order).limit(k)
-    return (rank_rows(top, order)
+    return (top_groups(grouped, "paid", k)
             .withColumn("share", share_of(F.col("paid"), F.sum("paid").over(_everywhere())))
             .select("rank", "label", "paid", "share").orderBy("rank"))
 
@@ -159,13 +154,10 @@ def tenure_mix(facts: DataFrame, classes=K.TENURE_CLASSES, **slicing) -> DataFra
     firsts = (_slice(facts, slicing).where(F.col("JSHSHIR_ANON").isNotNull())
               .groupBy("JSHSHIR_ANON").agg(first_by("line_no", "YTT_AGE")))
     counts = (firsts.groupBy(F.col("first.YTT_AGE").alias("tenure"))
-              .agg(F.count(F.lit(1)).alias("taxpayers"))
-              .where(F.col("tenure").isin(list(classes))))
+              .agg(F.count(F.lit(1)).alias("taxpayers")))
     domain = facts.sparkSession.createDataFrame(
         [(i + 1, c) for i, c in enumerate(classes)], "position int, tenure string")
-    return (domain.join(F.broadcast(counts), "tenure", "left")
-            .select("position", "tenure", F.coalesce("taxpayers", F.lit(0)).cast("long").alias("taxpayers"))
-            .orderBy("position"))
+    return fill_domain(domain, counts, "tenure", {"taxpayers": (0, "long")}, values=classes).orderBy("position")
 
 
 def district_map(facts: DataFrame, codes=K.CITY_DISTRICT_CODES, **slicing) -> DataFrame:
@@ -218,8 +210,7 @@ def district_ranking(facts: DataFrame, **slicing) -> DataFrame:
 def district_plan_actual(facts: DataFrame, **slicing) -> DataFrame:
     """Accrued against paid per district, ordered by paid descending."""
     g = _group_totals(_slice(facts, slicing), "DISTRICT_NAME", "district_name")
-    return (rank_rows(g, [F.desc("paid"), F.asc("first_line")])
-            .select("district_name", "accrued", "paid", "rank").orderBy("rank"))
+    return top_groups(g, "paid").select("district_name", "accrued", "paid", "rank").orderBy("rank")
 
 
 def sector_scorecard(facts: DataFrame, **slicing) -> DataFrame:
@@ -315,10 +306,7 @@ def taxpayer_search(facts: DataFrame, id_term="", name_term="ova", limit=100) ->
                                                  money_sum("UPL").alias("paid"))
     groups = groups.select("JSHSHIR_ANON", F.col("first._order").alias("first_line"),
                            *[F.col(f"first.{c}").alias(c) for c in cols], "paid")
-    total = groups.agg(F.count(F.lit(1)).alias("total"))
-    top = groups.orderBy("first_line").limit(limit)
-    ranked = rank_rows(top, ["first_line"], "position").crossJoin(F.broadcast(total))
-    return ranked.select("position", "JSHSHIR_ANON", *cols,
+    return first_page(groups, "first_line", limit).select("position", "JSHSHIR_ANON", *cols,
                          debt_class("DEBT_STATUS").alias("debt_class"), "paid", "total").orderBy("position")
 
 

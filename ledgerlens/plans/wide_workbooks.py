@@ -19,7 +19,7 @@ from ledgerlens.functions.ids import raw_id_from_number
 from ledgerlens.functions.ratios import money_sum, share_of
 from ledgerlens.operators.identity import extend_id_map, id_map_first_seen, pseudonymize
 from ledgerlens.operators.lookup import lookup_district
-from ledgerlens.operators.prepare import drop_pii, filter_region, pii_columns, unpivot_months
+from ledgerlens.operators.prepare import drop_pii, fill_amounts, filter_region, pii_columns, unpivot_months
 from ledgerlens.operators.quality import count_small_groups, null_counts, pseudonym_audit
 from ledgerlens.schemas import TOTAL
 
@@ -94,9 +94,8 @@ def ingest_balances(pochta: DataFrame, id_map: DataFrame, districts: DataFrame,
         "JSHSHIR", F.lit(region).cast("int").alias("NS10_CODE"),
         (F.col("Inspeksiya_kodi") + K.INSPECTION_OFFSET).cast("int").alias("NS11_CODE"),
         F.col("Soliq_kodi").cast("int").alias("NA2_CODE"),
-        F.coalesce("Qarzdorlik", F.lit(0)).cast("decimal(18,2)").alias("QARZDORLIK"),
-        F.coalesce("Penya", F.lit(0)).cast("decimal(18,2)").alias("PENYA"))
-    return _district_names(conformed, districts).select(*BALANCE_OUTPUT)
+        F.col("Qarzdorlik").alias("QARZDORLIK"), F.col("Penya").alias("PENYA"))
+    return _district_names(fill_amounts(conformed, ["QARZDORLIK", "PENYA"]), districts).select(*BALANCE_OUTPUT)
 
 
 def quality_findings(dataset: str, table: DataFrame, k=K.DEFAULT_K) -> DataFrame:
