@@ -56,20 +56,33 @@ def anonymize_long_ledger(spark, data_dir, out_dir=None, fmt="parquet"):
 
     written = read_table(spark, ledger_path, fmt)
     sole = written.where(F.col("scope") == "sole").drop("scope")
-    # The findings are computed once and kept (a few rows) for the report and the warning.
-    findings_path = f"{out}/audit/findings"
-    write_table(long_ledger.quality_findings(sole, districts), findings_path)
-    findings = read_table(spark, findings_path)
-    (long_ledger.quality_document(findings).coalesce(1).write.mode("overwrite")
-     .json(f"{out}/published/quality_report"))
-    flagged = findings.where(F.col("check") != "small_groups").count()
-    if flagged:
-        log.warning("long ledger audit: %d findings, see %s/published/quality_report", flagged, out)
+    _audit_and_save(spark, sole, districts, out)
     (long_ledger.data_dictionary(spark).coalesce(1).write.mode("overwrite")
      .json(f"{out}/published/data_dictionary"))
     return written.select("scope", *long_ledger.PUBLISHED_COLUMNS)
 
 
+def _audit_and_save(spark, sole, districts, out):
+    """Audit the published sole-proprietor ledger and save one JSON report beside it.
+
+    The findings are computed once and kept (a few rows) for the report and
+    the warning.  An audit warns; it never fails the run.
+    """
+    findings_path = f"{out}/audit/findings"
+    try:
+        write_table(long_ledger.quality_findings(sole, districts), findings_path)
+        findings = read_table(spark, findings_path)
+        (long_ledger.quality_document(findings).coalesce(1).write.mode("overwrite")
+         .json(f"{out}/published/quality_report"))
+        flagged = findings.where(F.col("check") != "small_groups").count()
+        if flagged:
+            log.warning("long ledger audit: %d findings, see %s/published/quality_report", flagged, out)
+        return findings
+    except Exception as err:  # the audit reports problems; it does not stop publishing
+        log.warning("long ledger audit could not run: %s", err)
+        return None
+
+
 def anonymize_long_balances(spark, data_dir, out_dir=None, fmt="parquet"):
     out = out_dir or run_folder(spark, "long-balances")
     _, balances = _extracts(spark, data_dir)
@@ -80,9 +93,13 @@ def anonymize_long_balances(spark, data_dir, out_dir=None, fmt="parquet"):
 
 
 def long_ledger_quality_report(spark, data_dir):
+    """Audit findings of the published sole-proprietor ledger, also saved as a JSON report."""
     out = run_folder(spark, "long-ledger-audit")
     sole = _published_sole(spark, data_dir, out)
-    return long_ledger.quality_findings(sole, load(spark, data_dir, "districts"))
+    findings = _audit_and_save(spark, sole, load(spark, data_dir, "districts"), out)
+    if findings is None:
+        return long_ledger.quality_findings(sole, load(spark, data_dir, "districts"))
+    return findings
 
 
 def small_groups(spark, data_dir, k=K.DEFAULT_K):

@@ -40,15 +40,26 @@ def _exponential(mean: float, u: Column) -> Column:
     return -F.lit(mean) * F.log(F.lit(1.0) - u)
 
 
-def synth_ledger(spark: SparkSession, n_records=5000, seed=42, partitions=None) -> DataFrame:
-    """``n_records`` long-ledger rows with the raw extract's columns, plus ``row_id``."""
+# Id used by extracts for payments whose payer was not identified.
+PLACEHOLDER_ID = "99999999999"
+
+
+def synth_ledger(spark: SparkSession, n_records=5000, seed=42, partitions=None,
+                 placeholder_share=0.0) -> DataFrame:
+    """``n_records`` long-ledger rows with the raw extract's columns, plus ``row_id``.
+
+    ``placeholder_share`` of the rows carry the unidentified-payer id, the
+    hot key that real extracts have.
+    """
     base = spark.range(0, n_records, numPartitions=partitions) if partitions else spark.range(0, n_records)
     rid = F.col("id")
     nac = F.round(_exponential(5e6, uniform(seed, rid, 6)), 2)
+    drawn_id = F.concat(F.lit("10"), (F.lit(100000000) + F.floor(uniform(seed, rid, 1) * 899999999))
+                        .cast("long").cast("string"))
     return base.select(
         rid.alias("row_id"),
-        F.concat(F.lit("10"), (F.lit(100000000) + F.floor(uniform(seed, rid, 1) * 899999999)).cast("long")
-                 .cast("string")).alias("JSHSHIR"),
+        F.when(uniform(seed, rid, 8) < placeholder_share, F.lit(PLACEHOLDER_ID)).otherwise(drawn_id)
+        .alias("JSHSHIR"),
         F.when(uniform(seed, rid, 2) < 0.95, F.lit(26)).otherwise(F.lit(5026)).cast("int").alias("NS10_CODE"),
         _pick(LONG_EXTRACT_DISTRICTS, uniform(seed, rid, 3)).cast("int").alias("NS11_CODE"),
         _pick(K.INDIVIDUAL_CODES, uniform(seed, rid, 4)).cast("int").alias("NA2_CODE"),
