@@ -40,5 +40,6 @@ def pseudonym(seq, prefix=K.PSEUDONYM_PREFIX, width=K.PSEUDONYM_WIDTH) -> Column
 
 def is_pseudonym(value, prefix=K.PSEUDONYM_PREFIX, width=K.PSEUDONYM_WIDTH) -> Column:
     """True when the value is ``prefix`` followed by ``width`` or more ASCII digits only."""
-    pattern = "^" + prefix.replace("\\", "\\\\") + "[0-9]{" + str(width) + ",}$"
+    # \Q..\E quotes the prefix; \z (not $) rejects a trailing line break.
+    pattern = "^\\Q" + prefix + "\\E[0-9]{" + str(width) + ",}\\z"
     return F.coalesce(_col(value).rlike(pattern), F.lit(False))

@@ -174,3 +174,12 @@ def test_numbering_does_not_depend_on_partitioning(spark, buckets):
     seqs = sorted(r.seq for r in number_rows(df, ["raw_id"], buckets=buckets).collect())
     assert got == sorted(words, key=lambda s: s.encode("utf-8"))
     assert seqs == list(range(1, len(words) + 1))
+
+
+def test_pseudonym_check_is_strict(spark):
+    from ledgerlens.functions.ids import is_pseudonym
+    values = ["YTT_000001", "YTT_1234567", "YTT_00001", "YTT_000001\n", "ytt_000001", "YTT_00000a", None,
+              "XYTT_000001", "YTT_٠٠٠٠٠١"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r.ok for r in df.select(is_pseudonym(F.col("v")).alias("ok")).collect()]
+    assert got == [True, True, False, False, False, False, False, False, False]
