@@ -44,3 +44,9 @@ def land_payments(spark, data_dir):
     live.run_until_caught_up(live.start_landing(_feed(spark, data_dir), f"{out}/payments",
                                                 f"{out}/checkpoints", trigger=_ONCE))
     return live.landed(spark, f"{out}/payments")
+
+
+def district_daily_payments(spark, data_dir):
+    """Daily collections per district from the landed feed."""
+    from ledgerlens.plans.payments import district_daily_payments as report
+    return report(land_payments(spark, data_dir))

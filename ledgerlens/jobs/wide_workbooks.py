@@ -159,3 +159,9 @@ def wide_workbook_etl(spark, data_dir, out_dir=None):
     """Run the whole job and return its one-row summary."""
     _, _, _, summary = _run(spark, data_dir, out_dir or run_folder(spark, "wide-workbooks"))
     return summary
+
+
+def balance_summary(spark, data_dir):
+    """Per-district summary of the published balance workbook lines."""
+    balances = ingest_balances(spark, data_dir)
+    return wide_plan.balance_summary(balances)

@@ -138,3 +138,17 @@ def run_summary(ledger_out: DataFrame, balances_out: DataFrame) -> DataFrame:
         "ledger_rows", "balance_rows", "taxpayers", "districts", "tax_codes", "months",
         "total_accrued", "total_paid",
         share_of(F.col("total_paid"), F.col("total_accrued")).alias("collection_pct"))
+
+
+def balance_summary(balances_out: DataFrame) -> DataFrame:
+    """Per district of the published balances: lines, taxpayers, debtors, debt and penalty.
+
+    A debtor is a taxpayer with a positive debt on at least one line.
+    """
+    debtor = F.when(F.col("QARZDORLIK") > 0, F.col("JSHSHIR"))
+    return balances_out.groupBy(F.col("DISTRICT_NAME").alias("district_name")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("JSHSHIR").alias("taxpayers"),
+        F.count_distinct(debtor).alias("debtors"),
+        money_sum("QARZDORLIK").alias("debt"),
+        money_sum("PENYA").alias("penalty"))

@@ -17,12 +17,14 @@ from tests.oracle import assert_same_rows
 ONCE = {"availableNow": True}
 
 
-@pytest.mark.parametrize("name", ["live_daily_totals", "live_last_payment", "land_payments"])
+@pytest.mark.parametrize("name", ["live_daily_totals", "live_last_payment", "land_payments",
+                                  "district_daily_payments"])
 def test_feed_job_matches_sql(spark, mid_dir, name):
     assert_same_rows(getattr(feed, name)(spark, mid_dir), mid_dir, reference_sql(name))
 
 
-@pytest.mark.parametrize("name", ["live_daily_totals", "live_last_payment", "land_payments"])
+@pytest.mark.parametrize("name", ["live_daily_totals", "live_last_payment", "land_payments",
+                                  "district_daily_payments"])
 def test_feed_job_matches_sql_on_dirty_rows(spark, odd_dir, name):
     assert_same_rows(getattr(feed, name)(spark, odd_dir), odd_dir, reference_sql(name))
 
