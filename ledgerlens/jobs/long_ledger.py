@@ -29,7 +29,7 @@ def _saved_sorted_map(spark, data_dir, out):
     """Build the shared sorted map, store it apart from published data, and read it back."""
     ledger, balances = _extracts(spark, data_dir)
     path = f"{out}/private/id_map"
-    write_table(identity.id_map_sorted(ledger, balances), path)
+    write_table(identity.id_map_sorted(ledger, balances), path, measure=False)
     return read_table(spark, path)
 
 
@@ -38,7 +38,7 @@ def _published_sole(spark, data_dir, out):
     id_map = _saved_sorted_map(spark, data_dir, out)
     published = long_ledger.publish_ledger(ledger, id_map, load(spark, data_dir, "districts"))
     path = f"{out}/published/ledger_sole"
-    write_table(published.where(F.col("scope") == "sole").drop("scope"), path)
+    write_table(published.where(F.col("scope") == "sole").drop("scope"), path, measure=False)
     return read_table(spark, path)
 
 
@@ -51,8 +51,8 @@ def anonymize_long_ledger(spark, data_dir, out_dir=None, fmt="parquet"):
 
     published = long_ledger.publish_ledger(ledger, id_map, districts)
     ledger_path = f"{out}/published/ledger"
-    write_table(published, ledger_path, fmt, partition_by=["scope"])
-    write_table(long_ledger.publish_balances(balances, id_map), f"{out}/published/balances", fmt)
+    write_table(published, ledger_path, fmt, partition_by=["scope"], measure=False)
+    write_table(long_ledger.publish_balances(balances, id_map), f"{out}/published/balances", fmt, measure=False)
 
     written = read_table(spark, ledger_path, fmt)
     sole = written.where(F.col("scope") == "sole").drop("scope")
@@ -70,7 +70,7 @@ def _audit_and_save(spark, sole, districts, out):
     """
     findings_path = f"{out}/audit/findings"
     try:
-        write_table(long_ledger.quality_findings(sole, districts), findings_path)
+        write_table(long_ledger.quality_findings(sole, districts), findings_path, measure=False)
         findings = read_table(spark, findings_path)
         (long_ledger.quality_document(findings).coalesce(1).write.mode("overwrite")
          .json(f"{out}/published/quality_report"))
@@ -88,7 +88,7 @@ def anonymize_long_balances(spark, data_dir, out_dir=None, fmt="parquet"):
     _, balances = _extracts(spark, data_dir)
     id_map = _saved_sorted_map(spark, data_dir, out)
     path = f"{out}/published/balances"
-    write_table(long_ledger.publish_balances(balances, id_map), path, fmt)
+    write_table(long_ledger.publish_balances(balances, id_map), path, fmt, measure=False)
     return read_table(spark, path, fmt)
 
 

@@ -50,7 +50,7 @@ def _ledger_output(spark, data_dir, out):
     id_map, _ = _ledger_map(spark, data_dir, out)
     path = f"{out}/published/ledger"
     write_table(wide_plan.ingest_wide_ledger(_wide(spark, data_dir), id_map, load(spark, data_dir, "districts")),
-                path)
+                path, measure=False)
     return read_table(spark, path)
 
 
@@ -98,7 +98,7 @@ def ingest_balances(spark, data_dir):
     id_map, _ = _extended_map(spark, data_dir, out)
     path = f"{out}/published/balances"
     write_table(wide_plan.ingest_balances(_pochta(spark, data_dir), id_map, load(spark, data_dir, "districts")),
-                path)
+                path, measure=False)
     return read_table(spark, path)
 
 
@@ -131,9 +131,9 @@ def _run(spark, data_dir, out):
     districts = load(spark, data_dir, "districts")
     # The map is materialised in the work area's checkpoint folder while the tables are built.
     ledger_map = checkpoint(wide_plan.first_seen_map(wide))
-    write_table(wide_plan.ingest_wide_ledger(wide, ledger_map, districts), f"{out}/published/ledger")
+    write_table(wide_plan.ingest_wide_ledger(wide, ledger_map, districts), f"{out}/published/ledger", measure=False)
     full_map = checkpoint(ledger_map.unionByName(wide_plan.new_balance_entries(ledger_map, pochta)))
-    write_table(wide_plan.ingest_balances(pochta, full_map, districts), f"{out}/published/balances")
+    write_table(wide_plan.ingest_balances(pochta, full_map, districts), f"{out}/published/balances", measure=False)
     # The map is saved apart once both tables are written.
     write_id_map(full_map, f"{out}/private/id_map")
     ledger = read_table(spark, f"{out}/published/ledger")

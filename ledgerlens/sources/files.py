@@ -40,14 +40,16 @@ def written_bytes(spark: SparkSession, path: str) -> DataFrame:
             .agg(F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("bytes")))
 
 
-def write_table(df: DataFrame, path: str, fmt="parquet", partition_by=None) -> DataFrame:
+def write_table(df: DataFrame, path: str, fmt="parquet", partition_by=None, measure=True):
     """Write ``df`` to ``path`` replacing earlier output; one row of (rows, bytes) written.
 
-    The row count is observed while writing, so the data is not scanned twice.
+    The row count is observed while writing, so the data is not scanned
+    twice.  With ``measure=False`` nothing is returned and the file sizes
+    are not listed.
     """
     spark = df.sparkSession
     seen = Observation("written")
-    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = (df.observe(seen, F.count(F.lit(1)).alias("rows")) if measure else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
@@ -58,6 +60,8 @@ def write_table(df: DataFrame, path: str, fmt="parquet", partition_by=None) -> D
         writer.json(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
+    if not measure:
+        return None
     rows = int(seen.get.get("rows", 0))
     return written_bytes(spark, path).select(F.lit(rows).cast("long").alias("rows"), "bytes")
 
