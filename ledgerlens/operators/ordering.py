@@ -92,7 +92,9 @@ def top_groups(grouped: DataFrame, measure: str, k=None, tie="first_line", rank_
 def first_page(groups: DataFrame, order_col: str, n: int, position_col="position") -> DataFrame:
     """The first ``n`` groups by ``order_col`` with their position, plus ``total`` groups before the cut.
 
-    Both branches read the same grouped plan, so its shuffle is reused.
+    The page is a top-n (each task keeps its n first groups); the total is
+    planned separately, and column pruning reduces it to counting the
+    group keys.
     """
     total = groups.agg(F.count(F.lit(1)).alias("total"))
     top = rank_rows(groups.orderBy(order_col).limit(n), [order_col], position_col)

@@ -295,11 +295,7 @@ def taxpayer_first_profile(facts: DataFrame) -> DataFrame:
 
 
 def taxpayer_search(facts: DataFrame, id_term="", name_term="ova", limit=100) -> DataFrame:
-    """Matching taxpayers in first-seen order, first ``limit``, with the total before the cap.
-
-    The grouped matches feed both the top-``limit`` and the count in one
-    plan, so the aggregate's shuffle is reused rather than recomputed.
-    """
+    """Matching taxpayers in first-seen order, first ``limit``, with the total before the cap."""
     cols = ("FISH", "DISTRICT_NAME", "SECTOR_NAME", "REGIME_NAME", "TAX_CODE", "DEBT_STATUS")
     matched = match_taxpayers(facts, id_term, name_term)
     groups = matched.groupBy("JSHSHIR_ANON").agg(first_by("line_no", *cols),
