@@ -1,7 +1,9 @@
-"""Command line for the batch pipelines; the exit status reports success (0) or failure (1).
+"""Command line for the pipelines; the exit status reports success (0) or failure (1).
 
     python -m ledgerlens.cli wide-workbooks --data DIR --out DIR
     python -m ledgerlens.cli long-ledger --data DIR --out DIR [--format csv|parquet]
+    python -m ledgerlens.cli land-workbooks --data INBOX --out TABLE [--kind ledger|balances]
+    python -m ledgerlens.cli live --data PAYMENT_FOLDER --out DIR
 """
 
 from __future__ import annotations
@@ -15,17 +17,22 @@ log = logging.getLogger("ledgerlens")
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerlens")
-    parser.add_argument("job", choices=["wide-workbooks", "long-ledger"])
+    parser.add_argument("job", choices=["wide-workbooks", "long-ledger", "land-workbooks", "live"])
     parser.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="output folder (shared storage on a cluster)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None, help="Spark master; default: from the environment")
+    parser.add_argument("--kind", default="ledger", choices=["ledger", "balances"],
+                        help="land-workbooks: which workbook layout the folder holds")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(message)s")
 
     from pyspark.sql import SparkSession
 
-    from ledgerlens.jobs import long_ledger, wide_workbooks
+    from ledgerlens import schemas
+    from ledgerlens.jobs import feed, long_ledger, wide_workbooks
+    from ledgerlens.sources.files import write_table
+    from ledgerlens.sources.workbooks import read_workbooks
 
     builder = SparkSession.builder.appName(f"ledgerlens-{args.job}")
     if args.master:
@@ -35,10 +42,21 @@ def main(argv=None) -> int:
         if args.job == "wide-workbooks":
             summary = wide_workbooks.wide_workbook_etl(spark, args.data, out_dir=args.out).first()
             log.info("run summary: %s", summary.asDict())
-        else:
+        elif args.job == "long-ledger":
             published = long_ledger.anonymize_long_ledger(spark, args.data, out_dir=args.out, fmt=args.format)
             log.info("published rows per scope: %s",
                      {r["scope"]: r["count"] for r in published.groupBy("scope").count().collect()})
+        elif args.job == "land-workbooks":
+            schema = schemas.NAC_UPL_WIDE if args.kind == "ledger" else schemas.POCHTA_BALANCES
+            written = write_table(read_workbooks(spark, args.data, schema), args.out, args.format).first()
+            log.info("landed %d workbook lines (%d bytes) at %s", written.rows, written.bytes, args.out)
+        else:
+            queries = feed.start_live_panels(spark, args.data, args.out, f"{args.out}/checkpoints")
+            log.info("live panels running: %s", [q.name for q in queries])
+            spark.streams.awaitAnyTermination()
+            for q in queries:
+                if q.exception() is not None:
+                    raise q.exception()
         return 0
     except Exception as err:
         log.error("%s failed: %s", args.job, err)

@@ -50,3 +50,18 @@ def district_daily_payments(spark, data_dir):
     """Daily collections per district from the landed feed."""
     from ledgerlens.plans.payments import district_daily_payments as report
     return report(land_payments(spark, data_dir))
+
+
+def start_live_panels(spark, source, out, checkpoints, every="3 seconds"):
+    """Start every live panel and the landing job over a folder receiving payment files.
+
+    Returns the running queries; panels refresh every ``every``.  Read the
+    panels with ``streaming.payments.daily_totals``, ``last_payment`` and
+    ``approx_payers`` on ``out``; landed payments are under ``out/payments``.
+    """
+    trigger = {"processingTime": every}
+    stream = live.payment_stream(spark, source)
+    return (live.start_daily_totals(stream, f"{out}/panel", checkpoints, trigger=trigger)
+            + live.start_last_payment(stream, f"{out}/panel", checkpoints, trigger=trigger)
+            + live.start_approx_payers(stream, f"{out}/panel", checkpoints, trigger=trigger)
+            + live.start_landing(stream, f"{out}/payments", checkpoints, trigger=trigger))

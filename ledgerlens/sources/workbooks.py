@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,10 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)(\d*)$")
 _BATCH_ROWS = 8192
 
+# The parser runs in Python workers; shipping this module's code with the task
+# means executors need only the standard library and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _column_index(letters: str) -> int:
     n = 0
