@@ -36,13 +36,10 @@ def map_band(rate, limits=K.MAP_BAND_LIMITS) -> Column:
 
 def medal(rank, medals=K.MEDALS) -> Column:
     """Medal name for the first ranks, null after them."""
-    return _medal_case(_col(rank), medals)
-
-
-def _medal_case(rank, medals):
+    r = _col(rank)
     expr = None
     for i, name in enumerate(medals, start=1):
-        expr = F.when(rank == i, F.lit(name)) if expr is None else expr.when(rank == i, F.lit(name))
+        expr = F.when(r == i, F.lit(name)) if expr is None else expr.when(r == i, F.lit(name))
     return expr
 
 

@@ -20,21 +20,16 @@ def export_report(report: DataFrame, path: str, order_cols) -> None:
     ``order_cols`` order into a single file (reports are small).
     """
     cols = report.columns
+    order_cols = list(order_cols)
     header = report.sparkSession.range(1).select(
-        F.lit(0).alias("_part"), F.lit(0).cast("long").alias("_pos"),
+        F.lit(0).alias("_part"),
+        *[F.lit(None).cast(report.schema[c].dataType).alias(f"_o{i}") for i, c in enumerate(order_cols)],
         F.concat(F.lit(BOM), quoted_csv_line(*[F.lit(c) for c in cols])).alias("text"))
     body = report.select(
         F.lit(1).alias("_part"),
-        F.row_number().over(_window(order_cols)).cast("long").alias("_pos"),
+        *[F.col(f"`{c}`").alias(f"_o{i}") for i, c in enumerate(order_cols)],
         quoted_csv_line(*[F.col(f"`{c}`") for c in cols]).alias("text"))
-    lines = header.unionByName(body).select(
-        (F.col("_part") * F.lit(1 << 40) + F.col("_pos")).alias("_order"), "text")
-    write_text_file(lines, path, "_order")
-
-
-def _window(order_cols):
-    from pyspark.sql import Window
-    return Window.orderBy(*order_cols)
+    write_text_file(header.unionByName(body), path, ["_part"] + [f"_o{i}" for i in range(len(order_cols))])
 
 
 def district_export_csv(report: DataFrame, path: str, header=K.DISTRICT_EXPORT_HEADER) -> None:
@@ -48,4 +43,4 @@ def district_export_csv(report: DataFrame, path: str, header=K.DISTRICT_EXPORT_H
         F.col("position").cast("long").alias("_order"),
         F.concat_ws(",", name, F.col("taxpayers").cast("string"), F.col("accrued_mln").cast("string"),
                     F.col("paid_mln").cast("string"), F.col("rate").cast("string")).alias("text"))
-    write_text_file(reduce(DataFrame.unionByName, [head, body]), path, "_order")
+    write_text_file(reduce(DataFrame.unionByName, [head, body]), path, ["_order"])

@@ -108,13 +108,13 @@ def quoted_csv_line(*cols) -> F.Column:
     return F.concat_ws(",", *fields)
 
 
-def write_text_file(lines: DataFrame, path: str, order_col: str, text_col="text") -> None:
+def write_text_file(lines: DataFrame, path: str, order_cols, text_col="text") -> None:
     """Write ordered text lines as a single UTF-8 file in folder ``path``.
 
     Meant for reports (a few hundred lines): the lines are brought into one
-    task so the file keeps their order.
+    task and sorted there, so the file keeps their order.
     """
-    (lines.repartition(1).sortWithinPartitions(order_col).select(text_col)
+    (lines.repartition(1).sortWithinPartitions(*order_cols).select(text_col)
      .write.mode("overwrite").option("lineSep", "\n").text(path))
 
 

@@ -183,3 +183,11 @@ def test_pseudonym_check_is_strict(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.ok for r in df.select(is_pseudonym(F.col("v")).alias("ok")).collect()]
     assert got == [True, True, False, False, False, False, False, False, False]
+
+
+def test_numeric_ids_become_exact_digit_strings(spark):
+    from ledgerlens.functions.ids import raw_id_from_number
+    values = [90015640784045.0, 1.5, -2.7, -0.5, float("nan"), float("inf"), None, 1e20, 12345678901234.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.id for r in df.select(raw_id_from_number("x").alias("id")).collect()]
+    assert got == ["90015640784045", "1", "-2", "0", None, None, None, "100000000000000000000", "12345678901234"]
