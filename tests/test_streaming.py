@@ -102,3 +102,22 @@ def test_late_payments_follow_the_watermark(spark, scratch_dir):
                                                          trigger=ONCE, offset_hours=0))
         got = {r.day: r.taxpayers for r in live.daily_totals(spark, out).collect()}
         assert got == expected[n]
+
+
+def test_live_panels_on_a_processing_time_trigger(spark, mid_dir, scratch_dir):
+    inbox = os.path.join(scratch_dir, "feed")
+    pay = spark.read.parquet(mid_dir + "/payments.parquet")
+    pay.coalesce(2).write.parquet(inbox)
+    out = os.path.join(scratch_dir, "live")
+    queries = feed.start_live_panels(spark, inbox, out, os.path.join(out, "checkpoints"), every="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    got = live.daily_totals(spark, f"{out}/panel")
+    want = live.batch_daily_totals(pay)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert live.last_payment(spark, f"{out}/panel").count() == want.count()
+    assert live.landed(spark, f"{out}/payments").count() == pay.select("payment_id").distinct().count()
