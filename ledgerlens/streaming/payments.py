@@ -11,11 +11,14 @@ Redelivered copies of a payment are identical; deduplication keys include
 ``paid_at`` so that their state expires with the watermark.
 
 Each aggregate runs in update mode and appends its changed day rows to a
-changelog, one folder per micro-batch written with overwrite, so a batch
-that is replayed after a failure replaces its own output.  The current
-panel is the latest changelog row of each day.  Progress lives in the
-checkpoint location, so a stopped job resumes without losing or
-double-counting payments.
+changelog laid out as ``day=<date>/batch_id=<n>``: a micro-batch writes one
+folder per day it changed, with overwrite, so a batch that is replayed after
+a failure replaces its own output.  Only days still open (within the
+lateness limit) change, so a batch touches a handful of day folders, and a
+closed day's folder never changes again.  The current panel is the latest
+changelog row of each day; reading some days prunes to their folders.
+Progress lives in the checkpoint location, so a stopped job resumes without
+losing or double-counting payments.
 """
 
 from __future__ import annotations
@@ -63,7 +66,9 @@ def _watermarked(stream: DataFrame, lateness: str) -> DataFrame:
 
 def _changelog(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        # Dynamic overwrite replaces only this batch's (day, batch) folders, so a replay is idempotent.
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path))
     return write
 
 
@@ -74,17 +79,20 @@ def _start(df: DataFrame, name: str, out: str, checkpoint: str, trigger: dict):
             .trigger(**trigger).start())
 
 
-def latest(spark: SparkSession, path: str, key: str, schema: str) -> DataFrame:
-    """The latest changelog row of each key."""
+def latest(spark: SparkSession, path: str, schema: str, days=None) -> DataFrame:
+    """The latest changelog row of each day (of ``days`` only, when given)."""
     try:
         log = spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    cols = [c for c in log.columns if c not in (key, "batch_id")]
+    cols = [c for c in log.columns if c not in ("day", "batch_id")]
     if not cols:
         return spark.createDataFrame([], schema)
-    return (log.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_v"))
-            .select(key, *[F.col(f"_v.{c}").alias(c) for c in cols]))
+    log = log.withColumn("day", F.col("day").cast("date"))
+    if days is not None:
+        log = log.where(F.col("day").isin(list(days)))
+    return (log.groupBy("day").agg(F.max_by(F.struct(*cols), "batch_id").alias("_v"))
+            .select("day", *[F.col(f"_v.{c}").alias(c) for c in cols]))
 
 
 # --- live daily totals --------------------------------------------------------------
@@ -114,10 +122,10 @@ def start_daily_totals(stream: DataFrame, out: str, checkpoint: str, lateness=K.
             _start(payers, "daily_payers", out, checkpoint, trigger)]
 
 
-def daily_totals(spark: SparkSession, out: str) -> DataFrame:
+def daily_totals(spark: SparkSession, out: str, days=None) -> DataFrame:
     """Current panel: ``(day, amount, payments, taxpayers)``."""
-    amounts = latest(spark, f"{out}/daily_amounts", "day", "day date, amount decimal(38,2), payments bigint")
-    payers = latest(spark, f"{out}/daily_payers", "day", "day date, taxpayers bigint")
+    amounts = latest(spark, f"{out}/daily_amounts", "day date, amount decimal(38,2), payments bigint", days)
+    payers = latest(spark, f"{out}/daily_payers", "day date, taxpayers bigint", days)
     return (amounts.join(payers, "day", "left")
             .select("day", "amount", F.col("payments").cast("long"),
                     F.coalesce("taxpayers", F.lit(0)).cast("long").alias("taxpayers")))
@@ -136,9 +144,9 @@ def start_last_payment(stream: DataFrame, out: str, checkpoint: str, lateness=K.
     return [_start(last, "last_payment", out, checkpoint, trigger)]
 
 
-def last_payment(spark: SparkSession, out: str) -> DataFrame:
-    cur = latest(spark, f"{out}/last_payment", "day",
-                 "day date, payment_id bigint, paid_at timestamp, amount decimal(18,2)")
+def last_payment(spark: SparkSession, out: str, days=None) -> DataFrame:
+    cur = latest(spark, f"{out}/last_payment",
+                 "day date, payment_id bigint, paid_at timestamp, amount decimal(18,2)", days)
     return cur.select("day", "payment_id", "paid_at", "amount",
                       (F.col("amount").cast("double") / F.lit(1000.0)).alias("amount_thousands"))
 
@@ -155,8 +163,8 @@ def start_approx_payers(stream: DataFrame, out: str, checkpoint: str, lateness=K
     return [_start(approx, "approx_payers", out, checkpoint, trigger)]
 
 
-def approx_payers(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark, f"{out}/approx_payers", "day", "day date, taxpayers bigint")
+def approx_payers(spark: SparkSession, out: str, days=None) -> DataFrame:
+    return latest(spark, f"{out}/approx_payers", "day date, taxpayers bigint", days)
 
 
 # --- landing ------------------------------------------------------------------------
