@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
@@ -32,26 +32,36 @@ def id_map_sorted(*tables: DataFrame, id_col="JSHSHIR", prefix=K.PSEUDONYM_PREFI
     return _finish_map(number_rows(id_universe(*tables, id_col=id_col), ["raw_id"]), prefix, width)
 
 
+# A sheet row fits in 24 bits (a worksheet holds at most 1,048,576 rows).
+_ROW_BITS = 24
+
+
 def first_appearances(sequenced: DataFrame) -> DataFrame:
     """One row per raw id with the position of its first appearance.
 
     ``sequenced`` has ``raw_id`` and the order columns ``part`` (which table
-    comes first), ``source_file`` and ``source_row``.  The minimum is a
-    partial aggregate, so an id that fills a third of the input is combined
-    map-side before the shuffle.
+    comes first), ``source_file`` and ``source_row``.  Files are ranked on
+    the distinct file list (one row per workbook, so the window is small),
+    a position becomes one long, ``file_no << 24 | source_row``, and the
+    first appearance is a plain ``min``: a hash aggregate, combined
+    map-side even for an id that fills a third of the input.  Adaptive
+    execution broadcasts the file list when its measured size is small.
     """
-    return (
-        sequenced.where(F.col("raw_id").isNotNull())
-        .groupBy("raw_id")
-        .agg(F.min(F.struct("part", "source_file", "source_row")).alias("first"))
-        .select("raw_id", "first.part", "first.source_file", "first.source_row")
-    )
+    files = sequenced.select("part", "source_file").distinct()
+    ranked = files.withColumn("file_no", F.dense_rank().over(Window.orderBy("part", "source_file")).cast("long"))
+    row = F.col("source_row").cast("long")
+    position = (F.when((row < 0) | (row >= (1 << _ROW_BITS)),
+                       F.raise_error(F.lit(f"source_row outside 0..{(1 << _ROW_BITS) - 1}")))
+                .otherwise(F.shiftleft(F.col("file_no"), _ROW_BITS) + row))
+    return (sequenced.where(F.col("raw_id").isNotNull())
+            .join(ranked, ["part", "source_file"])
+            .groupBy("raw_id").agg(F.min(position).alias("position")))
 
 
 def number_first_seen(firsts: DataFrame, start_after=None, prefix=K.PSEUDONYM_PREFIX,
                       width=K.PSEUDONYM_WIDTH) -> DataFrame:
     """Number ids by first appearance; ``start_after`` is a one-row frame of ``max_seq``."""
-    numbered = number_rows(firsts, ["part", "source_file", "source_row"])
+    numbered = number_rows(firsts, ["position"])
     if start_after is not None:
         numbered = (numbered.crossJoin(F.broadcast(start_after))
                     .withColumn("seq", F.col("seq") + F.coalesce(F.col("max_seq"), F.lit(0)))
