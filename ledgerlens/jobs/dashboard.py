@@ -113,3 +113,7 @@ def refresh_reports(spark, data_dir):
     """The shared aggregate of the unfiltered slice, from which every filtered report is derived."""
     from ledgerlens.plans import refresh
     return refresh.shared_aggregates(_facts(spark, data_dir))
+
+
+def dataset_totals(spark, data_dir):
+    return reports.dataset_totals(_facts(spark, data_dir))

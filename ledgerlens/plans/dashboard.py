@@ -343,3 +343,14 @@ def approx_monthly_taxpayers(facts: DataFrame, rsd=0.01) -> DataFrame:
     return (month_domain(facts.sparkSession).join(F.broadcast(g), "month", "left")
             .select("month", F.coalesce("taxpayers", F.lit(0)).cast("long").alias("taxpayers"))
             .orderBy("month"))
+
+
+def dataset_totals(facts: DataFrame) -> DataFrame:
+    """One row describing the published table: rows, taxpayers, districts and the years covered."""
+    return facts.agg(
+        F.count(F.lit(1)).alias("total_records"),
+        F.count_distinct("JSHSHIR_ANON").alias("total_taxpayers"),
+        F.count_distinct("DISTRICT_CODE").alias("district_codes"),
+        F.min("YEAR").alias("first_year"),
+        F.max("YEAR").alias("last_year"),
+    )
