@@ -6,7 +6,8 @@ grouping the reports use (district, sector, regime, month, district code,
 tax, district and month, and the whole slice).  The result has one row per
 report group, so it is small and cached; each report is then a projection,
 a ranking or a zero-fill over it.  Tenure needs each taxpayer's first row,
-so it is computed from the slice separately.
+so it is computed from the slice separately, and the district-by-month
+grid takes its district list from the whole table.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from ledgerlens import constants as K
 from ledgerlens.functions import (
     collection_rate, map_band, medal, ratio_or_zero, share_of, status_band, strict_band, tax_label,
 )
-from ledgerlens.operators.lookup import month_domain
+from ledgerlens.operators.lookup import fill_domain, month_domain
 from ledgerlens.operators.ordering import first_by, rank_rows
 from ledgerlens.operators.slicing import slice_facts
 from ledgerlens.schemas import TOTAL
@@ -138,10 +139,51 @@ def district_plan_actual(shared: DataFrame) -> DataFrame:
             .select(F.col("DISTRICT_NAME").alias("district_name"), "accrued", "paid", "rank").orderBy("rank"))
 
 
+def monthly_trend(shared: DataFrame) -> DataFrame:
+    return monthly_dynamics(shared).select("month", "accrued", "paid")
+
+
+def seasonality(shared: DataFrame) -> DataFrame:
+    months = monthly_dynamics(shared).select("month", "paid")
+    mean = F.sum("paid").over(Window.partitionBy()).cast("double") / F.lit(12.0)
+    return (months.withColumn("_mean", mean)
+            .select("month", "paid", F.when(F.col("_mean") > 0, F.col("paid").cast("double") / F.col("_mean")
+                                             * F.lit(100.0)).otherwise(F.lit(100.0)).alias("index"))
+            .orderBy("month"))
+
+
+def district_month_grid(shared: DataFrame, district_names: DataFrame) -> DataFrame:
+    """Paid per district and month; ``district_names`` lists the districts of the whole table."""
+    paid = _of(shared, "district_month").where(F.col("MONTH").between(1, 12)).select(
+        F.col("DISTRICT_NAME").alias("district_name"), F.col("MONTH").alias("month"), "paid")
+    grid = district_names.select("district_name", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    return (grid.join(paid, ["district_name", "month"], "left")
+            .select("district_name", F.col("month").cast("int"),
+                    F.coalesce("paid", F.lit(0)).cast(TOTAL).alias("paid")))
+
+
+def district_month_stack(shared: DataFrame, district_names: DataFrame, n=5) -> DataFrame:
+    """Monthly paid columns for the first ``n`` district names of the whole table."""
+    first = district_names.orderBy("district_name").limit(n)
+    grid = district_month_grid(shared, F.broadcast(first))
+    return (grid.groupBy("district_name").pivot("month", list(range(1, 13))).agg(F.first("paid"))
+            .select("district_name", *[F.col(str(m)).alias(f"paid_{m:02d}") for m in range(1, 13)])
+            .orderBy("district_name"))
+
+
+def tenure_mix(first_rows: DataFrame, classes=K.TENURE_CLASSES) -> DataFrame:
+    """Tenure classes from each slice taxpayer's first row (see :func:`tenure_first_rows`)."""
+    counts = first_rows.groupBy(F.col("first.YTT_AGE").alias("tenure")).agg(F.count(F.lit(1)).alias("taxpayers"))
+    domain = first_rows.sparkSession.createDataFrame(
+        [(i + 1, c) for i, c in enumerate(classes)], "position int, tenure string")
+    return fill_domain(domain, counts, "tenure", {"taxpayers": (0, "long")}, values=classes).orderBy("position")
+
+
 def all_reports(shared: DataFrame) -> dict:
-    """Every report derived from the shared aggregate, by report name."""
+    """Every report that derives from the shared aggregate alone, by report name."""
     return {
         "kpis": kpis(shared), "monthly_dynamics": monthly_dynamics(shared),
+        "monthly_trend": monthly_trend(shared), "seasonality": seasonality(shared),
         "district_ranking": district_ranking(shared), "district_efficiency": district_efficiency(shared),
         "sector_scorecard": sector_scorecard(shared), "regime_mix": regime_mix(shared),
         "district_map": district_map(shared), "top_taxes": top_taxes(shared),
@@ -153,3 +195,19 @@ def tenure_first_rows(facts: DataFrame, **slicing) -> DataFrame:
     """Each slice taxpayer's first tenure value (input of the tenure report)."""
     return (slice_facts(facts, **slicing).where(F.col("JSHSHIR_ANON").isNotNull())
             .groupBy("JSHSHIR_ANON").agg(first_by("line_no", "YTT_AGE")))
+
+
+def refresh(facts: DataFrame, **slicing) -> dict:
+    """Every filtered report of one slice, sharing one cached aggregate.
+
+    The caller unpersists ``reports["shared"]`` when done.
+    """
+    shared = shared_aggregates(facts, **slicing).cache()
+    names = (facts.where(F.col("DISTRICT_NAME").isNotNull())
+             .select(F.col("DISTRICT_NAME").alias("district_name")).distinct())
+    reports = all_reports(shared)
+    reports["district_month_grid"] = district_month_grid(shared, names)
+    reports["district_month_stack"] = district_month_stack(shared, names)
+    reports["tenure_mix"] = tenure_mix(tenure_first_rows(facts, **slicing))
+    reports["shared"] = shared
+    return reports

@@ -12,8 +12,9 @@ def _rows(df):
 @pytest.mark.parametrize("slicing", [{}, {"month": "3"}, {"district": "Oqsuv tumani", "regime": "Umumiy tartib"}])
 def test_shared_aggregate_reports(spark, mid_dir, slicing):
     facts = spark.read.parquet(mid_dir + "/dash_facts.parquet")
-    shared = refresh.shared_aggregates(facts, **slicing).cache()
-    derived = refresh.all_reports(shared)
+    derived = refresh.refresh(facts, **slicing)
+    shared = derived.pop("shared")
+    assert {"tenure_mix", "district_month_grid", "district_month_stack", "seasonality"} <= set(derived)
     for name, df in derived.items():
         direct = getattr(dashboard, name)(facts, **slicing)
         assert _rows(df) == _rows(direct), name
