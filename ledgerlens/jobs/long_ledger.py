@@ -54,7 +54,7 @@ def anonymize_long_ledger(spark, data_dir, out_dir=None, fmt="parquet"):
     write_table(published, ledger_path, fmt, partition_by=["scope"], measure=False)
     write_table(long_ledger.publish_balances(balances, id_map), f"{out}/published/balances", fmt, measure=False)
 
-    written = read_table(spark, ledger_path, fmt)
+    written = read_table(spark, ledger_path, fmt, long_ledger.PUBLISHED_LEDGER_SCHEMA)
     sole = written.where(F.col("scope") == "sole").drop("scope")
     _audit_and_save(spark, sole, districts, out)
     (long_ledger.data_dictionary(spark).coalesce(1).write.mode("overwrite")
@@ -89,7 +89,7 @@ def anonymize_long_balances(spark, data_dir, out_dir=None, fmt="parquet"):
     id_map = _saved_sorted_map(spark, data_dir, out)
     path = f"{out}/published/balances"
     write_table(long_ledger.publish_balances(balances, id_map), path, fmt, measure=False)
-    return read_table(spark, path, fmt)
+    return read_table(spark, path, fmt, long_ledger.PUBLISHED_BALANCES_SCHEMA)
 
 
 def long_ledger_quality_report(spark, data_dir):

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from ledgerlens import constants as K
 from ledgerlens.functions.ratios import collection_rate, money_sum
@@ -18,12 +19,25 @@ from ledgerlens.operators.identity import pseudonymize
 from ledgerlens.operators.lookup import lookup_district, unmapped_codes
 from ledgerlens.operators.prepare import drop_pii, explode_scopes
 from ledgerlens.operators.quality import code_domain_diff, count_small_groups, null_counts
-from ledgerlens.schemas import PUBLISHED_LEDGER_COLUMNS
+from ledgerlens.schemas import MONEY, PUBLISHED_LEDGER_COLUMNS
 
 LEDGER_COLUMNS = ("JSHSHIR", "NS10_CODE", "NS11_CODE", "NA2_CODE", "MONTH", "NAC", "UPL")
 BALANCE_COLUMNS = ("JSHSHIR", "NS10_CODE", "NS11_CODE", "NA2_CODE", "QARZ_SALDO", "PENYA", "ORTIQCHA")
 PUBLISHED_COLUMNS = tuple(c for c, _ in PUBLISHED_LEDGER_COLUMNS)
 
+# Types of the published tables, for reading them back from CSV.
+PUBLISHED_LEDGER_SCHEMA = StructType([
+    StructField("JSHSHIR", StringType()), StructField("NS10_CODE", IntegerType()),
+    StructField("NS11_CODE", IntegerType()), StructField("NA2_CODE", IntegerType()),
+    StructField("MONTH", IntegerType()), StructField("NAC", MONEY), StructField("UPL", MONEY),
+    StructField("YEAR", IntegerType()), StructField("DISTRICT_NAME", StringType()),
+])
+PUBLISHED_BALANCES_SCHEMA = StructType([
+    StructField("JSHSHIR", StringType()), StructField("NS10_CODE", IntegerType()),
+    StructField("NS11_CODE", IntegerType()), StructField("NA2_CODE", IntegerType()),
+    StructField("QARZ_SALDO", MONEY), StructField("PENYA", MONEY), StructField("ORTIQCHA", MONEY),
+])
+
 
 def _all_scope_codes(scopes):
     return sorted({c for codes in scopes.values() for c in codes})

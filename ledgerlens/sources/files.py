@@ -67,8 +67,13 @@ def write_table(df: DataFrame, path: str, fmt="parquet", partition_by=None, meas
 
 
 def read_table(spark: SparkSession, path: str, fmt="parquet", schema: StructType | None = None) -> DataFrame:
-    """Read a table written by :func:`write_table`."""
+    """Read a table written by :func:`write_table` (CSV needs its ``schema``).
+
+    Partition folders (``name=value``) come back as columns after the data columns.
+    """
     if fmt == "csv":
+        if schema is None:
+            raise ValueError("reading CSV needs the table's schema")
         return read_csv(spark, path, schema)
     reader = spark.read
     if schema is not None:
@@ -96,7 +101,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line=True
         if isinstance(f.dataType, StringType):
             c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
         cols.append(c.alias(f.name))
-    return raw.select(*cols)
+    partitions = [F.col(f"`{c}`") for c in raw.columns if c not in schema.fieldNames()]
+    return raw.select(*cols, *partitions)
 
 
 def quoted_csv_line(*cols) -> F.Column:

@@ -68,3 +68,13 @@ def test_approximate_counts_stay_within_bound(spark, mid_dir):
         assert abs(r.taxpayers - n) <= (2 if n < 40 else math.ceil(0.05 * n))
     months = reports.approx_monthly_taxpayers(facts).collect()
     assert [r.month for r in months] == list(range(1, 13))
+
+
+def test_long_ledger_published_as_csv(spark, mid_dir, scratch_dir):
+    from ledgerlens.jobs import long_ledger
+    as_csv = long_ledger.anonymize_long_ledger(spark, mid_dir, out_dir=os.path.join(scratch_dir, "csv"), fmt="csv")
+    as_parquet = long_ledger.anonymize_long_ledger(spark, mid_dir, out_dir=os.path.join(scratch_dir, "pq"))
+    assert as_csv.columns == as_parquet.columns
+    assert as_csv.exceptAll(as_parquet).count() == 0 and as_parquet.exceptAll(as_csv).count() == 0
+    balances = long_ledger.anonymize_long_balances(spark, mid_dir, out_dir=os.path.join(scratch_dir, "b"), fmt="csv")
+    assert balances.count() == spark.read.parquet(mid_dir + "/balance_rows.parquet").count()
