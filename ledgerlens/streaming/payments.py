@@ -10,15 +10,14 @@ state is dropped once the watermark passes the day's end.
 Redelivered copies of a payment are identical; deduplication keys include
 ``paid_at`` so that their state expires with the watermark.
 
-Each aggregate runs in update mode and appends its changed day rows to a
-changelog laid out as ``day=<date>/batch_id=<n>``: a micro-batch writes one
-folder per day it changed, with overwrite, so a batch that is replayed after
-a failure replaces its own output.  Only days still open (within the
-lateness limit) change, so a batch touches a handful of day folders, and a
-closed day's folder never changes again.  The current panel is the latest
-changelog row of each day; reading some days prunes to their folders.
-Progress lives in the checkpoint location, so a stopped job resumes without
-losing or double-counting payments.
+Each aggregate runs in update mode, which emits the full current value of
+every day a micro-batch changed.  The panel is a table partitioned by
+``day``: each micro-batch overwrites exactly the day partitions it changed
+(dynamic partition overwrite), so the table holds one current row per day,
+a replayed batch rewrites the same values, a closed day's partition never
+changes again, and reading some days prunes to their partitions.  Progress
+lives in the checkpoint location, so a stopped job resumes without losing
+or double-counting payments.
 """
 
 from __future__ import annotations
@@ -64,35 +63,33 @@ def _watermarked(stream: DataFrame, lateness: str) -> DataFrame:
     return stream.withWatermark("paid_at", lateness)
 
 
-def _changelog(path: str):
+def _overwrite_days(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Dynamic overwrite replaces only this batch's (day, batch) folders, so a replay is idempotent.
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path))
+        # Only the day partitions present in this batch are replaced.
+        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(path))
     return write
 
 
 def _start(df: DataFrame, name: str, out: str, checkpoint: str, trigger: dict):
     return (df.writeStream.outputMode("update").queryName(name)
             .option("checkpointLocation", f"{checkpoint}/{name}")
-            .foreachBatch(_changelog(f"{out}/{name}"))
+            .foreachBatch(_overwrite_days(f"{out}/{name}"))
             .trigger(**trigger).start())
 
 
-def latest(spark: SparkSession, path: str, schema: str, days=None) -> DataFrame:
-    """The latest changelog row of each day (of ``days`` only, when given)."""
+def current(spark: SparkSession, path: str, schema: str, days=None) -> DataFrame:
+    """The current panel rows (of ``days`` only, when given), one per day."""
+    empty = spark.createDataFrame([], schema)
     try:
-        log = spark.read.parquet(path)
+        panel = spark.read.parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    cols = [c for c in log.columns if c not in ("day", "batch_id")]
-    if not cols:
-        return spark.createDataFrame([], schema)
-    log = log.withColumn("day", F.col("day").cast("date"))
+        return empty
+    names = empty.columns
+    panel = panel.withColumn("day", F.col("day").cast("date"))
     if days is not None:
-        log = log.where(F.col("day").isin(list(days)))
-    return (log.groupBy("day").agg(F.max_by(F.struct(*cols), "batch_id").alias("_v"))
-            .select("day", *[F.col(f"_v.{c}").alias(c) for c in cols]))
+        panel = panel.where(F.col("day").isin(list(days)))
+    return panel.select(*names)
 
 
 # --- live daily totals --------------------------------------------------------------
@@ -124,8 +121,8 @@ def start_daily_totals(stream: DataFrame, out: str, checkpoint: str, lateness=K.
 
 def daily_totals(spark: SparkSession, out: str, days=None) -> DataFrame:
     """Current panel: ``(day, amount, payments, taxpayers)``."""
-    amounts = latest(spark, f"{out}/daily_amounts", "day date, amount decimal(38,2), payments bigint", days)
-    payers = latest(spark, f"{out}/daily_payers", "day date, taxpayers bigint", days)
+    amounts = current(spark, f"{out}/daily_amounts", "day date, amount decimal(38,2), payments bigint", days)
+    payers = current(spark, f"{out}/daily_payers", "day date, taxpayers bigint", days)
     return (amounts.join(payers, "day", "left")
             .select("day", "amount", F.col("payments").cast("long"),
                     F.coalesce("taxpayers", F.lit(0)).cast("long").alias("taxpayers")))
@@ -145,7 +142,7 @@ def start_last_payment(stream: DataFrame, out: str, checkpoint: str, lateness=K.
 
 
 def last_payment(spark: SparkSession, out: str, days=None) -> DataFrame:
-    cur = latest(spark, f"{out}/last_payment",
+    cur = current(spark, f"{out}/last_payment",
                  "day date, payment_id bigint, paid_at timestamp, amount decimal(18,2)", days)
     return cur.select("day", "payment_id", "paid_at", "amount",
                       (F.col("amount").cast("double") / F.lit(1000.0)).alias("amount_thousands"))
@@ -164,7 +161,7 @@ def start_approx_payers(stream: DataFrame, out: str, checkpoint: str, lateness=K
 
 
 def approx_payers(spark: SparkSession, out: str, days=None) -> DataFrame:
-    return latest(spark, f"{out}/approx_payers", "day date, taxpayers bigint", days)
+    return current(spark, f"{out}/approx_payers", "day date, taxpayers bigint", days)
 
 
 # --- landing ------------------------------------------------------------------------
