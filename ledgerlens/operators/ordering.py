@@ -23,8 +23,8 @@ def number_rows(df: DataFrame, order_cols, seq_col="seq", buckets=None) -> DataF
     rows are range-partitioned on the key and sorted inside each bucket; the
     position inside a bucket comes from ``monotonically_increasing_id``, and
     the bucket offsets from a per-bucket count (one row per bucket, broadcast).
-    The bucketed rows are checkpointed first, because range boundaries are
-    re-sampled on every evaluation.  The numbering does not depend on the
+    The bucketed rows are written to the work area first, because range
+    boundaries are re-sampled on every evaluation.  The numbering does not depend on the
     boundaries, so it is the same under any partitioning.
     """
     spark = df.sparkSession
@@ -38,7 +38,7 @@ def number_rows(df: DataFrame, order_cols, seq_col="seq", buckets=None) -> DataF
         .withColumn("_local", F.col("_pos").bitwiseAND((1 << _RECORD_BITS) - 1))
         .drop("_pos")
     )
-    positioned = checkpoint(positioned)
+    positioned = checkpoint(positioned, "numbering")
     sizes = positioned.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # One row per bucket: the running total is a tiny window.
     offsets = sizes.select(

@@ -55,12 +55,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_area(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df):
-    """Materialise ``df`` in the work area and cut its lineage.
+def checkpoint(df, name="materialized"):
+    """Materialise ``df`` as a Parquet table in the work area and cut its lineage.
 
     Used where a plan would otherwise be evaluated twice with a different
     outcome (range boundaries are sampled per evaluation) or where a long
-    lineage would be recomputed after an executor loss.
+    lineage would be recomputed after an executor loss.  Writing a table
+    computes the plan once (``Dataset.checkpoint`` computes it twice unless
+    it is also cached) and later reads are columnar and prunable.
     """
-    work_area(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
