@@ -43,3 +43,27 @@ def test_enriched_facts_feed_the_reports(spark, mid_dir):
     assert ranking and ranking[0].rank == 1
     statuses = {r.DEBT_STATUS for r in facts.select("DEBT_STATUS").distinct().collect()}
     assert statuses <= {"Yo'q", "Kichik (<10%)", "O'rta (10-30%)", "Yuqori (>30%)", None}
+
+
+SLICES = [{}, {"month": "2"}, {"regime": "Umumiy tartib"}, {"district": "Oqsuv tumani", "month": 7}]
+
+
+def test_shares_sum_to_100_and_seasonality_averages_100(spark, mid_dir):
+    facts = spark.read.parquet(mid_dir + "/dash_facts.parquet")
+    for slicing in SLICES:
+        for name in ("regime_mix", "sector_scorecard", "top_taxes"):
+            shares = [r.share for r in getattr(dashboard, name)(facts, **slicing).collect()]
+            if shares:
+                assert abs(sum(shares) - 100.0) < 1e-9, (name, slicing)
+        season = [r["index"] for r in dashboard.seasonality(facts, **slicing).collect()]
+        assert len(season) == 12 and abs(sum(season) / 12 - 100.0) < 1e-9, slicing
+
+
+def test_slices_partition_the_totals(spark, mid_dir):
+    facts = spark.read.parquet(mid_dir + "/dash_facts.parquet")
+    whole = dashboard.kpis(facts).first()
+    by_month = [dashboard.kpis(facts, month=m).first() for m in range(1, 13)]
+    outside = facts.where(~F.col("MONTH").between(1, 12) | F.col("MONTH").isNull())
+    rest = dashboard.kpis(outside).first()
+    assert sum(k.accrued for k in by_month) + rest.accrued == whole.accrued
+    assert sum(k.paid for k in by_month) + rest.paid == whole.paid
