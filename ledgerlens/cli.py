@@ -24,6 +24,8 @@ def main(argv=None) -> int:
     parser.add_argument("--master", default=None, help="Spark master; default: from the environment")
     parser.add_argument("--kind", default="ledger", choices=["ledger", "balances"],
                         help="land-workbooks: which workbook layout the folder holds")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                        help="extra Spark setting (repeatable)")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(message)s")
 
@@ -37,6 +39,9 @@ def main(argv=None) -> int:
     builder = SparkSession.builder.appName(f"ledgerlens-{args.job}")
     if args.master:
         builder = builder.master(args.master)
+    for setting in args.conf:
+        key, _, value = setting.partition("=")
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     try:
         if args.job == "wide-workbooks":

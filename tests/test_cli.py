@@ -8,7 +8,8 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 def _run(*args):
-    return subprocess.run([sys.executable, "-m", "ledgerlens.cli", *args, "--master", "local[2]"],
+    return subprocess.run([sys.executable, "-m", "ledgerlens.cli", *args, "--master", "local[2]",
+                           "--conf", "spark.ui.enabled=false"],
                           cwd=REPO, capture_output=True, text=True, timeout=600)
 
 
