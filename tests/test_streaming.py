@@ -121,3 +121,22 @@ def test_live_panels_on_a_processing_time_trigger(spark, mid_dir, scratch_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert live.last_payment(spark, f"{out}/panel").count() == want.count()
     assert live.landed(spark, f"{out}/payments").count() == pay.select("payment_id").distinct().count()
+
+
+def test_state_of_closed_days_is_dropped(spark, scratch_dir):
+    inbox = os.path.join(scratch_dir, "inbox")
+    out, ck = os.path.join(scratch_dir, "panel"), os.path.join(scratch_dir, "ck")
+    state_rows = []
+    for day in range(1, 7):
+        # Made-up payments: three taxpayers paying at noon of each day.
+        _events(spark, [(day, 12, f"T{i}") for i in range(3)]).withColumn(
+            "payment_id", F.col("payment_id") + day * 100).coalesce(1).write.parquet(os.path.join(inbox, f"d{day}"))
+        stream = spark.readStream.schema(PAYMENTS).option("recursiveFileLookup", "true").parquet(inbox)
+        queries = live.start_daily_totals(stream, out, ck, lateness="1 hour", trigger=ONCE, offset_hours=0)
+        live.run_until_caught_up(queries)
+        state_rows.append(sum(op["numRowsTotal"] for q in queries
+                              for op in q.recentProgress[-1]["stateOperators"]))
+    got = {r.day: (r.payments, r.taxpayers) for r in live.daily_totals(spark, out).collect()}
+    assert got == {dt.date(2026, 1, d): (3, 3) for d in range(1, 7)}
+    # Six days were seen, but only the open day's rows stay in state.
+    assert state_rows[0] > 0 and all(n == state_rows[0] for n in state_rows), state_rows
