@@ -89,3 +89,29 @@ def test_results_do_not_depend_on_partitioning(spark, mid_dir, name):
     one = getattr(dashboard, name)(facts.repartition(1))
     many = getattr(dashboard, name)(facts.repartition(13, "JSHSHIR_ANON"))
     assert _rows(one) == _rows(many)
+
+
+def test_hot_id_partition_is_split_in_the_id_map_join(spark):
+    from ledgerlens.sources.synthetic import synth_ledger
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # A synthetic extract where one placeholder id holds a third of the rows.
+        ledger = synth_ledger(spark, 200000, seed=9, placeholder_share=1 / 3).drop("row_id")
+        joined = identity.pseudonymize(ledger, identity.id_map_sorted(ledger))
+        assert joined.count() == 200000
+        rows = joined.collect()
+        assert len(rows) == 200000
+        plan = _plan(joined)
+        assert "isFinalPlan=true" in plan and "SortMergeJoin(skew=true)" in plan, plan
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
