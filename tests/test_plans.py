@@ -115,3 +115,15 @@ def test_hot_id_partition_is_split_in_the_id_map_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_month_slice_prunes_month_partitions(spark, small_dir, scratch_dir):
+    import os
+    from ledgerlens.sources.files import read_table, write_table
+    path = os.path.join(scratch_dir, "facts_by_month")
+    write_table(spark.read.parquet(small_dir + "/dash_facts.parquet"), path, partition_by=["MONTH"],
+                measure=False)
+    facts = read_table(spark, path)
+    plan = _plan(dashboard.district_ranking(facts, month="3"))
+    filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert filters and "MONTH" in filters[0] and "= 3" in filters[0], filters
