@@ -26,6 +26,7 @@ def _districts(spark):
 
 
 def _wide(spark):
+    # Made-up workbook lines (ids, names) for the test.
     def line(n, jid, region, insp, a1, p1, a2, p2):
         return ("w.xlsx", n, jid, region, insp, 100, a1, p1, a2, p2, "S", "N", None, None)
     rows = [
@@ -55,6 +56,7 @@ def test_wide_ledger_first_seen_numbering_and_reshape(spark):
     assert summary.total_accrued == D("390.00") and summary.total_paid == D("180.00")
     assert summary.taxpayers == 2
 
+    # Made-up balance lines for the test.
     pochta = spark.createDataFrame([
         ("p.xlsx", 2, 500.0, 26, 1, 100, None, None, "S", "N", None),
         ("p.xlsx", 3, 300.0, 26, 1, 100, D(5), None, "S", "N", None),
@@ -83,6 +85,7 @@ def test_missing_paid_month_is_an_error(spark):
 
 
 def _facts(spark):
+    # Made-up taxpayers and names for the test.
     rows = [
         (1, "T1", "Ali", 2601, "Y", 2026, 1, "S1", "R1", 100, "A", D(100), D(86), 1000, 10, 5.0, "new", "Yo'q"),
         (2, "T2", "Vali", 2602, "X", 2026, 1, "S1", "R1", 46, "B", D(200), D(172), 2000, 20, 6.0, "mid", "Yo'q"),

@@ -28,6 +28,7 @@ def test_csv_round_trip_is_lossless(spark, mid_dir, scratch_dir):
 
 
 def test_id_map_encrypted_round_trip(spark, scratch_dir):
+    # Made-up raw ids for the test.
     m = spark.createDataFrame([("90015640784045", 1, "YTT_000001"), ("123", 2, "YTT_000002")],
                               "raw_id string, seq long, taxpayer_id string")
     key = "0123456789abcdef0123456789abcdef"  # made-up key for the test
@@ -40,6 +41,7 @@ def test_id_map_encrypted_round_trip(spark, scratch_dir):
 
 
 def test_dimension_document(spark, scratch_dir):
+    # A made-up dimension document for the test.
     doc = {"districts": [{"code": 2601, "name": "A tumani", "pop": 1}, {"code": 5026, "name": "B"}],
            "sectors": [{"id": 1, "name": "S"}], "regimes": [{"id": 3, "name": "R", "limit": None}],
            "total_records": 8124, "year": 2026}

@@ -48,6 +48,7 @@ def test_missing_workbook_fails(spark, scratch_dir):
 
 
 def test_unreadable_workbook_fails(spark, scratch_dir):
+    # A deliberately corrupt workbook, made up for the test.
     with open(os.path.join(scratch_dir, "broken.xlsx"), "wb") as fh:
         fh.write(b"this is not a zip archive")
     with pytest.raises(Exception):
