@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
 import sys
 
 log = logging.getLogger("ledgerlens")
@@ -26,6 +27,8 @@ def main(argv=None) -> int:
                         help="land-workbooks: which workbook layout the folder holds")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
                         help="extra Spark setting (repeatable)")
+    parser.add_argument("--map-key-env", default=None, metavar="NAME",
+                        help="environment variable holding the key that encrypts raw ids in the saved map")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(levelname)s %(message)s")
 
@@ -36,6 +39,12 @@ def main(argv=None) -> int:
     from ledgerlens.sources.files import write_table
     from ledgerlens.sources.workbooks import read_workbooks
 
+    map_key = None
+    if args.map_key_env:
+        map_key = os.environ.get(args.map_key_env)
+        if not map_key:
+            log.error("environment variable %s holds no key", args.map_key_env)
+            return 1
     builder = SparkSession.builder.appName(f"ledgerlens-{args.job}")
     if args.master:
         builder = builder.master(args.master)
@@ -45,10 +54,11 @@ def main(argv=None) -> int:
     spark = builder.getOrCreate()
     try:
         if args.job == "wide-workbooks":
-            summary = wide_workbooks.wide_workbook_etl(spark, args.data, out_dir=args.out).first()
+            summary = wide_workbooks.wide_workbook_etl(spark, args.data, out_dir=args.out, map_key=map_key).first()
             log.info("run summary: %s", summary.asDict())
         elif args.job == "long-ledger":
-            published = long_ledger.anonymize_long_ledger(spark, args.data, out_dir=args.out, fmt=args.format)
+            published = long_ledger.anonymize_long_ledger(spark, args.data, out_dir=args.out, fmt=args.format,
+                                                          map_key=map_key)
             log.info("published rows per scope: %s",
                      {r["scope"]: r["count"] for r in published.groupBy("scope").count().collect()})
         elif args.job == "land-workbooks":

@@ -16,6 +16,7 @@ from ledgerlens.operators import identity, lookup, prepare, quality
 from ledgerlens.plans import enrich, long_ledger
 from ledgerlens.session import run_folder
 from ledgerlens.sources.files import read_table, write_table
+from ledgerlens.sources.id_maps import read_id_map, write_id_map
 from ledgerlens.sources.tables import load, with_position
 
 log = logging.getLogger(__name__)
@@ -25,12 +26,15 @@ def _extracts(spark, data_dir):
     return load(spark, data_dir, "ledger_rows"), load(spark, data_dir, "balance_rows")
 
 
-def _saved_sorted_map(spark, data_dir, out):
-    """Build the shared sorted map, store it apart from published data, and read it back."""
+def _saved_sorted_map(spark, data_dir, out, map_key=None):
+    """Build the shared sorted map, store it apart from published data, and read it back.
+
+    With ``map_key`` the stored raw ids are AES-GCM encrypted.
+    """
     ledger, balances = _extracts(spark, data_dir)
     path = f"{out}/private/id_map"
-    write_table(identity.id_map_sorted(ledger, balances), path, measure=False)
-    return read_table(spark, path)
+    write_id_map(identity.id_map_sorted(ledger, balances), path, map_key)
+    return read_id_map(spark, path, map_key)
 
 
 def _published_sole(spark, data_dir, out):
@@ -42,12 +46,12 @@ def _published_sole(spark, data_dir, out):
     return read_table(spark, path)
 
 
-def anonymize_long_ledger(spark, data_dir, out_dir=None, fmt="parquet"):
+def anonymize_long_ledger(spark, data_dir, out_dir=None, fmt="parquet", map_key=None):
     """Publish both tax scopes, the balances, the audit report and the data dictionary."""
     out = out_dir or run_folder(spark, "long-ledger")
     ledger, balances = _extracts(spark, data_dir)
     districts = load(spark, data_dir, "districts")
-    id_map = _saved_sorted_map(spark, data_dir, out)
+    id_map = _saved_sorted_map(spark, data_dir, out, map_key)
 
     published = long_ledger.publish_ledger(ledger, id_map, districts)
     ledger_path = f"{out}/published/ledger"

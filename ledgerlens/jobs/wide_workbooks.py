@@ -124,7 +124,7 @@ def _check_inputs(spark, data_dir):
             raise FileNotFoundError(f"missing input table {table_path(data_dir, name)}") from err
 
 
-def _run(spark, data_dir, out):
+def _run(spark, data_dir, out, map_key=None):
     """The whole wide-workbook job; returns (ledger, balances, findings, summary)."""
     _check_inputs(spark, data_dir)
     wide, pochta = _wide(spark, data_dir), _pochta(spark, data_dir)
@@ -135,7 +135,7 @@ def _run(spark, data_dir, out):
     full_map = checkpoint(ledger_map.unionByName(wide_plan.new_balance_entries(ledger_map, pochta)))
     write_table(wide_plan.ingest_balances(pochta, full_map, districts), f"{out}/published/balances", measure=False)
     # The map is saved apart once both tables are written.
-    write_id_map(full_map, f"{out}/private/id_map")
+    write_id_map(full_map, f"{out}/private/id_map", map_key)
     ledger = read_table(spark, f"{out}/published/ledger")
     balances = read_table(spark, f"{out}/published/balances")
     findings = (wide_plan.quality_findings("ledger", ledger)
@@ -155,9 +155,12 @@ def wide_ledger_quality_report(spark, data_dir):
     return findings
 
 
-def wide_workbook_etl(spark, data_dir, out_dir=None):
-    """Run the whole job and return its one-row summary."""
-    _, _, _, summary = _run(spark, data_dir, out_dir or run_folder(spark, "wide-workbooks"))
+def wide_workbook_etl(spark, data_dir, out_dir=None, map_key=None):
+    """Run the whole job and return its one-row summary.
+
+    With ``map_key`` the saved id map holds AES-GCM encrypted raw ids.
+    """
+    _, _, _, summary = _run(spark, data_dir, out_dir or run_folder(spark, "wide-workbooks"), map_key)
     return summary
 
 

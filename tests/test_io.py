@@ -80,3 +80,20 @@ def test_long_ledger_published_as_csv(spark, mid_dir, scratch_dir):
     assert as_csv.exceptAll(as_parquet).count() == 0 and as_parquet.exceptAll(as_csv).count() == 0
     balances = long_ledger.anonymize_long_balances(spark, mid_dir, out_dir=os.path.join(scratch_dir, "b"), fmt="csv")
     assert balances.count() == spark.read.parquet(mid_dir + "/balance_rows.parquet").count()
+
+
+def test_pipelines_encrypt_the_saved_map_when_given_a_key(spark, small_dir, scratch_dir):
+    from ledgerlens.jobs import long_ledger, wide_workbooks
+    key = "fedcba9876543210fedcba9876543210"  # made-up key for the test
+    out = os.path.join(scratch_dir, "long")
+    plain = long_ledger.anonymize_long_ledger(spark, small_dir, out_dir=os.path.join(scratch_dir, "plain"))
+    sealed = long_ledger.anonymize_long_ledger(spark, small_dir, out_dir=out, map_key=key)
+    assert sealed.exceptAll(plain).count() == 0 and plain.exceptAll(sealed).count() == 0
+    raw_ids = {r.JSHSHIR for t in ("ledger_rows", "balance_rows")
+               for r in spark.read.parquet(f"{small_dir}/{t}.parquet").collect()}
+    stored = {r.raw_id for r in spark.read.parquet(out + "/private/id_map").collect()}
+    assert not stored & raw_ids
+    assert {r.raw_id for r in read_id_map(spark, out + "/private/id_map", key).collect()} == raw_ids - {None}
+    wide_out = os.path.join(scratch_dir, "wide")
+    wide_workbooks.wide_workbook_etl(spark, small_dir, out_dir=wide_out, map_key=key).collect()
+    assert read_id_map(spark, wide_out + "/private/id_map", key).where("raw_id IS NULL").count() == 0
