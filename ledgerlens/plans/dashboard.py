@@ -149,15 +149,29 @@ def regime_mix(facts: DataFrame, **slicing) -> DataFrame:
     return g.withColumn("share", share_of(F.col("taxpayers"), F.sum("taxpayers").over(_everywhere())))
 
 
+def tenure_position(col="YTT_AGE", classes=K.TENURE_CLASSES) -> F.Column:
+    """Position 1..n of a tenure class, 0 for any other text or null.
+
+    Taking a taxpayer's first position (an integer) instead of the text keeps
+    the per-taxpayer aggregate a hash aggregate.
+    """
+    expr = None
+    for i, c in enumerate(classes, start=1):
+        expr = F.when(F.col(col) == F.lit(c), F.lit(i)) if expr is None else expr.when(F.col(col) == F.lit(c), F.lit(i))
+    return expr.otherwise(F.lit(0))
+
+
 def tenure_mix(facts: DataFrame, classes=K.TENURE_CLASSES, **slicing) -> DataFrame:
     """Taxpayers per tenure class, each counted under the class of their first slice row."""
     firsts = (_slice(facts, slicing).where(F.col("JSHSHIR_ANON").isNotNull())
-              .groupBy("JSHSHIR_ANON").agg(first_by("line_no", "YTT_AGE")))
-    counts = (firsts.groupBy(F.col("first.YTT_AGE").alias("tenure"))
-              .agg(F.count(F.lit(1)).alias("taxpayers")))
+              .withColumn("_tenure", tenure_position("YTT_AGE", classes))
+              .groupBy("JSHSHIR_ANON").agg(F.min_by("_tenure", "line_no").alias("position")))
+    counts = firsts.groupBy("position").agg(F.count(F.lit(1)).alias("taxpayers"))
     domain = facts.sparkSession.createDataFrame(
         [(i + 1, c) for i, c in enumerate(classes)], "position int, tenure string")
-    return fill_domain(domain, counts, "tenure", {"taxpayers": (0, "long")}, values=classes).orderBy("position")
+    return (fill_domain(domain, counts, "position", {"taxpayers": (0, "long")},
+                        values=range(1, len(classes) + 1))
+            .select("position", "tenure", "taxpayers").orderBy("position"))
 
 
 def district_map(facts: DataFrame, codes=K.CITY_DISTRICT_CODES, **slicing) -> DataFrame:

@@ -22,6 +22,7 @@ from ledgerlens.functions import (
 from ledgerlens.operators.lookup import fill_domain, month_domain
 from ledgerlens.operators.ordering import first_by, rank_rows
 from ledgerlens.operators.slicing import slice_facts
+from ledgerlens.plans.dashboard import tenure_position
 from ledgerlens.schemas import TOTAL
 
 KEYS = ("DISTRICT_NAME", "SECTOR_NAME", "REGIME_NAME", "MONTH", "DISTRICT_CODE", "TAX_LABEL")
@@ -173,10 +174,12 @@ def district_month_stack(shared: DataFrame, district_names: DataFrame, n=5) -> D
 
 def tenure_mix(first_rows: DataFrame, classes=K.TENURE_CLASSES) -> DataFrame:
     """Tenure classes from each slice taxpayer's first row (see :func:`tenure_first_rows`)."""
-    counts = first_rows.groupBy(F.col("first.YTT_AGE").alias("tenure")).agg(F.count(F.lit(1)).alias("taxpayers"))
+    counts = first_rows.groupBy("position").agg(F.count(F.lit(1)).alias("taxpayers"))
     domain = first_rows.sparkSession.createDataFrame(
         [(i + 1, c) for i, c in enumerate(classes)], "position int, tenure string")
-    return fill_domain(domain, counts, "tenure", {"taxpayers": (0, "long")}, values=classes).orderBy("position")
+    return (fill_domain(domain, counts, "position", {"taxpayers": (0, "long")},
+                        values=range(1, len(classes) + 1))
+            .select("position", "tenure", "taxpayers").orderBy("position"))
 
 
 def all_reports(shared: DataFrame) -> dict:
@@ -191,10 +194,11 @@ def all_reports(shared: DataFrame) -> dict:
     }
 
 
-def tenure_first_rows(facts: DataFrame, **slicing) -> DataFrame:
-    """Each slice taxpayer's first tenure value (input of the tenure report)."""
+def tenure_first_rows(facts: DataFrame, classes=K.TENURE_CLASSES, **slicing) -> DataFrame:
+    """Each slice taxpayer's first tenure class position (input of the tenure report)."""
     return (slice_facts(facts, **slicing).where(F.col("JSHSHIR_ANON").isNotNull())
-            .groupBy("JSHSHIR_ANON").agg(first_by("line_no", "YTT_AGE")))
+            .withColumn("_tenure", tenure_position("YTT_AGE", classes))
+            .groupBy("JSHSHIR_ANON").agg(F.min_by("_tenure", "line_no").alias("position")))
 
 
 def refresh(facts: DataFrame, **slicing) -> dict:
