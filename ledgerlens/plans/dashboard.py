@@ -198,11 +198,11 @@ def district_population(facts: DataFrame) -> DataFrame:
 def district_gdp(facts: DataFrame) -> DataFrame:
     """Economic share per district (first non-zero, non-null value), ranked and tiered."""
     valid = F.col("GDP_SHARE").isNotNull() & (F.col("GDP_SHARE") != 0)
+    # min_by skips rows whose ordering is null, so only valid shares compete.
     g = facts.groupBy(F.col("DISTRICT_NAME").alias("district_name")).agg(
-        F.min(F.when(valid, F.struct(F.col("line_no").alias("_order"), "GDP_SHARE"))).alias("first"),
+        F.min_by(F.when(valid, F.col("GDP_SHARE")), F.when(valid, F.col("line_no"))).alias("gdp_share"),
         F.min("line_no").alias("first_line"))
-    g = g.where(F.col("first").isNotNull()).select(
-        "district_name", F.col("first.GDP_SHARE").alias("gdp_share"), "first_line")
+    g = g.where(F.col("gdp_share").isNotNull())
     ranked = rank_rows(g, [F.desc("gdp_share"), F.asc("first_line")])
     return ranked.select("district_name", "gdp_share", "rank", tier("rank").alias("tier")).orderBy("rank")
 
