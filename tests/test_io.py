@@ -45,7 +45,7 @@ def test_dimension_document(spark, scratch_dir):
     doc = {"districts": [{"code": 2601, "name": "A tumani", "pop": 1}, {"code": 5026, "name": "B"}],
            "sectors": [{"id": 1, "name": "S"}], "regimes": [{"id": 3, "name": "R", "limit": None}],
            "total_records": 8124, "year": 2026}
-    path = os.path.join(scratch_dir, "metadata.json")
+    path = os.path.join(scratch_dir, "dimensions.json")
     with open(path, "w", encoding="utf-8") as fh:
         json.dump(doc, fh, indent=2)
     got = sorted(tuple(r) for r in read_dimensions(spark, path).collect())
