@@ -194,3 +194,33 @@ def test_numeric_ids_become_exact_digit_strings(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.id for r in df.select(raw_id_from_number("x").alias("id")).collect()]
     assert got == ["90015640784045", "1", "-2", "0", None, None, None, "100000000000000000000", "12345678901234"]
+
+
+def test_enrich_uses_caller_assignments(spark):
+    from ledgerlens.plans.enrich import enrich_facts
+    # Made-up published rows, balances and assignments for the test.
+    published = spark.createDataFrame([
+        ("YTT_000001", 26, 2601, 100, 1, D(100), D(90), 2026, "D1", "a", 1),
+        ("YTT_000001", 26, 2601, 46, 2, D(100), D(90), 2026, "D1", "a", 2),
+        ("YTT_000002", 26, 2602, 51, 1, D(50), D(0), 2026, "D2", "b", 1),
+        (None, 26, 2699, 130, 3, D(10), D(10), 2026, None, "b", 2),
+    ], "JSHSHIR string, NS10_CODE int, NS11_CODE int, NA2_CODE int, MONTH int, NAC decimal(18,2), "
+       "UPL decimal(18,2), YEAR int, DISTRICT_NAME string, _file string, _row long")
+    balances = spark.createDataFrame([("YTT_000001", D(15)), ("YTT_000002", D(0))],
+                                     "JSHSHIR string, QARZ_SALDO decimal(18,2)")
+    districts = spark.createDataFrame([(2601, "D1", 1000, 1.0, 10, 5.5, None, None)], DISTRICTS)
+    taxes = spark.createDataFrame([(100, "T100", 1.0, None), (46, "T46", 1.0, None)],
+                                  "code long, name string, share double, rate string")
+    assignments = spark.createDataFrame([("YTT_000001", 2, 1, "Yangi (< 1 yil)")],
+                                        "JSHSHIR string, sector_id long, regime_id long, tenure string")
+    sectors = spark.createDataFrame([(2, "Savdo", 1.0, 1.0)], "id long, name string, share double, avg_revenue double")
+    regimes = spark.createDataFrame([(1, "Umumiy", None, 1.0)], "id long, name string, limit string, share double")
+    rows = {r.line_no: r for r in enrich_facts(published, districts, taxes, balances, assignments,
+                                               sectors, regimes).collect()}
+    assert sorted(rows) == [1, 2, 3, 4]
+    first = rows[1]
+    assert (first.SECTOR_NAME, first.REGIME_NAME, first.YTT_AGE) == ("Savdo", "Umumiy", "Yangi (< 1 yil)")
+    assert (first.POPULATION, first.GDP_SHARE, first.TAX_NAME) == (1000, 5.5, "T100")
+    assert first.DEBT_STATUS == "Kichik (<10%)"
+    assert rows[3].DEBT_STATUS == "Yo'q" and rows[3].SECTOR_NAME is None and rows[3].POPULATION is None
+    assert rows[4].JSHSHIR_ANON is None and rows[4].DEBT_STATUS is None
