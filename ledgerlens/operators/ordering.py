@@ -20,18 +20,21 @@ def number_rows(df: DataFrame, order_cols, seq_col="seq", buckets=None) -> DataF
     """Add ``seq`` = 1..n, gap-free, in the order of ``order_cols`` (a unique key).
 
     A global ``row_number()`` would send every row to one task.  Instead the
-    rows are range-partitioned on the key and sorted inside each bucket; the
-    position inside a bucket comes from ``monotonically_increasing_id``, and
-    the bucket offsets from a per-bucket count (one row per bucket, broadcast).
-    The bucketed rows are written to the work area first, because range
-    boundaries are re-sampled on every evaluation.  The numbering does not depend on the
-    boundaries, so it is the same under any partitioning.
+    rows are range-partitioned on the key (``buckets`` ranges, by default
+    ``spark.sql.shuffle.partitions`` before adaptive merging) and sorted
+    inside each bucket; the position inside a bucket comes from
+    ``monotonically_increasing_id``, and the bucket offsets from a per-bucket
+    count (one row per bucket, broadcast).  The bucketed rows are written to
+    the work area first, because range boundaries are re-sampled on every
+    evaluation.  The numbering does not depend on the boundaries, so it is
+    the same under any partitioning.
     """
-    spark = df.sparkSession
-    n = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = list(order_cols)
+    # Without a bucket count, adaptive execution may merge adjacent range
+    # buckets into fewer tasks; merged buckets stay in key order.
+    ranged = df.repartitionByRange(int(buckets), *order_cols) if buckets else df.repartitionByRange(*order_cols)
     positioned = (
-        df.repartitionByRange(n, *order_cols)
+        ranged
         .sortWithinPartitions(*order_cols)
         .withColumn("_pos", F.monotonically_increasing_id())
         .withColumn("_bucket", F.shiftright("_pos", _RECORD_BITS))
