@@ -309,15 +309,26 @@ def taxpayer_first_profile(facts: DataFrame) -> DataFrame:
 
 
 def taxpayer_search(facts: DataFrame, id_term="", name_term="ova", limit=100) -> DataFrame:
-    """Matching taxpayers in first-seen order, first ``limit``, with the total before the cap."""
+    """Matching taxpayers in first-seen order, first ``limit``, with the total before the cap.
+
+    Per taxpayer only the first line and the paid total are aggregated (a
+    hash aggregate).  The page, at most ``limit`` rows, is computed once;
+    the profile text is then read for those first lines only, with a line
+    filter that reaches the scan.
+    """
     cols = ("FISH", "DISTRICT_NAME", "SECTOR_NAME", "REGIME_NAME", "TAX_CODE", "DEBT_STATUS")
     matched = match_taxpayers(facts, id_term, name_term)
-    groups = matched.groupBy("JSHSHIR_ANON").agg(first_by("line_no", *cols),
+    groups = matched.groupBy("JSHSHIR_ANON").agg(F.min("line_no").alias("first_line"),
                                                  money_sum("UPL").alias("paid"))
-    groups = groups.select("JSHSHIR_ANON", F.col("first._order").alias("first_line"),
-                           *[F.col(f"first.{c}").alias(c) for c in cols], "paid")
-    return first_page(groups, "first_line", limit).select("position", "JSHSHIR_ANON", *cols,
-                         debt_class("DEBT_STATUS").alias("debt_class"), "paid", "total").orderBy("position")
+    page_df = first_page(groups, "first_line", limit)
+    rows = page_df.collect()
+    page = facts.sparkSession.createDataFrame(rows, page_df.schema)
+    lines = [r.first_line for r in rows]
+    profiles = matched.where(F.col("line_no").isin(lines)).select(
+        F.col("line_no").alias("first_line"), *cols)
+    return page.join(F.broadcast(profiles), "first_line").select(
+        "position", "JSHSHIR_ANON", *cols, debt_class("DEBT_STATUS").alias("debt_class"), "paid",
+        "total").orderBy("position")
 
 
 def district_export(facts: DataFrame) -> DataFrame:
