@@ -255,12 +255,16 @@ def district_month_grid(facts: DataFrame, **slicing) -> DataFrame:
 
 
 def district_month_stack(facts: DataFrame, n=5, **slicing) -> DataFrame:
-    """Monthly paid, one column per month, for the first ``n`` district names alphabetically."""
-    first = (facts.where(F.col("DISTRICT_NAME").isNotNull())
-             .select(F.col("DISTRICT_NAME").alias("_name")).distinct()
-             .orderBy("_name").limit(n))
-    rows = (_slice(facts, slicing).where(_in_calendar())
-            .join(F.broadcast(first), F.col("DISTRICT_NAME") == F.col("_name"), "left_semi"))
+    """Monthly paid, one column per month, for the first ``n`` district names alphabetically.
+
+    The ``n`` names are found once (a top-n over distinct names) and then
+    filter the slice at the scan.
+    """
+    spark = facts.sparkSession
+    names = [r[0] for r in (facts.where(F.col("DISTRICT_NAME").isNotNull())
+                            .select("DISTRICT_NAME").distinct().orderBy("DISTRICT_NAME").limit(n).collect())]
+    first = spark.createDataFrame([(v,) for v in names], "_name string")
+    rows = _slice(facts, slicing).where(_in_calendar() & F.col("DISTRICT_NAME").isin(names))
     pivoted = (rows.groupBy(F.col("DISTRICT_NAME").alias("_name"))
                .pivot("MONTH", list(range(1, 13)))
                .agg(money_sum("UPL")))
