@@ -289,19 +289,20 @@ def filter_options(facts: DataFrame) -> DataFrame:
 
 
 def report_labels(facts: DataFrame) -> DataFrame:
-    """Display labels of taxes, districts, sectors and months."""
-    taxes = (facts.select(tax_label("TAX_CODE", "TAX_NAME").alias("source")).distinct()
-             .select(F.lit("tax").alias("kind"), "source", F.col("source").alias("label")))
-    districts = (facts.where(F.col("DISTRICT_NAME").isNotNull())
-                 .select(F.col("DISTRICT_NAME").alias("source")).distinct()
-                 .select(F.lit("district").alias("kind"), "source", district_label("source").alias("label")))
-    sectors = (facts.where(F.col("SECTOR_NAME").isNotNull())
-               .select(F.col("SECTOR_NAME").alias("source")).distinct()
-               .select(F.lit("sector").alias("kind"), "source", sector_label("source").alias("label")))
+    """Display labels of taxes, districts, sectors and months (one scan of the facts)."""
+    sources = F.array(
+        F.struct(F.lit("tax").alias("kind"), tax_label("TAX_CODE", "TAX_NAME").alias("source")),
+        F.struct(F.lit("district").alias("kind"), F.col("DISTRICT_NAME").alias("source")),
+        F.struct(F.lit("sector").alias("kind"), F.col("SECTOR_NAME").alias("source")),
+    )
+    distinct = facts.select(F.inline(sources)).where(F.col("source").isNotNull()).distinct()
+    label = (F.when(F.col("kind") == "district", district_label("source"))
+             .when(F.col("kind") == "sector", sector_label("source"))
+             .otherwise(F.col("source")))
     months = (month_domain(facts.sparkSession)
               .select(F.lit("month").alias("kind"), F.col("month").cast("string").alias("source"),
                       month_label("month").alias("label")))
-    return taxes.unionByName(districts).unionByName(sectors).unionByName(months)
+    return distinct.select("kind", "source", label.alias("label")).unionByName(months)
 
 
 def taxpayer_first_profile(facts: DataFrame) -> DataFrame:
