@@ -10,22 +10,35 @@ def _given(value):
     return value is not None and str(value) != ""
 
 
-def slice_facts(facts: DataFrame, district=None, month=None, sector=None, regime=None) -> DataFrame:
-    """Rows matching each given filter exactly; an absent or empty filter is no constraint.
+def slice_condition(district=None, month=None, sector=None, regime=None):
+    """The slice as one boolean column (true for every row when no filter is given).
 
-    The month filter is read as an integer, so ``"3"`` matches 3.  Unused
-    filters add no predicate, and the used ones are pushed to the scan.
+    An absent or empty filter is no constraint; the month filter is read as
+    an integer, so ``"3"`` matches 3; a null column never matches a filter.
     """
-    out = facts
+    conds = []
     if _given(district):
-        out = out.where(F.col("DISTRICT_NAME") == F.lit(str(district)))
+        conds.append(F.col("DISTRICT_NAME") == F.lit(str(district)))
     if _given(month):
-        out = out.where(F.col("MONTH") == F.lit(int(str(month).strip())))
+        conds.append(F.col("MONTH") == F.lit(int(str(month).strip())))
     if _given(sector):
-        out = out.where(F.col("SECTOR_NAME") == F.lit(str(sector)))
+        conds.append(F.col("SECTOR_NAME") == F.lit(str(sector)))
     if _given(regime):
-        out = out.where(F.col("REGIME_NAME") == F.lit(str(regime)))
-    return out
+        conds.append(F.col("REGIME_NAME") == F.lit(str(regime)))
+    cond = F.lit(True)
+    for c in conds:
+        cond = cond & F.coalesce(c, F.lit(False))
+    return cond
+
+
+def slice_facts(facts: DataFrame, district=None, month=None, sector=None, regime=None) -> DataFrame:
+    """Rows matching each given filter exactly; an absent or empty filter is no constraint.
+
+    Unused filters add no predicate, and the used ones are pushed to the scan.
+    """
+    if not any(_given(v) for v in (district, month, sector, regime)):
+        return facts
+    return facts.where(slice_condition(district, month, sector, regime))
 
 
 def match_taxpayers(facts: DataFrame, id_term="", name_term="ova", min_id_len=3,

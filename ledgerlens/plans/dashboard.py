@@ -242,7 +242,11 @@ def sector_scorecard(facts: DataFrame, **slicing) -> DataFrame:
 
 
 def district_month_grid(facts: DataFrame, **slicing) -> DataFrame:
-    """Paid per district and month, zero-filled; districts from the whole table."""
+    """Paid per district and month, zero-filled; districts from the whole table.
+
+    The district list reads one column of the whole table; the amounts come
+    from the slice, whose filters reach the scan.
+    """
     names = (facts.where(F.col("DISTRICT_NAME").isNotNull())
              .select(F.col("DISTRICT_NAME").alias("district_name")).distinct())
     grid = names.select("district_name", months_array("month"))
