@@ -14,7 +14,9 @@ def slice_condition(district=None, month=None, sector=None, regime=None):
     """The slice as one boolean column (true for every row when no filter is given).
 
     An absent or empty filter is no constraint; the month filter is read as
-    an integer, so ``"3"`` matches 3; a null column never matches a filter.
+    an integer, so ``"3"`` matches 3.  A null column makes the condition
+    null, which a filter treats as no match.  Plain equalities keep the
+    filters pushable to the scan.
     """
     conds = []
     if _given(district):
@@ -25,9 +27,11 @@ def slice_condition(district=None, month=None, sector=None, regime=None):
         conds.append(F.col("SECTOR_NAME") == F.lit(str(sector)))
     if _given(regime):
         conds.append(F.col("REGIME_NAME") == F.lit(str(regime)))
-    cond = F.lit(True)
-    for c in conds:
-        cond = cond & F.coalesce(c, F.lit(False))
+    if not conds:
+        return F.lit(True)
+    cond = conds[0]
+    for c in conds[1:]:
+        cond = cond & c
     return cond
 
 
