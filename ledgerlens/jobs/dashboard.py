@@ -10,102 +10,127 @@ def _facts(spark, data_dir):
 
 
 def filter_options(spark, data_dir):
+    """Sorted distinct districts, sectors and regimes offered as filters, with positions."""
     return reports.filter_options(_facts(spark, data_dir))
 
 
 def kpis(spark, data_dir):
+    """Headline figures of the whole table: amounts, collection rate, taxpayers, sectors, gap."""
     return reports.kpis(_facts(spark, data_dir))
 
 
 def monthly_trend(spark, data_dir):
+    """Accrued and paid per calendar month, twelve rows."""
     return reports.monthly_trend(_facts(spark, data_dir))
 
 
 def top_taxes(spark, data_dir):
+    """The seven taxes with the most paid and their share of those seven."""
     return reports.top_taxes(_facts(spark, data_dir))
 
 
 def district_efficiency(spark, data_dir):
+    """Collection rate per district name, ranked, with the strict band."""
     return reports.district_efficiency(_facts(spark, data_dir))
 
 
 def regime_mix(spark, data_dir):
+    """Distinct taxpayers per regime and share of the summed counts."""
     return reports.regime_mix(_facts(spark, data_dir))
 
 
 def tenure_mix(spark, data_dir):
+    """Taxpayers per tenure class of their first row, three rows."""
     return reports.tenure_mix(_facts(spark, data_dir))
 
 
 def district_map(spark, data_dir):
+    """Per known district code: amounts, taxpayers, rate and map band."""
     return reports.district_map(_facts(spark, data_dir))
 
 
 def district_population(spark, data_dir):
+    """Per district name: first-row population (thousands), density, taxpayers."""
     return reports.district_population(_facts(spark, data_dir))
 
 
 def district_gdp(spark, data_dir):
+    """First valid economic share per district, ranked and tiered."""
     return reports.district_gdp(_facts(spark, data_dir))
 
 
 def district_ranking(spark, data_dir):
+    """Flagship district table: rank, medal, population, taxpayers, amounts, rate, share, status."""
     return reports.district_ranking(_facts(spark, data_dir))
 
 
 def district_plan_actual(spark, data_dir):
+    """Accrued against paid per district, by paid descending."""
     return reports.district_plan_actual(_facts(spark, data_dir))
 
 
 def sector_scorecard(spark, data_dir):
+    """Per sector: rank, medal, taxpayers, amounts, rate, band, paid per taxpayer, share."""
     return reports.sector_scorecard(_facts(spark, data_dir))
 
 
 def monthly_dynamics(spark, data_dir):
+    """Monthly amounts, collection rate and distinct taxpayers, twelve rows."""
     return reports.monthly_dynamics(_facts(spark, data_dir))
 
 
 def district_month_grid(spark, data_dir):
+    """Paid for every district and month, zero-filled."""
     return reports.district_month_grid(_facts(spark, data_dir))
 
 
 def district_month_stack(spark, data_dir):
+    """Monthly paid columns for the first five district names."""
     return reports.district_month_stack(_facts(spark, data_dir))
 
 
 def seasonality(spark, data_dir):
+    """Monthly paid as a percentage of the twelve-month mean."""
     return reports.seasonality(_facts(spark, data_dir))
 
 
 def taxpayer_search(spark, data_dir):
+    """Default search (name contains 'ova'): first hundred taxpayers with profile, paid and total."""
     return reports.taxpayer_search(_facts(spark, data_dir))
 
 
 def district_export(spark, data_dir):
+    """Per-district export figures in first-seen order, rounded to one decimal."""
     return reports.district_export(_facts(spark, data_dir))
 
 
 def taxpayer_first_profile(spark, data_dir):
+    """Each taxpayer's profile from their earliest row, with row count."""
     return reports.taxpayer_first_profile(_facts(spark, data_dir))
 
 
 def report_labels(spark, data_dir):
+    """Display labels of taxes, districts, sectors and months."""
     return reports.report_labels(_facts(spark, data_dir))
 
 
 def slice_facts(spark, data_dir):
+    """The unfiltered slice: every fact row."""
     return slicing.slice_facts(_facts(spark, data_dir))
 
 
 def match_taxpayers(spark, data_dir):
+    """Rows matching the default search terms, as (line_no, pseudonym, name)."""
     return slicing.match_taxpayers(_facts(spark, data_dir)).select("line_no", "JSHSHIR_ANON", "FISH")
 
 
 def approx_district_taxpayers(spark, data_dir):
+    """Estimated distinct taxpayers and exact rows per district name."""
     return reports.approx_district_taxpayers(_facts(spark, data_dir))
 
 
 def approx_monthly_taxpayers(spark, data_dir):
+    """Estimated distinct taxpayers per calendar month, twelve rows."""
     return reports.approx_monthly_taxpayers(_facts(spark, data_dir))
 
 
@@ -116,4 +141,5 @@ def refresh_reports(spark, data_dir):
 
 
 def dataset_totals(spark, data_dir):
+    """Rows, taxpayers, district codes and years of the table."""
     return reports.dataset_totals(_facts(spark, data_dir))
