@@ -88,6 +88,7 @@ def _audit_and_save(spark, sole, districts, out):
 
 
 def anonymize_long_balances(spark, data_dir, out_dir=None, fmt="parquet"):
+    """Balances with the shared sorted pseudonyms and no name; written and read back."""
     out = out_dir or run_folder(spark, "long-balances")
     _, balances = _extracts(spark, data_dir)
     id_map = _saved_sorted_map(spark, data_dir, out)
@@ -107,6 +108,7 @@ def long_ledger_quality_report(spark, data_dir):
 
 
 def small_groups(spark, data_dir, k=K.DEFAULT_K):
+    """(taxpayer, tax, district) groups of the published sole-proprietor ledger with fewer than k rows."""
     out = run_folder(spark, "long-ledger-small-groups")
     sole = _published_sole(spark, data_dir, out)
     return quality.small_groups(sole, ["JSHSHIR", "NA2_CODE", "NS11_CODE"], k).select(
@@ -114,47 +116,56 @@ def small_groups(spark, data_dir, k=K.DEFAULT_K):
 
 
 def id_universe(spark, data_dir):
+    """Distinct non-null raw ids of both long extracts."""
     ledger, balances = _extracts(spark, data_dir)
     return identity.id_universe(ledger, balances)
 
 
 def id_map_sorted(spark, data_dir):
+    """The sorted, gap-free pseudonym map, stored apart from published data and read back."""
     return _saved_sorted_map(spark, data_dir, run_folder(spark, "sorted-id-map"))
 
 
 def pseudonymize_ledger(spark, data_dir):
+    """The long ledger with raw ids replaced by sorted pseudonyms, every row kept."""
     ledger, _ = _extracts(spark, data_dir)
     id_map = _saved_sorted_map(spark, data_dir, run_folder(spark, "pseudonymize"))
     return identity.pseudonymize(ledger, id_map)
 
 
 def drop_pii(spark, data_dir):
+    """The long ledger without name and address columns."""
     ledger, _ = _extracts(spark, data_dir)
     return prepare.drop_pii(ledger)
 
 
 def filter_tax_scope(spark, data_dir, scope="sole"):
+    """Long-ledger rows of one tax scope (sole proprietors by default)."""
     ledger, _ = _extracts(spark, data_dir)
     return prepare.filter_tax_scope(ledger, scope)
 
 
 def lookup_district(spark, data_dir):
+    """The long ledger with each row's district name."""
     ledger, _ = _extracts(spark, data_dir)
     return lookup.lookup_district(ledger, load(spark, data_dir, "districts"))
 
 
 def unmapped_districts(spark, data_dir):
+    """District codes of the long ledger that the dimension does not name, with row counts."""
     ledger, _ = _extracts(spark, data_dir)
     return lookup.unmapped_codes(ledger, load(spark, data_dir, "districts")).select(
         F.col("NS11_CODE").cast("int"), F.col("rows").cast("long"))
 
 
 def scope_comparison(spark, data_dir):
+    """Rows, taxpayers, amounts and rate of both tax scopes."""
     ledger, _ = _extracts(spark, data_dir)
     return long_ledger.scope_comparison(ledger)
 
 
 def code_domain_diff(spark, data_dir):
+    """Tax codes outside the sole-proprietor set, and sole-proprietor codes never seen."""
     ledger, _ = _extracts(spark, data_dir)
     return quality.code_domain_diff(ledger)
 

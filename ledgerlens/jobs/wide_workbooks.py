@@ -55,18 +55,22 @@ def _ledger_output(spark, data_dir, out):
 
 
 def filter_region(spark, data_dir, region=K.CITY_REGION):
+    """Balance workbook lines of the city region."""
     return prepare.filter_region(_pochta(spark, data_dir), "Boshqarma_kodi", region)
 
 
 def normalize_raw_ids(spark, data_dir):
+    """Each workbook line's id as exact whole-number digits."""
     return wide_plan.normalize_raw_ids(_wide(spark, data_dir))
 
 
 def unpivot_months(spark, data_dir):
+    """One row per workbook line and month with a positive accrual."""
     return prepare.unpivot_months(_wide(spark, data_dir), ["source_file", "source_row"])
 
 
 def id_map_first_seen(spark, data_dir):
+    """Pseudonyms by first appearance, ledger lines before balance lines; stored apart."""
     out = run_folder(spark, "first-seen-map")
     path = f"{out}/private/id_map"
     write_id_map(wide_plan.first_seen_map(_wide(spark, data_dir), _pochta(spark, data_dir)), path)
@@ -74,6 +78,7 @@ def id_map_first_seen(spark, data_dir):
 
 
 def extend_id_map(spark, data_dir):
+    """The ledger map extended in place with new balance ids; a repeat merge changes nothing."""
     out = run_folder(spark, "extend-map")
     extended, path = _extended_map(spark, data_dir, out)
     # Merging the same extract again adds nothing.
@@ -90,10 +95,12 @@ def write_id_map_job(spark, data_dir, key=None):
 
 
 def ingest_wide_ledger(spark, data_dir):
+    """Pseudonymised monthly rows of the city workbook lines; written and read back."""
     return _ledger_output(spark, data_dir, run_folder(spark, "wide-ledger"))
 
 
 def ingest_balances(spark, data_dir):
+    """Pseudonymised city balance lines continuing the ledger numbering; written and read back."""
     out = run_folder(spark, "wide-balances")
     id_map, _ = _extended_map(spark, data_dir, out)
     path = f"{out}/published/balances"
@@ -103,16 +110,19 @@ def ingest_balances(spark, data_dir):
 
 
 def pseudonym_audit(spark, data_dir):
+    """Rows, malformed pseudonyms and distinct ids of the monthly ledger."""
     ledger = _ledger_output(spark, data_dir, run_folder(spark, "pseudonym-audit"))
     return quality.pseudonym_audit(ledger)
 
 
 def small_groups_district_tax(spark, data_dir, k=K.DEFAULT_K):
+    """(district, tax) groups of the monthly ledger with fewer than k rows."""
     ledger = _ledger_output(spark, data_dir, run_folder(spark, "district-tax-groups"))
     return quality.small_groups(ledger, ["DISTRICT_NAME", "NA2_CODE"], k, distinct_col="JSHSHIR")
 
 
 def null_profile(spark, data_dir):
+    """Null counts of the workbook table's columns that have nulls."""
     return quality.null_counts(_wide(spark, data_dir))
 
 
@@ -151,6 +161,7 @@ def _run(spark, data_dir, out, map_key=None):
 
 
 def wide_ledger_quality_report(spark, data_dir):
+    """Audit findings of both wide-workbook outputs."""
     _, _, findings, _ = _run(spark, data_dir, run_folder(spark, "wide-audit"))
     return findings
 
