@@ -158,9 +158,10 @@ def read_workbooks(spark: SparkSession, folder: str, schema: StructType, pattern
     except AnalysisException as err:
         raise FileNotFoundError(f"workbook folder not found: {folder}") from err
     if required_files:
-        present = {r.name for r in files.select(
-            F.regexp_extract("path", r"([^/]+)$", 1).alias("name")).collect()}
-        missing = sorted(set(required_files) - present)
+        # Only the missing names come back, so the check is bounded by the list.
+        wanted = spark.createDataFrame([(n,) for n in required_files], "name string")
+        present = files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name"))
+        missing = sorted(r.name for r in wanted.join(present, "name", "left_anti").collect())
         if missing:
             raise FileNotFoundError(f"missing workbooks: {', '.join(missing)}")
     header_cols = [f.name for f in schema.fields if f.name not in ("source_file", "source_row")]
