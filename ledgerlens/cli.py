@@ -4,6 +4,7 @@
     python -m ledgerlens.cli long-ledger --data DIR --out DIR [--format csv|parquet]
     python -m ledgerlens.cli land-workbooks --data INBOX --out TABLE [--kind ledger|balances]
     python -m ledgerlens.cli live --data PAYMENT_FOLDER --out DIR
+    python -m ledgerlens.cli reports --data FACTS_TABLE --out DIR [--district D] [--month M] [--sector S] [--regime R]
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ log = logging.getLogger("ledgerlens")
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerlens")
-    parser.add_argument("job", choices=["wide-workbooks", "long-ledger", "land-workbooks", "live"])
+    parser.add_argument("job", choices=["wide-workbooks", "long-ledger", "land-workbooks", "live", "reports"])
     parser.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="output folder (shared storage on a cluster)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
@@ -27,6 +28,8 @@ def main(argv=None) -> int:
                         help="land-workbooks: which workbook layout the folder holds")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
                         help="extra Spark setting (repeatable)")
+    for key in ("district", "month", "sector", "regime"):
+        parser.add_argument(f"--{key}", default=None, help=f"reports: slice filter on {key}")
     parser.add_argument("--map-key-env", default=None, metavar="NAME",
                         help="environment variable holding the key that encrypts raw ids in the saved map")
     args = parser.parse_args(argv)
@@ -35,7 +38,7 @@ def main(argv=None) -> int:
     from pyspark.sql import SparkSession
 
     from ledgerlens import schemas
-    from ledgerlens.jobs import feed, long_ledger, wide_workbooks
+    from ledgerlens.jobs import dashboard, feed, long_ledger, wide_workbooks
     from ledgerlens.sources.files import write_table
     from ledgerlens.sources.workbooks import read_workbooks
 
@@ -65,6 +68,10 @@ def main(argv=None) -> int:
             schema = schemas.NAC_UPL_WIDE if args.kind == "ledger" else schemas.POCHTA_BALANCES
             written = write_table(read_workbooks(spark, args.data, schema), args.out, args.format).first()
             log.info("landed %d workbook lines (%d bytes) at %s", written.rows, written.bytes, args.out)
+        elif args.job == "reports":
+            slicing = {k: getattr(args, k) for k in ("district", "month", "sector", "regime")}
+            names = dashboard.publish_slice_reports(spark, args.data, args.out, args.format, **slicing)
+            log.info("wrote %d reports to %s: %s", len(names), args.out, ", ".join(names))
         else:
             queries = feed.start_live_panels(spark, args.data, args.out, f"{args.out}/checkpoints")
             log.info("live panels running: %s", [q.name for q in queries])

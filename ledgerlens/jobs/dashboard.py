@@ -143,3 +143,20 @@ def refresh_reports(spark, data_dir):
 def dataset_totals(spark, data_dir):
     """Rows, taxpayers, district codes and years of the table."""
     return reports.dataset_totals(_facts(spark, data_dir))
+
+
+def publish_slice_reports(spark, facts_path, out_dir, fmt="parquet", **slicing):
+    """Compute every filtered report of one slice and write each as a table under ``out_dir``.
+
+    All reports share one cached aggregate of the slice; returns the names written.
+    """
+    from ledgerlens.plans import refresh
+    from ledgerlens.sources.files import write_table
+    reports_by_name = refresh.refresh(spark.read.parquet(facts_path), **slicing)
+    shared = reports_by_name.pop("shared")
+    try:
+        for name, report in sorted(reports_by_name.items()):
+            write_table(report, f"{out_dir.rstrip('/')}/{name}", fmt, measure=False)
+    finally:
+        shared.unpersist()
+    return sorted(reports_by_name)

@@ -22,3 +22,10 @@ def test_wide_workbooks_command(small_dir, scratch_dir):
                    "--out", os.path.join(scratch_dir, "wide2"))
     assert missing.returncode == 1
     assert "missing input table" in missing.stderr
+
+
+def test_reports_command(small_dir, scratch_dir):
+    out = os.path.join(scratch_dir, "reports")
+    done = _run("reports", "--data", small_dir + "/dash_facts.parquet", "--out", out, "--month", "3")
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert {"kpis", "district_ranking", "tenure_mix", "district_month_grid"} <= set(os.listdir(out))
