@@ -1,7 +1,9 @@
 """Pseudonym maps: numbering raw taxpayer ids and replacing them in tables.
 
 A map is a distributed table ``(raw_id, seq, taxpayer_id)``; it grows with the
-number of taxpayers and is never collected or broadcast.
+number of taxpayers, so it is never collected and never given a broadcast
+hint (Spark broadcasts it only while its measured size is under the
+broadcast threshold).
 """
 
 from __future__ import annotations
