@@ -53,3 +53,36 @@ def test_unreadable_workbook_fails(spark, scratch_dir):
         fh.write(b"this is not a zip archive")
     with pytest.raises(Exception):
         read_workbooks(spark, scratch_dir, SCHEMA).collect()
+
+
+def test_sheet_cell_kinds_and_missing_columns(spark, scratch_dir):
+    import zipfile
+    from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+    from ledgerlens.sources.workbooks import iter_sheet_rows
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    # A made-up sheet with a formula string, a boolean, an error and no column letters on one row.
+    sheet = (f'<worksheet {ns}><sheetData>'
+             '<row r="1"><c r="A1" t="inlineStr"><is><t>name</t></is></c>'
+             '<c r="B1" t="inlineStr"><is><t>flag</t></is></c><c r="C1" t="inlineStr"><is><t>n</t></is></c></row>'
+             '<row r="2"><c r="A2" t="str"><f>A1</f><v>computed</v></c><c r="B2" t="b"><v>1</v></c>'
+             '<c r="C2"><v>7</v></c></row>'
+             '<row r="5"><c t="inlineStr"><is><t>x</t></is></c><c t="e"><v>#N/A</v></c><c><v>8.0</v></c></row>'
+             '</sheetData></worksheet>')
+    path = os.path.join(scratch_dir, "kinds.xlsx")
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="http://schemas.openxmlformats.org/'
+                   'officeDocument/2006/relationships"><sheets><sheet name="S" sheetId="1" r:id="rId1"/>'
+                   '</sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/'
+                   'package/2006/relationships"><Relationship Id="rId1" Type="worksheet" '
+                   'Target="/xl/worksheets/s.xml"/></Relationships>')
+        z.writestr("xl/worksheets/s.xml", sheet)
+    with open(path, "rb") as fh:
+        rows = list(iter_sheet_rows(fh.read()))
+    assert rows == [(1, {0: "name", 1: "flag", 2: "n"}), (2, {0: "computed", 1: "1", 2: "7"}),
+                    (5, {0: "x", 1: "#N/A", 2: "8.0"})]
+    schema = StructType([StructField("source_file", StringType()), StructField("source_row", LongType()),
+                         StructField("name", StringType()), StructField("n", IntegerType()),
+                         StructField("absent", StringType())])
+    got = sorted(read_workbooks(spark, scratch_dir, schema).collect())
+    assert [(r.source_row, r.name, r.n, r.absent) for r in got] == [(2, "computed", 7, None), (5, "x", 8, None)]
