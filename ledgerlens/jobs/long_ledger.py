@@ -69,19 +69,20 @@ def anonymize_long_ledger(spark, data_dir, out_dir=None, fmt="parquet", map_key=
 def _audit_and_save(spark, sole, districts, out):
     """Audit the published sole-proprietor ledger and save one JSON report beside it.
 
-    The findings are computed once and kept (a few rows) for the report and
-    the warning.  An audit warns; it never fails the run.
+    The findings are a few rows (one per check, column or code), so they are
+    collected once for both the warning and the report.  An audit warns; it
+    never fails the run.
     """
-    findings_path = f"{out}/audit/findings"
     try:
-        write_table(long_ledger.quality_findings(sole, districts), findings_path, measure=False)
-        findings = read_table(spark, findings_path)
-        (long_ledger.quality_document(findings).coalesce(1).write.mode("overwrite")
+        findings = long_ledger.quality_findings(sole, districts)
+        rows = findings.collect()
+        kept = spark.createDataFrame(rows, findings.schema)
+        (long_ledger.quality_document(kept).coalesce(1).write.mode("overwrite")
          .json(f"{out}/published/quality_report"))
-        flagged = findings.where(F.col("check") != "small_groups").count()
+        flagged = sum(1 for r in rows if r["check"] != "small_groups")
         if flagged:
             log.warning("long ledger audit: %d findings, see %s/published/quality_report", flagged, out)
-        return findings
+        return kept
     except Exception as err:  # the audit reports problems; it does not stop publishing
         log.warning("long ledger audit could not run: %s", err)
         return None
