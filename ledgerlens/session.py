@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Where a session without a configured checkpoint folder keeps its local work area.
+LOCAL_AREA_SETTING = "ledgerlens.localWorkArea"
 
 
 def build_session(master="local[*]", app_name="ledgerlens", shuffle_partitions=8,
@@ -41,10 +43,13 @@ def work_area(spark: SparkSession) -> str:
     folder is created and registered (for local runs only).
     """
     sc = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None)
+    configured = (spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None)
+                  or spark.conf.get(LOCAL_AREA_SETTING, None))
     if not configured:
+        # The checkpoint folder is fixed when the context starts, so the local
+        # folder is remembered under a setting of this library.
         configured = tempfile.mkdtemp(prefix="ledgerlens-")
-        spark.conf.set(CHECKPOINT_SETTING, configured)
+        spark.conf.set(LOCAL_AREA_SETTING, configured)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
