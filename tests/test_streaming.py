@@ -140,3 +140,14 @@ def test_state_of_closed_days_is_dropped(spark, scratch_dir):
     assert got == {dt.date(2026, 1, d): (3, 3) for d in range(1, 7)}
     # Six days were seen, but only the open day's rows stay in state.
     assert state_rows[0] > 0 and all(n == state_rows[0] for n in state_rows), state_rows
+
+
+def test_local_days_do_not_depend_on_the_session_time_zone(spark, mid_dir):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(feed.live_daily_totals(spark, mid_dir), mid_dir, reference_sql("live_daily_totals"))
+        assert_same_rows(feed.district_daily_payments(spark, mid_dir), mid_dir,
+                         reference_sql("district_daily_payments"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
