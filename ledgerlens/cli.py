@@ -75,7 +75,13 @@ def main(argv=None) -> int:
         else:
             queries = feed.start_live_panels(spark, args.data, args.out, f"{args.out}/checkpoints")
             log.info("live panels running: %s", [q.name for q in queries])
-            spark.streams.awaitAnyTermination()
+            try:
+                spark.streams.awaitAnyTermination()
+            except KeyboardInterrupt:
+                log.info("stopping; progress is kept in %s/checkpoints", args.out)
+            finally:
+                for q in queries:
+                    q.stop()
             for q in queries:
                 if q.exception() is not None:
                     raise q.exception()
