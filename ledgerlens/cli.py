@@ -12,11 +12,25 @@ from __future__ import annotations
 import argparse
 import logging
 import os
+import signal
 import sys
+import threading
 
 log = logging.getLogger("ledgerlens")
 
 
+def _stop_on_signal():
+    """An event set by Ctrl-C or SIGTERM, so running streams are stopped rather than cancelled."""
+    stop = threading.Event()
+
+    def request(signum, frame):
+        stop.set()
+
+    signal.signal(signal.SIGINT, request)
+    signal.signal(signal.SIGTERM, request)
+    return stop
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerlens")
     parser.add_argument("job", choices=["wide-workbooks", "long-ledger", "land-workbooks", "live", "reports"])
@@ -75,11 +89,13 @@ def main(argv=None) -> int:
         else:
             queries = feed.start_live_panels(spark, args.data, args.out, f"{args.out}/checkpoints")
             log.info("live panels running: %s", [q.name for q in queries])
+            stop = _stop_on_signal()
             try:
-                spark.streams.awaitAnyTermination()
-            except KeyboardInterrupt:
-                log.info("stopping; progress is kept in %s/checkpoints", args.out)
+                while not stop.is_set() and not spark.streams.awaitAnyTermination(5):
+                    pass
             finally:
+                if stop.is_set():
+                    log.info("stopping; progress is kept in %s/checkpoints", args.out)
                 for q in queries:
                     q.stop()
             for q in queries:
