@@ -63,11 +63,22 @@ def test_restart_resumes_without_double_counting(spark, mid_dir, scratch_dir):
                 os.link(os.path.join(path, f), os.path.join(inbox, f"{i:03d}-{f}"))
         # A fresh stream each time: the job stops and resumes from its checkpoint.
         stream = live.payment_stream(spark, inbox, max_files_per_trigger=1)
-        live.run_until_caught_up(live.start_daily_totals(stream, out, ck, trigger=ONCE))
+        live.run_until_caught_up(live.start_daily_totals(stream, out, ck, trigger=ONCE)
+                                 + live.start_last_payment(stream, out, ck, trigger=ONCE)
+                                 + live.start_approx_payers(stream, out, ck, trigger=ONCE))
         live.run_until_caught_up(live.start_landing(stream, table, ck, trigger=ONCE))
     got = live.daily_totals(spark, out)
     want = live.batch_daily_totals(pay)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    last = {r.day: r.payment_id for r in live.last_payment(spark, out).collect()}
+    day = F.date_from_unix_date(F.floor((F.unix_seconds("paid_at") + 18000) / 86400).cast("int"))
+    latest = (pay.withColumn("day", day).groupBy("day")
+              .agg(F.max_by("payment_id", F.struct("paid_at", "payment_id")).alias("pid")).collect())
+    assert last == {r.day: r.pid for r in latest}
+    exact = {r.day: r.taxpayers for r in want.collect()}
+    for r in live.approx_payers(spark, out).collect():
+        n = exact[r.day]
+        assert abs(r.taxpayers - n) <= max(2 if n < 40 else 0, math.ceil(0.05 * n))
     landed = live.landed(spark, table)
     assert landed.count() == pay.select("payment_id").distinct().count()
     assert landed.groupBy("payment_id").count().where("count > 1").count() == 0
