@@ -29,3 +29,20 @@ def test_reports_command(small_dir, scratch_dir):
     done = _run("reports", "--data", small_dir + "/dash_facts.parquet", "--out", out, "--month", "3")
     assert done.returncode == 0, done.stderr[-2000:]
     assert {"kpis", "district_ranking", "tenure_mix", "district_month_grid"} <= set(os.listdir(out))
+
+
+def test_land_workbooks_command(spark, scratch_dir):
+    from ledgerlens.schemas import NAC_UPL_WIDE
+    from tests.xlsx_writer import write_xlsx
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    header = [f.name for f in NAC_UPL_WIDE.fields if f.name not in ("source_file", "source_row")]
+    # A made-up workbook line for the test: id, region, inspection, tax code, January amounts, names.
+    line = [90015640784045.0, 26, 4, 100, "10.50", "9"] + [None] * 22 + ["Aliyeva", "Ra'no", None, None]
+    write_xlsx(os.path.join(inbox, "a.xlsx"), header, [(2, line)])
+    out = os.path.join(scratch_dir, "landed")
+    done = _run("land-workbooks", "--data", inbox, "--out", out)
+    assert done.returncode == 0, done.stderr[-2000:]
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 1 and rows[0].JSHSHIR == 90015640784045.0 and rows[0].source_file == "a.xlsx"
+    assert str(rows[0].Hisoblandi_01_2026) == "10.50" and rows[0].Hisoblandi_02_2026 is None
