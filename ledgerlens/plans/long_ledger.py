@@ -21,7 +21,6 @@ from ledgerlens.operators.prepare import drop_pii, explode_scopes
 from ledgerlens.operators.quality import code_domain_diff, count_small_groups, null_counts
 from ledgerlens.schemas import MONEY, PUBLISHED_LEDGER_COLUMNS
 
-LEDGER_COLUMNS = ("JSHSHIR", "NS10_CODE", "NS11_CODE", "NA2_CODE", "MONTH", "NAC", "UPL")
 BALANCE_COLUMNS = ("JSHSHIR", "NS10_CODE", "NS11_CODE", "NA2_CODE", "QARZ_SALDO", "PENYA", "ORTIQCHA")
 PUBLISHED_COLUMNS = tuple(c for c, _ in PUBLISHED_LEDGER_COLUMNS)
 
@@ -48,16 +47,15 @@ def publish_ledger(ledger: DataFrame, id_map: DataFrame, districts: DataFrame,
     """Rows of every scope: ``scope`` plus the published ledger columns.
 
     Rows outside every scope are dropped before the id join, the join runs
-    once per row, and the scopes are expanded afterwards, so a row in two
-    scopes is joined once and emitted twice.  ``keep`` names extra input
+    once per row, and the scopes are expanded after the district lookup, so
+    a row in two scopes is joined once and emitted twice.  ``keep`` names extra input
     columns (such as a row position) to carry through.
     """
     scopes = scopes or K.TAX_SCOPES
     in_any = ledger.where(F.col("NA2_CODE").isin(_all_scope_codes(scopes)))
-    clean = drop_pii(pseudonymize(in_any, id_map))
-    scoped = explode_scopes(clean, scopes=scopes).withColumn("YEAR", F.lit(year).cast("int"))
-    named = lookup_district(scoped, districts)
-    return named.select("scope", *PUBLISHED_COLUMNS, *keep)
+    named = lookup_district(drop_pii(pseudonymize(in_any, id_map)), districts)
+    scoped = explode_scopes(named, scopes=scopes).withColumn("YEAR", F.lit(year).cast("int"))
+    return scoped.select("scope", *PUBLISHED_COLUMNS, *keep)
 
 
 def publish_balances(balances: DataFrame, id_map: DataFrame) -> DataFrame:
