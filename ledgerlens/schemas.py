@@ -5,8 +5,8 @@ data is partitioned.
 """
 
 from pyspark.sql.types import (
-    DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
-    StructField, StructType, TimestampType,
+    DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+    TimestampType,
 )
 
 MONEY = DecimalType(18, 2)
@@ -79,10 +79,6 @@ TAX_CODES = _fields(("code", LongType()), ("name", StringType()), ("share", Doub
 REGIMES = _fields(("id", LongType()), ("name", StringType()), ("limit", StringType()),
                   ("share", DoubleType()))
 
-ID_MAP = _fields(("raw_id", StringType()), ("seq", LongType()), ("taxpayer_id", StringType()))
-
-DAY = DateType()
-
 # Column descriptions of the published long ledger (its data dictionary).
 PUBLISHED_LEDGER_COLUMNS = (
     ("JSHSHIR", "Taxpayer pseudonym (YTT_ plus a sequence number)"),

@@ -5,21 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens import schemas
-
-KNOWN_SCHEMAS = {
-    "ledger_rows": schemas.LEDGER_ROWS,
-    "balance_rows": schemas.BALANCE_ROWS,
-    "nac_upl_wide": schemas.NAC_UPL_WIDE,
-    "pochta_balances": schemas.POCHTA_BALANCES,
-    "dash_facts": schemas.DASH_FACTS,
-    "payments": schemas.PAYMENTS,
-    "districts": schemas.DISTRICTS,
-    "sectors": schemas.SECTORS,
-    "tax_codes": schemas.TAX_CODES,
-    "regimes": schemas.REGIMES,
-}
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
