@@ -22,6 +22,8 @@ or double-counting payments.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,8 +73,13 @@ def _overwrite_days(path: str):
     return write
 
 
+def _query_name(name: str, folder: str) -> str:
+    """A readable query name, unique per output folder (active names must differ)."""
+    return f"{name}-{zlib.crc32(folder.encode('utf-8')):08x}"
+
+
 def _start(df: DataFrame, name: str, out: str, checkpoint: str, trigger: dict):
-    return (df.writeStream.outputMode("update").queryName(name)
+    return (df.writeStream.outputMode("update").queryName(_query_name(name, out))
             .option("checkpointLocation", f"{checkpoint}/{name}")
             .foreachBatch(_overwrite_days(f"{out}/{name}"))
             .trigger(**trigger).start())
@@ -175,7 +182,8 @@ def start_landing(stream: DataFrame, table: str, checkpoint: str, lateness=K.PAY
     """
     trigger = trigger or {"processingTime": "3 seconds"}
     unique = _watermarked(stream, lateness).dropDuplicates(["payment_id", "paid_at"])
-    return [(unique.writeStream.outputMode("append").queryName("land_payments").format("parquet")
+    return [(unique.writeStream.outputMode("append").queryName(_query_name("land_payments", table))
+             .format("parquet")
              .option("path", table).option("checkpointLocation", f"{checkpoint}/land_payments")
              .trigger(**trigger).start())]
 
