@@ -4,8 +4,8 @@ The package turns raw taxpayer extracts (long ledgers, wide monthly workbooks,
 balance sheets, a payment feed) into pseudonymised fact tables, audits them, and
 computes the dashboard reports of accrued against paid tax by district, sector,
 tax, regime and month.  Every operator takes and returns a Spark ``DataFrame``;
-nothing is collected to the driver except bounded metadata (bucket sizes,
-dimension row counts).
+nothing is collected to the driver except results bounded by the query
+(dimension row counts, a search page of 100 rows, a few audit findings).
 
 Layout:
 
