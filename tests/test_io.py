@@ -97,3 +97,24 @@ def test_pipelines_encrypt_the_saved_map_when_given_a_key(spark, small_dir, scra
     wide_out = os.path.join(scratch_dir, "wide")
     wide_workbooks.wide_workbook_etl(spark, small_dir, out_dir=wide_out, map_key=key).collect()
     assert read_id_map(spark, wide_out + "/private/id_map", key).where("raw_id IS NULL").count() == 0
+
+
+def test_district_export_file_format(spark, scratch_dir):
+    import glob
+    from decimal import Decimal
+    from ledgerlens.sources.exports import district_export_csv
+    # Made-up report rows for the test, including a quote in a name and a null name.
+    report = spark.createDataFrame(
+        [(1, 'Bog\'"iston', 12, Decimal("2889.9"), Decimal("2469.6"), Decimal("85.5")),
+         (2, None, 3, Decimal("0.0"), Decimal("0.0"), Decimal("0.0"))],
+        "position int, district_name string, taxpayers long, accrued_mln decimal(20,1), "
+        "paid_mln decimal(20,1), rate decimal(10,1)")
+    path = os.path.join(scratch_dir, "export")
+    district_export_csv(report, path)
+    raw = open(glob.glob(path + "/part-*")[0], "rb").read()
+    assert raw.startswith(b"\xef\xbb\xbf")
+    assert raw.decode("utf-8").lstrip("﻿").splitlines() == [
+        "Hudud,YTT soni,Reja (mln),Real (mln),Samaradorlik %",
+        '"Bog\'""iston",12,2889.9,2469.6,85.5',
+        '"",3,0.0,0.0,0.0',
+    ]
