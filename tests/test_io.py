@@ -113,7 +113,7 @@ def test_district_export_file_format(spark, scratch_dir):
     district_export_csv(report, path)
     raw = open(glob.glob(path + "/part-*")[0], "rb").read()
     assert raw.startswith(b"\xef\xbb\xbf")
-    assert raw.decode("utf-8").lstrip("﻿").splitlines() == [
+    assert raw.decode("utf-8").lstrip("\ufeff").splitlines() == [
         "Hudud,YTT soni,Reja (mln),Real (mln),Samaradorlik %",
         '"Bog\'""iston",12,2889.9,2469.6,85.5',
         '"",3,0.0,0.0,0.0',
