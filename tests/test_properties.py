@@ -67,3 +67,26 @@ def test_slices_partition_the_totals(spark, mid_dir):
     rest = dashboard.kpis(outside).first()
     assert sum(k.accrued for k in by_month) + rest.accrued == whole.accrued
     assert sum(k.paid for k in by_month) + rest.paid == whole.paid
+
+
+SLICE_ONLY_REPORTS = ["kpis", "monthly_dynamics", "monthly_trend", "seasonality", "district_ranking",
+                      "district_efficiency", "district_plan_actual", "sector_scorecard", "top_taxes",
+                      "regime_mix", "tenure_mix", "district_map"]
+
+
+def _sorted_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda row: [(v is None, str(v)) for v in row])
+
+
+def test_slice_parameters_equal_prefiltering(spark, mid_dir):
+    facts = spark.read.parquet(mid_dir + "/dash_facts.parquet")
+    district = facts.where("DISTRICT_NAME LIKE '% '").select("DISTRICT_NAME").first()[0]
+    cases = [({"month": "3"}, F.col("MONTH") == 3),
+             ({"district": district, "regime": "Umumiy tartib"},
+              (F.col("DISTRICT_NAME") == district) & (F.col("REGIME_NAME") == "Umumiy tartib")),
+             ({"sector": "", "month": None}, F.lit(True))]
+    for slicing, condition in cases:
+        prefiltered = facts.where(condition)
+        for name in SLICE_ONLY_REPORTS:
+            fn = getattr(dashboard, name)
+            assert _sorted_rows(fn(facts, **slicing)) == _sorted_rows(fn(prefiltered)), (name, slicing)
