@@ -70,6 +70,11 @@ def test_approximate_counts_stay_within_bound(spark, mid_dir):
         assert abs(r.taxpayers - n) <= (2 if n < 40 else math.ceil(0.05 * n))
     months = reports.approx_monthly_taxpayers(facts).collect()
     assert [r.month for r in months] == list(range(1, 13))
+    exact_months = {r.m: r.n for r in facts.where(F.col("MONTH").between(1, 12)).groupBy(
+        F.col("MONTH").alias("m")).agg(F.count_distinct("JSHSHIR_ANON").alias("n")).collect()}
+    for r in months:
+        n = exact_months.get(r.month, 0)
+        assert abs(r.taxpayers - n) <= (2 if n < 40 else math.ceil(0.05 * n)), (r.month, n, r.taxpayers)
 
 
 def test_long_ledger_published_as_csv(spark, mid_dir, scratch_dir):
