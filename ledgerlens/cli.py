@@ -44,6 +44,8 @@ def main(argv=None) -> int:
                         help="extra Spark setting (repeatable)")
     for key in ("district", "month", "sector", "regime"):
         parser.add_argument(f"--{key}", default=None, help=f"reports: slice filter on {key}")
+    parser.add_argument("--saved-map", default=None, metavar="PATH",
+                        help="wide-workbooks: continue the id map of an earlier run (stable pseudonyms)")
     parser.add_argument("--map-key-env", default=None, metavar="NAME",
                         help="environment variable holding the key that encrypts raw ids in the saved map")
     args = parser.parse_args(argv)
@@ -71,7 +73,8 @@ def main(argv=None) -> int:
     spark = builder.getOrCreate()
     try:
         if args.job == "wide-workbooks":
-            summary = wide_workbooks.wide_workbook_etl(spark, args.data, out_dir=args.out, map_key=map_key).first()
+            summary = wide_workbooks.wide_workbook_etl(spark, args.data, out_dir=args.out, map_key=map_key,
+                                                       saved_map=args.saved_map).first()
             log.info("run summary: %s", summary.asDict())
         elif args.job == "long-ledger":
             published = long_ledger.anonymize_long_ledger(spark, args.data, out_dir=args.out, fmt=args.format,

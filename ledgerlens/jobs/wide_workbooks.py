@@ -134,13 +134,21 @@ def _check_inputs(spark, data_dir):
             raise FileNotFoundError(f"missing input table {table_path(data_dir, name)}") from err
 
 
-def _run(spark, data_dir, out, map_key=None):
-    """The whole wide-workbook job; returns (ledger, balances, findings, summary)."""
+def _run(spark, data_dir, out, map_key=None, saved_map=None):
+    """The whole wide-workbook job; returns (ledger, balances, findings, summary).
+
+    With ``saved_map`` (the folder of an earlier run's map) ids keep their
+    pseudonyms and new ids are numbered after it, ledger lines first.
+    """
     _check_inputs(spark, data_dir)
     wide, pochta = _wide(spark, data_dir), _pochta(spark, data_dir)
     districts = load(spark, data_dir, "districts")
-    # The map is materialised in the work area's checkpoint folder while the tables are built.
-    ledger_map = checkpoint(wide_plan.first_seen_map(wide))
+    # The map is materialised in the work area while the tables are built.
+    if saved_map:
+        previous = read_id_map(spark, saved_map, map_key).select("raw_id", "seq", "taxpayer_id")
+        ledger_map = checkpoint(previous.unionByName(wide_plan.new_ledger_entries(previous, wide)))
+    else:
+        ledger_map = checkpoint(wide_plan.first_seen_map(wide))
     write_table(wide_plan.ingest_wide_ledger(wide, ledger_map, districts), f"{out}/published/ledger", measure=False)
     full_map = checkpoint(ledger_map.unionByName(wide_plan.new_balance_entries(ledger_map, pochta)))
     write_table(wide_plan.ingest_balances(pochta, full_map, districts), f"{out}/published/balances", measure=False)
@@ -166,12 +174,14 @@ def wide_ledger_quality_report(spark, data_dir):
     return findings
 
 
-def wide_workbook_etl(spark, data_dir, out_dir=None, map_key=None):
+def wide_workbook_etl(spark, data_dir, out_dir=None, map_key=None, saved_map=None):
     """Run the whole job and return its one-row summary.
 
-    With ``map_key`` the saved id map holds AES-GCM encrypted raw ids.
+    With ``map_key`` the saved id map holds AES-GCM encrypted raw ids; with
+    ``saved_map`` an earlier run's map is continued, so pseudonyms stay stable.
     """
-    _, _, _, summary = _run(spark, data_dir, out_dir or run_folder(spark, "wide-workbooks"), map_key)
+    out = out_dir or run_folder(spark, "wide-workbooks")
+    _, _, _, summary = _run(spark, data_dir, out, map_key, saved_map)
     return summary
 
 

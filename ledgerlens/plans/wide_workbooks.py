@@ -56,6 +56,11 @@ def first_seen_map(wide: DataFrame, pochta: DataFrame | None = None, region=K.CI
     return id_map_first_seen(positions)
 
 
+def new_ledger_entries(saved_map: DataFrame, wide: DataFrame, region=K.CITY_REGION) -> DataFrame:
+    """Map entries for ledger-workbook ids not yet in ``saved_map``, numbered after it."""
+    return extend_id_map(saved_map, ledger_positions(wide, region))
+
+
 def new_balance_entries(saved_map: DataFrame, pochta: DataFrame, region=K.CITY_REGION) -> DataFrame:
     """Map entries for balance-workbook ids not yet in ``saved_map``, numbered after it."""
     return extend_id_map(saved_map, balance_positions(pochta, region))

@@ -123,3 +123,26 @@ def test_district_export_file_format(spark, scratch_dir):
         '"Bog\'""iston",12,2889.9,2469.6,85.5',
         '"",3,0.0,0.0,0.0',
     ]
+
+
+def test_wide_job_continues_a_saved_map(spark, small_dir, scratch_dir):
+    from ledgerlens.jobs import wide_workbooks
+    first, second = os.path.join(scratch_dir, "first"), os.path.join(scratch_dir, "second")
+    wide_workbooks.wide_workbook_etl(spark, small_dir, out_dir=first).collect()
+    wide_workbooks.wide_workbook_etl(spark, small_dir, out_dir=second,
+                                     saved_map=first + "/private/id_map").collect()
+    for table in ("ledger", "balances"):
+        a = spark.read.parquet(f"{first}/published/{table}")
+        b = spark.read.parquet(f"{second}/published/{table}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    m1 = spark.read.parquet(first + "/private/id_map")
+    m2 = spark.read.parquet(second + "/private/id_map")
+    assert m1.exceptAll(m2).count() == 0 and m2.exceptAll(m1).count() == 0
+    # A map holding only some ids: known ids keep their numbers, the rest follow after them.
+    partial = os.path.join(scratch_dir, "partial")
+    m1.where("seq <= 10").write.parquet(partial)
+    third = os.path.join(scratch_dir, "third")
+    wide_workbooks.wide_workbook_etl(spark, small_dir, out_dir=third, saved_map=partial).collect()
+    m3 = spark.read.parquet(third + "/private/id_map")
+    assert m3.where("seq <= 10").exceptAll(m1.where("seq <= 10")).count() == 0
+    assert sorted(r.seq for r in m3.collect()) == list(range(1, m1.count() + 1))
