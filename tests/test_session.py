@@ -29,7 +29,11 @@ def test_work_area_without_a_checkpoint_setting():
 
 
 def test_work_area_follows_the_checkpoint_setting(spark):
-    from ledgerlens.session import work_area
+    from ledgerlens.session import run_folder, work_area
+    area = work_area(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        assert work_area(spark) == configured.rstrip("/")
+        assert area == configured.rstrip("/")
+    assert work_area(spark) == area
+    first, second = run_folder(spark, "job"), run_folder(spark, "job")
+    assert first != second and first.startswith(area + "/job-")
