@@ -113,35 +113,67 @@ def _deal_columns(parts):
     return run
 
 
-def _shared_shingles(table):
-    """Of one block of columns: each row's shingles that another row has too.
-
-    A shingle is returned as its number of rows and 48 bits of its hash, so
-    that the rarest sort first and equal shingles stay equal.
-    """
-    parts = [[np.frombuffer(v, t) for v in table.column(c).to_pylist()]
-             for c, t in (("ids", np.int64), ("sizes", np.int32), ("counts", np.int32), ("shingles", np.uint64))]
-    ids, sizes, counts, shingles = (np.concatenate(p) for p in parts)
+def _pack(keys, names, ids, sizes, counts, values):
+    """One row for each (key, chosen rows, chosen values), the arrays as bytes."""
+    rows = [(k, ids[r].tobytes(), sizes[r].tobytes(), counts[r].tobytes(), values[v].tobytes()) for k, r, v in keys]
+    columns = list(zip(*rows)) or [()] * 5
+    return pa.table([pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(columns)], names=names)
+
+
+def _unpack(table, kind):
+    """Row ids, sizes and, for each value, the number of its row."""
+    ids, sizes, counts, values = (
+        np.concatenate([np.frombuffer(v, t) for v in table.column(c).to_pylist()])
+        for c, t in (("ids", np.int64), ("sizes", np.int32), ("counts", np.int32), (kind, np.uint64)))
     distinct, row = np.unique(ids, return_inverse=True)
-    size = np.zeros(len(distinct), np.int64)
+    size = np.zeros(len(distinct), np.int32)
     size[row] = sizes
-    row = np.repeat(row.astype(np.int32), counts)
-    order = np.lexsort((row, shingles))
-    shingles, row = shingles[order], row[order]
-    # Tasks that met the same set sent it more than once.
-    fresh = np.append(True, (shingles[1:] != shingles[:-1]) | (row[1:] != row[:-1]))
-    shingles, row = shingles[fresh], row[fresh]
-    begin = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
-    rows_of = np.repeat(np.diff(np.append(begin, len(shingles))), np.diff(np.append(begin, len(shingles))))
-    shared = rows_of > 1
-    codes = (np.minimum(rows_of, 32767).astype(np.uint64) << np.uint64(48)) | (shingles & np.uint64((1 << 48) - 1))
-    row, codes = row[shared], codes[shared]
-    order = np.argsort(row, kind="stable")
-    row, codes = row[order], codes[order]
-    present, first = np.unique(row, return_index=True)
-    offsets = np.append(first, len(codes)).astype(np.int32)
-    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes.astype(np.int64)))
-    return pa.table({"set_id": distinct[present], "size": size[present], "codes": lists})
+    return distinct, size, np.repeat(row.astype(np.int32), counts), values
+
+
+def _shared_shingles(parts):
+    """A function that finds, in one block of columns, each row's shingles that another row has too.
+
+    It deals them out into ``parts`` blocks of rows.  A shingle becomes its number
+    of rows and 48 bits of its hash, so that the rarest sort first and equal
+    shingles stay equal.
+    """
+    def run(table):
+        ids, sizes, row, shingles = _unpack(table, "shingles")
+        order = np.lexsort((row, shingles))
+        shingles, row = shingles[order], row[order]
+        # Tasks that met the same set sent it more than once.
+        fresh = np.append(True, (shingles[1:] != shingles[:-1]) | (row[1:] != row[:-1]))
+        shingles, row = shingles[fresh], row[fresh]
+        widths = np.diff(np.append(np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])), len(shingles)))
+        rows_of = np.repeat(widths, widths)
+        codes = (np.minimum(rows_of, 32767).astype(np.uint64) << np.uint64(48)) | (shingles & np.uint64((1 << 48) - 1))
+        row, codes = row[rows_of > 1], codes[rows_of > 1]
+        block = ids % parts
+        order = np.lexsort((row, block[row]))
+        row, codes = row[order], codes[order]
+        counts = np.bincount(row, minlength=len(ids)).astype(np.int32)
+        present = np.flatnonzero(counts)
+        present = present[np.argsort(block[present], kind="stable")]
+        edges = np.searchsorted(block[present], np.arange(parts + 1))
+        ends = np.searchsorted(block[row], np.arange(parts + 1))
+        keys = [(k, present[edges[k] : edges[k + 1]], slice(ends[k], ends[k + 1]))
+                for k in range(parts) if edges[k] < edges[k + 1]]
+        return _pack(keys, ["row_block", "ids", "sizes", "counts", "codes"], ids, sizes, counts, codes)
+
+    return run
+
+
+def _likely_rows(table):
+    """The rows of a block that share enough shingles for their size, each with its sorted codes."""
+    ids, sizes, row, codes = _unpack(table, "codes")
+    shared = np.bincount(row, minlength=len(ids))
+    likely = 100 * shared >= SIMILAR_PERCENT * sizes
+    order = np.lexsort((codes, row))
+    order = order[likely[row[order]]]
+    offsets = np.cumsum(np.append(0, shared[likely])).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes[order].astype(np.int64)))
+    return pa.table({"set_id": ids[likely], "size": sizes[likely].astype(np.int64), "n": shared[likely], "codes": lists})
 
 
 def _block_links(table):
@@ -193,12 +225,11 @@ def _similar_sets(documents):
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = documents.select("text").mapInArrow(
         _deal_columns(parts), "block int, ids binary, sizes binary, counts binary, shingles binary")
-    shared = dealt.groupBy("block").applyInArrow(_shared_shingles, "set_id long, size long, codes array<long>")
+    shared = dealt.groupBy("block").applyInArrow(
+        _shared_shingles(parts), "row_block int, ids binary, sizes binary, counts binary, codes binary")
     least = F.ceil(F.col("size") * SIMILAR_PERCENT / 100)
-    rows = checkpoint(
-        shared.groupBy("set_id").agg(F.first("size").alias("size"), F.sum(F.size("codes")).alias("n"),
-                                     F.collect_list("codes").alias("codes"))
-        .where(F.col("n") >= least).select("set_id", "size", "n", F.array_sort(F.flatten("codes")).alias("codes")), "rows")
+    rows = checkpoint(shared.groupBy("row_block").applyInArrow(
+        _likely_rows, "set_id long, size long, n long, codes array<long>"), "rows")
 
     # Rows that share one of their rarest shingles may be similar.
     rare = rows.select("set_id", F.explode(F.slice("codes", 1, (F.col("n") - least + 1).cast("int"))).alias("code"))
