@@ -29,7 +29,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: The token id that ends every document.
 END_ID = 0
 #: Words whose token ids a worker remembers.
-CACHED = 700_000
+CACHED = 400_000
 # Python splits words at these characters; the tokenizer does not.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 

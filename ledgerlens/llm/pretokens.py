@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 #: Entries of the broadcast table, of each task's summary, and of each worker's cache.
 FREQUENT = 20_000
 SUMMARY = 60_000
-CACHED = 700_000
+CACHED = 400_000
 TOKEN_LIMIT = 512
 VOCABULARY = "byte_bpe_50k.json"
 
