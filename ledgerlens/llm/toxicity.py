@@ -149,12 +149,24 @@ def _letters_only(word):
     return "".join(c for c in word if c.isalpha())
 
 
+def _stems(word):
+    """The word's runs of four and five letters, or a shorter word itself."""
+    return {word[i : i + n] for n in (4, 5) for i in range(len(word) - n + 1)} or {word}
+
+
+def _telling_weights(toxic, clean, parts):
+    """For each part of a word in toxic documents: how common it is there, times the log of how much more than in clean ones."""
+    in_toxic, in_clean = (Counter(p for d in side for p in {p for w in d for p in parts(w)}) for side in (toxic, clean))
+    return {p: n / len(toxic) * np.log2(n / len(toxic) / ((in_clean[p] + 0.5) / len(clean)) / 4) for p, n in in_toxic.items()}
+
+
 def train_toxicity(documents, labels, keep=None, rows_per_class=TRAINING_ROWS) -> ToxicityModel:
     """Fit the machine to at most ``rows_per_class`` labelled documents of each class.
 
     ``keep`` is a condition on doc_id that training rows must meet.  Only whole
     documents are labelled, so each toxic one lends its label to its most
-    telling word: first the word that most toxic and no clean documents share,
+    telling word: first the word with the run of letters that most toxic and
+    fewest clean documents share,
     then the one that the machine itself ranks highest.  Words about as telling
     as the first choice stay examples throughout.  Without labels of both
     classes every document scores 0.
@@ -166,16 +178,16 @@ def train_toxicity(documents, labels, keep=None, rows_per_class=TRAINING_ROWS) -
     clean = [[w for w in map(_letters_only, words.split(" ")) if w] for label, words in sorted(found) if not label]
     if not any(toxic) or not any(clean):
         return ToxicityModel(np.zeros(1 << 15, np.float32), 0.0, 0.0, -40.0)
-    in_toxic, in_clean = Counter(w for d in toxic for w in set(d)), Counter(w for d in clean for w in set(d))
-    weight = {w: n / (1 + 20 * in_clean[w]) for w, n in in_toxic.items()}
+    by_stem, by_word = (_telling_weights(toxic, clean, parts) for parts in (_stems, lambda w: (w,)))
+    weight = {w: max(by_stem[s] for s in _stems(w)) for d in toxic for w in d}
     telling = [max(d, key=lambda w: (weight[w], w)) for d in toxic if d]
     top = [weight[w] for w in telling]
-    shared = [w for d, most in zip(filter(None, toxic), top) for w in d if weight[w] >= max(3, len(toxic) / 200, most / 2)]
-    ordinary = sorted(in_clean, key=lambda w: (crc32(w.encode()), w))
-    negative = ordinary[:3000]
+    shared = [w for d, most in zip(filter(None, toxic), top) for w in d if weight[w] >= max(0.02, most / 2)]
+    negative = sorted({w for d in clean for w in d}, key=lambda w: (crc32(w.encode()), w))[:3000]
     for _ in range(3):
-        positive = [w for w, _ in Counter(telling + shared).most_common() if w not in in_clean]
-        weights, bias = _fit_words(positive or telling[:1], negative)
+        # Labels can be wrong, so an insult may stand in a clean document now and then.
+        positive = [w for w, _ in Counter(telling + shared).most_common() if by_word[w] > 0] or telling[:1]
+        weights, bias = _fit_words(positive, [w for w in negative if w not in set(positive)] or ["the"])
         of_toxic, of_clean = (_word_margins(d, weights, bias) for d in (toxic, clean))
         telling = [max(zip(m, d))[1] for m, d in zip(of_toxic, toxic) if d]
         hardest = sorted({max(zip(m, d)) for m, d in zip(of_clean, clean) if d}, reverse=True)
