@@ -107,6 +107,9 @@ def _compare_stretches(table):
                      ("lead", np.uint64), ("content", np.uint64)))
     order = np.lexsort((start, doc, content, lead))
     doc, start, reach, strings, lead, content = (c[order] for c in (doc, start, reach, strings, lead, content))
+    # Rows that repeat a whole document are that document, not a later one.
+    fresh = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1]) | (content[1:] != content[:-1]))
+    doc, start, reach, strings, lead, content = (c[fresh] for c in (doc, start, reach, strings, lead, content))
     new_lead = np.append(True, lead[1:] != lead[:-1])
     first = new_lead | np.append(True, content[1:] != content[:-1])
     kinds = np.add.reduceat(first, np.flatnonzero(new_lead))[np.cumsum(new_lead) - 1]
@@ -140,14 +143,15 @@ def _sort_strings(batches):
     contents = table.column("content").to_pylist()
     offsets = np.cumsum([0, *map(len, contents)])
     hashes = tb.span_hasher(tb.BYTE_VALUES[np.frombuffer(b"".join(contents), np.uint8)])
-    strings = np.diff(offsets) - REPEAT_BYTES + 1
+    strings = np.maximum(np.diff(offsets) - REPEAT_BYTES + 1, 0)
     row = np.repeat(np.arange(len(contents)), strings)
     place = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
     at = offsets[row] + place
     own = hashes(at, at + REPEAT_BYTES)
     doc, start = table.column("doc_id").to_numpy()[row], table.column("start").to_numpy()[row] + place
     order = np.lexsort((start, doc, own))
-    again = order[1:][own[order][1:] == own[order][:-1]]
+    own, doc, start = own[order], doc[order], start[order]
+    again = np.flatnonzero((own[1:] == own[:-1]) & ((doc[1:] != doc[:-1]) | (start[1:] != start[:-1]))) + 1
     again = again[np.lexsort((start[again], doc[again]))]
     doc, start = doc[again], start[again]
     if len(doc):
@@ -161,7 +165,8 @@ def _sort_strings(batches):
 def find_repeats(documents):
     """(doc_id, start, length) of repeated stretches, in bytes; they may overlap.
 
-    ``doc_id`` must be unique.  Rows with a null id or text have no repeats and are none.
+    Rows with a null id or text have no repeats and are none.  Equal rows count as
+    one document; different texts under one id share what is found in either.
     """
     spark = documents.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
