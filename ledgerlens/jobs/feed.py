@@ -15,7 +15,8 @@ _ONCE = {"availableNow": True}
 
 
 def _feed(spark, data_dir):
-    return live.payment_stream(spark, data_dir, file_glob="payments.parquet")
+    # A pattern matches the table both as one file and as a folder of part files.
+    return live.payment_stream(spark, f"{data_dir}/{{payments}}.parquet")
 
 
 def live_daily_totals(spark, data_dir):

@@ -1,14 +1,11 @@
 """Live panels from the payment feed.
 
-Payments arrive in ``received_at`` order, up to a lateness limit (default
-72 hours) after ``paid_at``.  Days are local calendar days: day windows on
-``paid_at`` start at local midnight (UTC+5 by default).  The watermark on
-``paid_at`` trails the latest payment by the lateness limit, so a payment
-that arrives within the limit is still counted in its own day, and a day's
-state is dropped once the watermark passes the day's end.
-
-Redelivered copies of a payment are identical; deduplication keys include
-``paid_at`` so that their state expires with the watermark.
+Days are local calendar days: day windows on ``paid_at`` start at local
+midnight (UTC+5 by default).  Late payments count in their own day.  Only the
+daily totals have a lateness limit (default 72 hours after ``paid_at``), since
+they keep state for every payment: a day's state is dropped once the watermark
+passes the day's end.  Their deduplication keys include ``paid_at``, which
+redelivered copies share, so that this state expires too.
 
 Each aggregate runs in update mode, which emits the full current value of
 every day a micro-batch changed.  The panel is a table partitioned by
@@ -27,17 +24,19 @@ import zlib
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from ledgerlens import constants as K
 from ledgerlens.schemas import PAYMENTS
 
 
-def payment_stream(spark: SparkSession, source: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The payment feed as a stream of the Parquet files landing in ``source``."""
+# The landed table: each payment, the micro-batch that wrote it and the local day it was paid.
+_LANDED = StructType([*PAYMENTS.fields, StructField("batch", LongType()), StructField("paid_day", DateType())])
+
+
+def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The payment feed as a stream of the Parquet files landing in ``source`` (a folder or a path pattern)."""
     reader = spark.readStream.schema(PAYMENTS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
@@ -88,9 +87,8 @@ def _start(df: DataFrame, name: str, out: str, checkpoint: str, trigger: dict):
 def current(spark: SparkSession, path: str, schema: str, days=None) -> DataFrame:
     """The current panel rows (of ``days`` only, when given), one per day."""
     empty = spark.createDataFrame([], schema)
-    try:
-        panel = spark.read.parquet(path)
-    except AnalysisException:
+    panel = _read_if_there(spark, path)
+    if panel is None:
         return empty
     names = empty.columns
     panel = panel.withColumn("day", F.col("day").cast("date"))
@@ -137,11 +135,14 @@ def daily_totals(spark: SparkSession, out: str, days=None) -> DataFrame:
 
 # --- last payment of each day -------------------------------------------------------
 
-def start_last_payment(stream: DataFrame, out: str, checkpoint: str, lateness=K.PAYMENT_LATENESS,
-                       trigger=None, offset_hours=K.LOCAL_UTC_OFFSET_HOURS):
-    """Latest payment of each day (ties on ``paid_at`` go to the larger id)."""
+def start_last_payment(stream: DataFrame, out: str, checkpoint: str, trigger=None,
+                       offset_hours=K.LOCAL_UTC_OFFSET_HOURS):
+    """Latest payment of each day (ties on ``paid_at`` go to the larger id).
+
+    State is one row per day, so payments count however late they arrive.
+    """
     trigger = trigger or {"processingTime": "3 seconds"}
-    last = (_watermarked(stream, lateness).groupBy(day_window("paid_at", offset_hours).alias("w"))
+    last = (stream.groupBy(day_window("paid_at", offset_hours).alias("w"))
             .agg(F.max_by(F.struct("payment_id", "paid_at", "amount"),
                           F.struct("paid_at", "payment_id")).alias("p"))
             .select(local_day("w", offset_hours).alias("day"), "p.payment_id", "p.paid_at", "p.amount"))
@@ -157,11 +158,14 @@ def last_payment(spark: SparkSession, out: str, days=None) -> DataFrame:
 
 # --- approximate paying taxpayers ---------------------------------------------------
 
-def start_approx_payers(stream: DataFrame, out: str, checkpoint: str, lateness=K.PAYMENT_LATENESS,
-                        trigger=None, offset_hours=K.LOCAL_UTC_OFFSET_HOURS, rsd=0.01):
-    """HyperLogLog++ sketch per day: bounded state, repeats and copies never raise it."""
+def start_approx_payers(stream: DataFrame, out: str, checkpoint: str, trigger=None,
+                        offset_hours=K.LOCAL_UTC_OFFSET_HOURS, rsd=0.01):
+    """HyperLogLog++ sketch per day: bounded state, repeats and copies never raise it.
+
+    Payments count however late they arrive.
+    """
     trigger = trigger or {"processingTime": "3 seconds"}
-    approx = (_watermarked(stream, lateness).groupBy(day_window("paid_at", offset_hours).alias("w"))
+    approx = (stream.groupBy(day_window("paid_at", offset_hours).alias("w"))
               .agg(F.approx_count_distinct("taxpayer_id", rsd).alias("taxpayers"))
               .select(local_day("w", offset_hours).alias("day"), "taxpayers"))
     return [_start(approx, "approx_payers", out, checkpoint, trigger)]
@@ -173,26 +177,61 @@ def approx_payers(spark: SparkSession, out: str, days=None) -> DataFrame:
 
 # --- landing ------------------------------------------------------------------------
 
-def start_landing(stream: DataFrame, table: str, checkpoint: str, lateness=K.PAYMENT_LATENESS,
-                  trigger=None):
-    """Append each payment once to the Parquet table at ``table``.
+def _land_batch(table: str, offset_hours: int):
+    """Write a micro-batch's new payments as ``batch=<id>``, which a replay of the batch replaces."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(["payment_id"]).withColumn("paid_day", local_date_of("paid_at", offset_hours))
+        batch.persist()
+        try:
+            days = [r.day for r in batch.select(local_date_of("paid_at", offset_hours).alias("day")).distinct().collect()]
+            earlier = _landed_files(spark, table)
+            if earlier is not None:
+                # A copy has the payment's own paid_at, so only those days' partitions can hold it.
+                known = earlier.where(F.col("paid_day").isin(days) & (F.col("batch") != batch_id))
+                fresh = fresh.join(known.select("payment_id"), "payment_id", "left_anti")
+            (fresh.select(*PAYMENTS.fieldNames(), "paid_day", F.lit(batch_id).cast("long").alias("batch"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch", "paid_day").parquet(table))
+        finally:
+            batch.unpersist()
+    return write
+
+
+def start_landing(stream: DataFrame, table: str, checkpoint: str, trigger=None,
+                  offset_hours=K.LOCAL_UTC_OFFSET_HOURS):
+    """Land each payment once in the Parquet table at ``table``, however late it arrives.
 
-    The deduplication state survives restarts in the checkpoint, and the
-    file sink commits each batch atomically through its metadata log.
+    Copies are found in the table itself, by payment id among the payments of
+    the same days, so no state has to expire.  A batch that is replayed after
+    a stop writes the same partitions again.
     """
     trigger = trigger or {"processingTime": "3 seconds"}
-    unique = _watermarked(stream, lateness).dropDuplicates(["payment_id", "paid_at"])
-    return [(unique.writeStream.outputMode("append").queryName(_query_name("land_payments", table))
-             .format("parquet")
-             .option("path", table).option("checkpointLocation", f"{checkpoint}/land_payments")
-             .trigger(**trigger).start())]
+    return [(stream.writeStream.queryName(_query_name("land_payments", table))
+             .option("checkpointLocation", f"{checkpoint}/land_payments")
+             .foreachBatch(_land_batch(table, offset_hours)).trigger(**trigger).start())]
+
+
+def _landed_files(spark: SparkSession, table: str) -> DataFrame | None:
+    """The landed table with its partition columns, or None before the first batch."""
+    return _read_if_there(spark, table, _LANDED)
 
 
 def landed(spark: SparkSession, table: str) -> DataFrame:
+    """Every landed payment, once."""
+    found = _landed_files(spark, table)
+    return spark.createDataFrame([], PAYMENTS) if found is None else found.select(*PAYMENTS.fieldNames())
+
+
+def _read_if_there(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """A Parquet table, or None if nothing has been written to ``path`` yet."""
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        return spark.read.schema(PAYMENTS).parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], PAYMENTS)
+        return reader.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
 def run_until_caught_up(queries) -> None:

@@ -134,6 +134,27 @@ def test_live_panels_on_a_processing_time_trigger(spark, mid_dir, scratch_dir):
     assert live.landed(spark, f"{out}/payments").count() == pay.select("payment_id").distinct().count()
 
 
+def test_late_and_redelivered_payments_land_once(spark, scratch_dir):
+    # Made-up payments; the second file brings one that is ten days late and a copy of an earlier one.
+    inbox, table, ck = (os.path.join(scratch_dir, name) for name in ("inbox", "landed", "ck"))
+    first = _events(spark, [(12, 10, "T1"), (12, 11, "T2")])
+    late = _events(spark, [(2, 9, "T3")]).withColumn("payment_id", F.col("payment_id") + 100)
+    for n, rows in enumerate((first, late.unionByName(first.limit(1)), first)):
+        rows.coalesce(1).write.parquet(os.path.join(inbox, f"b{n}"))
+        stream = spark.readStream.schema(PAYMENTS).option("recursiveFileLookup", "true").parquet(inbox)
+        live.run_until_caught_up(live.start_landing(stream, table, ck, trigger=ONCE))
+        live.run_until_caught_up(live.start_last_payment(stream, f"{scratch_dir}/panel", ck, trigger=ONCE, offset_hours=0))
+    assert sorted(r.payment_id for r in live.landed(spark, table).collect()) == [1000, 1001, 1100]
+    days = {r.day: r.payment_id for r in live.last_payment(spark, f"{scratch_dir}/panel").collect()}
+    assert days == {dt.date(2026, 1, 2): 1100, dt.date(2026, 1, 12): 1001}
+
+
+def test_feed_table_may_be_a_folder(spark, small_dir, scratch_dir):
+    pay = spark.read.parquet(small_dir + "/payments.parquet")
+    pay.repartition(3).write.parquet(scratch_dir + "/payments.parquet")
+    assert feed.land_payments(spark, scratch_dir).count() == pay.select("payment_id").distinct().count() > 0
+
+
 def test_state_of_closed_days_is_dropped(spark, scratch_dir):
     inbox = os.path.join(scratch_dir, "inbox")
     out, ck = os.path.join(scratch_dir, "panel"), os.path.join(scratch_dir, "ck")
