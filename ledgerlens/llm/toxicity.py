@@ -76,13 +76,6 @@ def _triples(letters, starts, ends):
             yield at, (a[at] << 10) | (b[at] << 5) | c[at], DECAY ** (one + two - 2)
 
 
-def _norms(lengths):
-    """The kernel's length of a word with that many letters, all triples being different."""
-    patterns = [(a + b, DECAY ** (2 * (a + b - 2))) for a in range(1, REACH + 1) for b in range(1, REACH + 1)]
-    table = np.array([np.sqrt(sum(w * max(n - d, 0) for d, w in patterns)) for n in range(LONGEST_WORD + 1)])
-    return np.maximum(table, 1.0)[np.minimum(lengths, LONGEST_WORD)]
-
-
 def _embed(words):
     """Dense rows of normalised triple weights, one for each word."""
     data = "\n".join(words).encode()
@@ -108,7 +101,11 @@ def _fit_machine(x, y, penalty=1e-3, steps=300):
 
 
 def _fit_words(positive, negative):
-    """Triple weights and bias that tell ``positive`` words from ``negative`` ones."""
+    """Triple weights and bias that tell ``positive`` words from ``negative`` ones.
+
+    Each positive word is also learned with a character inserted in its middle.
+    """
+    positive = [*positive, *(f"{w[: len(w) // 2]}.{w[len(w) // 2 :]}" for w in positive)]
     words = [*positive, *negative]
     y = np.repeat([1.0, -1.0], [len(positive), len(negative)])
     half = LANDMARKS // 2
@@ -129,11 +126,14 @@ def _margins(texts: tb.Texts, weights, bias):
     if not len(starts):
         return best
     letters = _LETTERS[texts.symbols]
-    sums = np.zeros(len(letters) + 1)
+    # Sums of weights, and of squares for a word's norm; few words hold a triple twice.
+    sums, squares = np.zeros((2, len(letters) + 1))
     for at, triple, weight in _triples(letters, starts, ends):
         sums[at + 1] += weight * weights[triple]
+        squares[at + 1] += weight**2
     np.cumsum(sums, out=sums)
-    margins = (sums[ends] - sums[starts]) / _norms(ends - starts) + bias
+    np.cumsum(squares, out=squares)
+    margins = (sums[ends] - sums[starts]) / np.sqrt(np.maximum(squares[ends] - squares[starts], 1.0)) + bias
     np.maximum.at(best, text, margins)
     return best
 
