@@ -33,7 +33,7 @@ def _saved_sorted_map(spark, data_dir, out, map_key=None):
     """
     ledger, balances = _extracts(spark, data_dir)
     path = f"{out}/private/id_map"
-    write_id_map(identity.id_map_sorted(ledger, balances), path, map_key)
+    write_id_map(identity.id_map_sorted(ledger, balances, key=map_key), path, map_key)
     return read_id_map(spark, path, map_key)
 
 
@@ -79,7 +79,7 @@ def _audit_and_save(spark, sole, districts, out):
         kept = spark.createDataFrame(rows, findings.schema)
         (long_ledger.quality_document(kept).coalesce(1).write.mode("overwrite")
          .json(f"{out}/published/quality_report"))
-        flagged = sum(1 for r in rows if r["check"] != "small_groups")
+        flagged = sum(1 for r in rows if r["check"] != "small_groups" or (r["value"] or 0) > 0)
         if flagged:
             log.warning("long ledger audit: %d findings, see %s/published/quality_report", flagged, out)
         return kept

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens import constants as K
 from ledgerlens.operators import prepare, quality
 from ledgerlens.plans import wide_workbooks as wide_plan
-from ledgerlens.session import checkpoint, run_folder
+from ledgerlens.session import run_folder
 from ledgerlens.sources.files import read_table, write_table
 from ledgerlens.sources.id_maps import read_id_map, write_id_map
 from ledgerlens.sources.tables import load, table_path
@@ -35,14 +35,14 @@ def _pochta(spark, data_dir):
 def _ledger_map(spark, data_dir, out, key=None):
     """Number the ledger workbook ids, store the map apart, and read it back."""
     path = f"{out}/private/id_map"
-    write_id_map(wide_plan.first_seen_map(_wide(spark, data_dir)), path, key)
+    write_id_map(wide_plan.first_seen_map(_wide(spark, data_dir), key=key), path, key)
     return read_id_map(spark, path, key), path
 
 
 def _extended_map(spark, data_dir, out, key=None):
     """Ledger map extended in place with the balance workbook ids."""
     saved, path = _ledger_map(spark, data_dir, out, key)
-    write_id_map(wide_plan.new_balance_entries(saved, _pochta(spark, data_dir)), path, key, mode="append")
+    write_id_map(wide_plan.new_balance_entries(saved, _pochta(spark, data_dir), key=key), path, key, mode="append")
     return read_id_map(spark, path, key), path
 
 
@@ -90,7 +90,7 @@ def write_id_map_job(spark, data_dir, key=None):
     """Store the first-seen map in its own location and read it back."""
     out = run_folder(spark, "id-map")
     path = f"{out}/private/id_map"
-    write_id_map(wide_plan.first_seen_map(_wide(spark, data_dir), _pochta(spark, data_dir)), path, key)
+    write_id_map(wide_plan.first_seen_map(_wide(spark, data_dir), _pochta(spark, data_dir), key=key), path, key)
     return read_id_map(spark, path, key).select("raw_id", "taxpayer_id")
 
 
@@ -143,17 +143,19 @@ def _run(spark, data_dir, out, map_key=None, saved_map=None):
     _check_inputs(spark, data_dir)
     wide, pochta = _wide(spark, data_dir), _pochta(spark, data_dir)
     districts = load(spark, data_dir, "districts")
-    # The map is materialised in the work area while the tables are built.
+    # The map is saved apart, and read from there while the tables are built.
+    path = f"{out}/private/id_map"
     if saved_map:
         previous = read_id_map(spark, saved_map, map_key).select("raw_id", "seq", "taxpayer_id")
-        ledger_map = checkpoint(previous.unionByName(wide_plan.new_ledger_entries(previous, wide)))
+        first = previous.unionByName(wide_plan.new_ledger_entries(previous, wide, key=map_key))
     else:
-        ledger_map = checkpoint(wide_plan.first_seen_map(wide))
+        first = wide_plan.first_seen_map(wide, key=map_key)
+    write_id_map(first, path, map_key)
+    ledger_map = read_id_map(spark, path, map_key)
     write_table(wide_plan.ingest_wide_ledger(wide, ledger_map, districts), f"{out}/published/ledger", measure=False)
-    full_map = checkpoint(ledger_map.unionByName(wide_plan.new_balance_entries(ledger_map, pochta)))
+    write_id_map(wide_plan.new_balance_entries(ledger_map, pochta, key=map_key), path, map_key, mode="append")
+    full_map = read_id_map(spark, path, map_key)
     write_table(wide_plan.ingest_balances(pochta, full_map, districts), f"{out}/published/balances", measure=False)
-    # The map is saved apart once both tables are written.
-    write_id_map(full_map, f"{out}/private/id_map", map_key)
     ledger = read_table(spark, f"{out}/published/ledger")
     balances = read_table(spark, f"{out}/published/balances")
     findings = (wide_plan.quality_findings("ledger", ledger)

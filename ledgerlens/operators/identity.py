@@ -3,14 +3,15 @@
 A map is a distributed table ``(raw_id, seq, taxpayer_id)``; it grows with the
 number of taxpayers, so it is never collected and never given a broadcast
 hint (Spark broadcasts it only while its measured size is under the
-broadcast threshold).
+broadcast threshold).  With a ``key``, tables that numbering writes on the way
+hold the raw ids encrypted.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
@@ -29,41 +30,31 @@ def _finish_map(numbered: DataFrame, prefix, width) -> DataFrame:
 
 
 def id_map_sorted(*tables: DataFrame, id_col="JSHSHIR", prefix=K.PSEUDONYM_PREFIX,
-                  width=K.PSEUDONYM_WIDTH) -> DataFrame:
+                  width=K.PSEUDONYM_WIDTH, key=None) -> DataFrame:
     """Number all distinct raw ids in ascending code-point order, from 1, gap-free."""
-    return _finish_map(number_rows(id_universe(*tables, id_col=id_col), ["raw_id"]), prefix, width)
+    return _finish_map(number_rows(id_universe(*tables, id_col=id_col), ["raw_id"], sealed="raw_id", key=key), prefix, width)
 
 
-# A sheet row fits in 24 bits (a worksheet holds at most 1,048,576 rows).
-_ROW_BITS = 24
+_POSITION = ("part", "source_file", "source_row")
 
 
 def first_appearances(sequenced: DataFrame) -> DataFrame:
     """One row per raw id with the position of its first appearance.
 
     ``sequenced`` has ``raw_id`` and the order columns ``part`` (which table
-    comes first), ``source_file`` and ``source_row``.  Files are ranked on
-    the distinct file list (one row per workbook, so the window is small),
-    a position becomes one long, ``file_no << 24 | source_row``, and the
-    first appearance is a plain ``min``: a hash aggregate, combined
-    map-side even for an id that fills a third of the input.  Adaptive
-    execution broadcasts the file list when its measured size is small.
+    comes first), ``source_file`` and ``source_row``.  The first appearance is
+    their least combination, a partial aggregate: it is combined map-side even
+    for an id that fills a third of the input.
     """
-    files = sequenced.select("part", "source_file").distinct()
-    ranked = files.withColumn("file_no", F.dense_rank().over(Window.orderBy("part", "source_file")).cast("long"))
-    row = F.col("source_row").cast("long")
-    position = (F.when((row < 0) | (row >= (1 << _ROW_BITS)),
-                       F.raise_error(F.lit(f"source_row outside 0..{(1 << _ROW_BITS) - 1}")))
-                .otherwise(F.shiftleft(F.col("file_no"), _ROW_BITS) + row))
     return (sequenced.where(F.col("raw_id").isNotNull())
-            .join(ranked, ["part", "source_file"])
-            .groupBy("raw_id").agg(F.min(position).alias("position")))
+            .groupBy("raw_id").agg(F.min(F.struct(*_POSITION)).alias("position"))
+            .select("raw_id", "position.*"))
 
 
 def number_first_seen(firsts: DataFrame, start_after=None, prefix=K.PSEUDONYM_PREFIX,
-                      width=K.PSEUDONYM_WIDTH) -> DataFrame:
+                      width=K.PSEUDONYM_WIDTH, key=None) -> DataFrame:
     """Number ids by first appearance; ``start_after`` is a one-row frame of ``max_seq``."""
-    numbered = number_rows(firsts, ["position"])
+    numbered = number_rows(firsts, _POSITION, sealed="raw_id", key=key)
     if start_after is not None:
         numbered = (numbered.crossJoin(F.broadcast(start_after))
                     .withColumn("seq", F.col("seq") + F.coalesce(F.col("max_seq"), F.lit(0)))
@@ -72,13 +63,13 @@ def number_first_seen(firsts: DataFrame, start_after=None, prefix=K.PSEUDONYM_PR
 
 
 def id_map_first_seen(sequenced: DataFrame, prefix=K.PSEUDONYM_PREFIX,
-                      width=K.PSEUDONYM_WIDTH) -> DataFrame:
+                      width=K.PSEUDONYM_WIDTH, key=None) -> DataFrame:
     """Number distinct ids by first appearance in (part, source_file, source_row) order."""
-    return number_first_seen(first_appearances(sequenced), prefix=prefix, width=width)
+    return number_first_seen(first_appearances(sequenced), prefix=prefix, width=width, key=key)
 
 
 def extend_id_map(saved: DataFrame, sequenced: DataFrame, prefix=K.PSEUDONYM_PREFIX,
-                  width=K.PSEUDONYM_WIDTH) -> DataFrame:
+                  width=K.PSEUDONYM_WIDTH, key=None) -> DataFrame:
     """Entries for ids of ``sequenced`` missing from ``saved``, numbered after its maximum.
 
     Returns only the new entries: existing ones never change, and running it
@@ -86,7 +77,7 @@ def extend_id_map(saved: DataFrame, sequenced: DataFrame, prefix=K.PSEUDONYM_PRE
     """
     fresh = first_appearances(sequenced).join(saved.select("raw_id"), "raw_id", "left_anti")
     top = saved.agg(F.max("seq").alias("max_seq"))
-    return number_first_seen(fresh, start_after=top, prefix=prefix, width=width)
+    return number_first_seen(fresh, start_after=top, prefix=prefix, width=width, key=key)
 
 
 def pseudonymize(df: DataFrame, id_map: DataFrame, id_col="JSHSHIR", raw_col=None) -> DataFrame:

@@ -5,21 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimensions larger than this are joined without a broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def small_dimension(dim: DataFrame, limit=BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a dimension only after checking that it is small.
-
-    Counting at most ``limit + 1`` rows is cheap; beyond the limit the
-    dimension is returned as is and the join shuffles.
-    """
-    if dim.limit(limit + 1).count() <= limit:
-        return F.broadcast(dim)
-    return dim
-
-
 def lookup_district(df: DataFrame, districts: DataFrame, code_col="NS11_CODE",
                     name_col="DISTRICT_NAME", only_codes=None) -> DataFrame:
     """Add the district name for each row's code; unknown or null codes give null.
@@ -30,7 +15,7 @@ def lookup_district(df: DataFrame, districts: DataFrame, code_col="NS11_CODE",
     dim = districts.select(F.col("code").cast("long").alias("_dcode"), F.col("name").alias(name_col))
     if only_codes is not None:
         dim = dim.where(F.col("_dcode").isin(list(only_codes)))
-    joined = df.join(small_dimension(dim), F.col(code_col).cast("long") == F.col("_dcode"), "left")
+    joined = df.join(dim, F.col(code_col).cast("long") == F.col("_dcode"), "left")
     return joined.drop("_dcode")
 
 
@@ -38,7 +23,7 @@ def unmapped_codes(df: DataFrame, districts: DataFrame, code_col="NS11_CODE") ->
     """Distinct non-null codes of ``df`` absent from the dimension, with their row counts."""
     counts = df.where(F.col(code_col).isNotNull()).groupBy(code_col).agg(F.count(F.lit(1)).alias("rows"))
     dim = districts.select(F.col("code").cast("long").alias("_dcode"))
-    return counts.join(small_dimension(dim), F.col(code_col).cast("long") == F.col("_dcode"),
+    return counts.join(dim, F.col(code_col).cast("long") == F.col("_dcode"),
                        "left_anti")
 
 

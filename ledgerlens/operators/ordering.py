@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.sealing import seal, unseal
 from ledgerlens.session import checkpoint
 
 # monotonically_increasing_id() keeps the record number within a partition in
@@ -16,7 +17,7 @@ from ledgerlens.session import checkpoint
 _RECORD_BITS = 33
 
 
-def number_rows(df: DataFrame, order_cols, seq_col="seq", buckets=None) -> DataFrame:
+def number_rows(df: DataFrame, order_cols, seq_col="seq", buckets=None, sealed=None, key=None) -> DataFrame:
     """Add ``seq`` = 1..n, gap-free, in the order of ``order_cols`` (a unique key).
 
     A global ``row_number()`` would send every row to one task.  Instead the
@@ -27,7 +28,8 @@ def number_rows(df: DataFrame, order_cols, seq_col="seq", buckets=None) -> DataF
     count (one row per bucket, broadcast).  The bucketed rows are written to
     the work area first, because range boundaries are re-sampled on every
     evaluation.  The numbering does not depend on the boundaries, so it is
-    the same under any partitioning.
+    the same under any partitioning.  With a ``key`` the written rows hold
+    column ``sealed`` encrypted.
     """
     order_cols = list(order_cols)
     # Without a bucket count, adaptive execution may merge adjacent range
@@ -41,7 +43,7 @@ def number_rows(df: DataFrame, order_cols, seq_col="seq", buckets=None) -> DataF
         .withColumn("_local", F.col("_pos").bitwiseAND((1 << _RECORD_BITS) - 1))
         .drop("_pos")
     )
-    positioned = checkpoint(positioned, "numbering")
+    positioned = unseal(checkpoint(seal(positioned, sealed, key), "numbering"), sealed, key)
     sizes = positioned.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # One row per bucket: the running total is a tiny window.
     offsets = sizes.select(

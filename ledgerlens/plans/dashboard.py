@@ -340,6 +340,12 @@ def taxpayer_search(facts: DataFrame, id_term="", name_term="ova", limit=100) ->
         "total").orderBy("position")
 
 
+# Paid as tenths of a percent of accrued, rounded half away from zero in whole
+# numbers: a division of decimals would round once before the rounding asked for.
+_EXACT_RATE = """sign(pay) * ((cast(abs(pay) * 100 AS decimal(30,0)) * 2000 + cast(acc * 100 AS decimal(30,0)))
+                              div (cast(acc * 100 AS decimal(30,0)) * 2))"""
+
+
 def district_export(facts: DataFrame) -> DataFrame:
     """Per district in first-seen order: taxpayers, millions accrued and paid, rate, to one decimal.
 
@@ -356,7 +362,7 @@ def district_export(facts: DataFrame) -> DataFrame:
         "position", "district_name", "taxpayers",
         F.round(F.col("acc") / F.lit(1000000), 1).cast("decimal(20,1)").alias("accrued_mln"),
         F.round(F.col("pay") / F.lit(1000000), 1).cast("decimal(20,1)").alias("paid_mln"),
-        F.when(F.col("acc") > 0, F.round(F.col("pay") * F.lit(100) / F.col("acc"), 1))
+        F.when(F.col("acc") > 0, F.expr(_EXACT_RATE) / F.lit(10))
         .otherwise(F.lit(0)).cast("decimal(10,1)").alias("rate"),
     ).orderBy("position")
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
-from ledgerlens.operators.lookup import small_dimension
 from ledgerlens.operators.ordering import number_rows
 
 
@@ -51,10 +50,10 @@ def enrich_facts(published: DataFrame, districts: DataFrame, tax_codes: DataFram
     without it sector, regime and tenure are null.
     """
     numbered = number_rows(published, list(order_cols), "line_no")
-    dist = small_dimension(districts.select(
+    dist = (districts.select(
         F.col("code").cast("int").alias("_dcode"), F.col("pop").alias("POPULATION"),
         F.col("density").alias("DENSITY"), F.col("gdp_share").alias("GDP_SHARE")))
-    taxes = small_dimension(tax_codes.select(F.col("code").cast("int").alias("_tcode"),
+    taxes = (tax_codes.select(F.col("code").cast("int").alias("_tcode"),
                                              F.col("name").alias("TAX_NAME")))
     out = (numbered.join(dist, F.col("NS11_CODE") == F.col("_dcode"), "left")
            .join(taxes, F.col("NA2_CODE") == F.col("_tcode"), "left"))
@@ -66,11 +65,11 @@ def enrich_facts(published: DataFrame, districts: DataFrame, tax_codes: DataFram
         a = assignments.select("JSHSHIR", "sector_id", "regime_id", F.col("tenure").alias("YTT_AGE"))
         out = out.join(a, "JSHSHIR", "left")
         if sectors is not None:
-            out = out.join(small_dimension(sectors.select(F.col("id").alias("sector_id"),
+            out = out.join((sectors.select(F.col("id").alias("sector_id"),
                                                           F.col("name").alias("SECTOR_NAME"))),
                            "sector_id", "left")
         if regimes is not None:
-            out = out.join(small_dimension(regimes.select(F.col("id").alias("regime_id"),
+            out = out.join((regimes.select(F.col("id").alias("regime_id"),
                                                           F.col("name").alias("REGIME_NAME"))),
                            "regime_id", "left")
     for col in ("SECTOR_NAME", "REGIME_NAME", "YTT_AGE"):

@@ -48,22 +48,22 @@ def balance_positions(pochta: DataFrame, region=K.CITY_REGION) -> DataFrame:
     return line_positions(pochta, "Boshqarma_kodi", 1, region)
 
 
-def first_seen_map(wide: DataFrame, pochta: DataFrame | None = None, region=K.CITY_REGION) -> DataFrame:
+def first_seen_map(wide: DataFrame, pochta: DataFrame | None = None, region=K.CITY_REGION, key=None) -> DataFrame:
     """Map numbered by first appearance: ledger lines first, then balance lines."""
     positions = ledger_positions(wide, region)
     if pochta is not None:
         positions = positions.unionByName(balance_positions(pochta, region))
-    return id_map_first_seen(positions)
+    return id_map_first_seen(positions, key=key)
 
 
-def new_ledger_entries(saved_map: DataFrame, wide: DataFrame, region=K.CITY_REGION) -> DataFrame:
+def new_ledger_entries(saved_map: DataFrame, wide: DataFrame, region=K.CITY_REGION, key=None) -> DataFrame:
     """Map entries for ledger-workbook ids not yet in ``saved_map``, numbered after it."""
-    return extend_id_map(saved_map, ledger_positions(wide, region))
+    return extend_id_map(saved_map, ledger_positions(wide, region), key=key)
 
 
-def new_balance_entries(saved_map: DataFrame, pochta: DataFrame, region=K.CITY_REGION) -> DataFrame:
+def new_balance_entries(saved_map: DataFrame, pochta: DataFrame, region=K.CITY_REGION, key=None) -> DataFrame:
     """Map entries for balance-workbook ids not yet in ``saved_map``, numbered after it."""
-    return extend_id_map(saved_map, balance_positions(pochta, region))
+    return extend_id_map(saved_map, balance_positions(pochta, region), key=key)
 
 
 def _district_names(df: DataFrame, districts: DataFrame) -> DataFrame:

@@ -45,6 +45,9 @@ def work_area(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = (spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None)
                   or spark.conf.get(LOCAL_AREA_SETTING, None))
+    if not configured and not sc.master.startswith("local["):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share; "
+                         "a local folder would scatter the tables over their disks")
     if not configured:
         # The checkpoint folder is fixed when the context starts, so the local
         # folder is remembered under a setting of this library.

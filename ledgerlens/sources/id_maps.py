@@ -8,20 +8,15 @@ decrypted on read; without a key they are stored as they are.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from ledgerlens.operators.sealing import seal, unseal
 
 
 def write_id_map(id_map: DataFrame, path: str, key: str | None = None, mode="overwrite") -> None:
     """Write the map ``(raw_id, seq, taxpayer_id)``; ``mode="append"`` adds new entries."""
-    out = id_map
-    if key:
-        out = out.withColumn("raw_id", F.base64(F.aes_encrypt(F.col("raw_id"), F.lit(key), F.lit("GCM"))))
-    out.write.mode(mode).parquet(path)
+    seal(id_map, "raw_id", key).write.mode(mode).parquet(path)
 
 
 def read_id_map(spark: SparkSession, path: str, key: str | None = None) -> DataFrame:
     """Read a map written by :func:`write_id_map`."""
-    m = spark.read.parquet(path)
-    if key:
-        m = m.withColumn("raw_id", F.aes_decrypt(F.unbase64("raw_id"), F.lit(key), F.lit("GCM")).cast("string"))
-    return m
+    return unseal(spark.read.parquet(path), "raw_id", key)

@@ -224,3 +224,47 @@ def test_enrich_uses_caller_assignments(spark):
     assert first.DEBT_STATUS == "Kichik (<10%)"
     assert rows[3].DEBT_STATUS == "Yo'q" and rows[3].SECTOR_NAME is None and rows[3].POPULATION is None
     assert rows[4].JSHSHIR_ANON is None and rows[4].DEBT_STATUS is None
+
+
+def _stored_text(folder):
+    """Everything that the Parquet tables under a folder hold, as one string."""
+    import pyarrow.dataset as ds
+    tables = {os.path.dirname(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+    return "\n".join(str(ds.dataset(t, format="parquet").to_table().to_pydict()) for t in sorted(tables))
+
+
+def test_a_key_keeps_raw_ids_out_of_the_work_area(spark, small_dir, monkeypatch, scratch_dir):
+    from ledgerlens.jobs import long_ledger, wide_workbooks
+    from ledgerlens.operators import ordering
+    from ledgerlens.sources.id_maps import read_id_map
+    from ledgerlens import session
+    monkeypatch.setattr(session, "work_area", lambda spark: scratch_dir)
+    key = "made-up-key-0001"  # for this test only
+    wide_workbooks.wide_workbook_etl(spark, small_dir, map_key=key).collect()
+    long_ledger.anonymize_long_ledger(spark, small_dir, map_key=key).count()
+    stored = _stored_text(scratch_dir)
+    ids = [r[0] for r in wide_workbooks.normalize_raw_ids(spark, small_dir).where("raw_id is not null").select("raw_id").limit(50).collect()]
+    ids += [r[0] for r in long_ledger.id_universe(spark, small_dir).limit(50).collect()]
+    assert len(stored) > 1000 and not any(i in stored for i in ids) and key not in stored
+    [folder] = [d for d, _, _ in os.walk(scratch_dir) if d.endswith("private/id_map") and "wide" in d]
+    opened = read_id_map(spark, folder, key)
+    assert key not in opened._jdf.queryExecution().toString()
+    assert {r.raw_id for r in opened.collect()} & set(ids)
+
+
+def test_first_appearance_far_down_a_sheet(spark):
+    from ledgerlens.operators.identity import id_map_first_seen
+    rows = [("b", 0, "f", 20_000_000), ("a", 0, "f", 30_000_000), ("a", 1, "e", 1), ("c", 0, "g", 2)]
+    found = id_map_first_seen(spark.createDataFrame(rows, "raw_id string, part int, source_file string, source_row long"))
+    assert [r.raw_id for r in found.orderBy("seq").collect()] == ["b", "a", "c"]
+
+
+def test_export_rate_is_rounded_once(spark):
+    from ledgerlens.plans.dashboard import district_export
+    from ledgerlens.schemas import DASH_FACTS
+    def fact(line, district, nac, upl):
+        values = {"line_no": line, "DISTRICT_NAME": district, "JSHSHIR_ANON": f"YTT_{line:06d}", "NAC": D(nac), "UPL": D(upl)}
+        return tuple(values.get(f.name) for f in DASH_FACTS.fields)
+    facts = spark.createDataFrame([fact(1, "A", "1000000.00", "854499.99"), fact(2, "B", "100000000.00", "85449999.96"),
+                                   fact(3, "C", "100.00", "85.45"), fact(4, "D", "0.00", "5.00")], DASH_FACTS)
+    assert [float(r.rate) for r in district_export(facts).collect()] == [85.4, 85.4, 85.5, 0.0]
