@@ -1,14 +1,15 @@
 """Toxicity scores from a string-kernel support vector machine.
 
-The kernel compares two words by the letter triples that both contain in order,
-with up to two other characters between neighbours; each skipped character
-halves a triple's weight.  An insult thus stays close to its misspellings, to
-forms with inserted characters, and to other words built on the same stem.
+The kernel compares two words by the runs of four letters that both contain in
+order, with at most one other character skipped, which halves a run's weight.
+The edges of a word count as letters, and punctuation inside it as nothing.  An
+insult thus stays close to its misspellings, to forms with inserted characters,
+and to other words built on the same stem.
 
-Training maps words to their kernel values with a few landmark words (the
+Training maps words to their kernel values with some landmark words (the
 Nystroem method) and fits a linear machine there.  Since the kernel is a dot
-product over triples, the machine folds into one weight per triple, which is
-what scoring looks up.  A document scores as its most toxic word does.
+product over runs, the machine folds into one weight per hashed run, which is
+what scoring looks up.  A document is judged by its most toxic words.
 """
 
 from __future__ import annotations
@@ -22,29 +23,34 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import textblocks as tb
-from ledgerlens.llm.training import fit_calibration, labelled_sample, sigmoid
+from ledgerlens.llm.training import SparseRows, fit_calibration, fit_logistic, labelled_sample, sigmoid
 
 #: Labelled documents of each class that the machine learns from.
 TRAINING_ROWS = 1200
-LANDMARKS = 300
+LANDMARKS = 600
 #: A document is called toxic from this score on.
 TOXIC_FROM = 0.7
-REACH = 3
-DECAY = 0.5
+#: Distances between the four letters of a run, and the run's weight.
+PATTERNS = (((1, 1, 1), 1.0), ((2, 1, 1), 0.5), ((1, 2, 1), 0.5), ((1, 1, 2), 0.5))
+HASH_BITS = 16
+#: Words of a document that decide its score, and the margin of harmless ones.
+DECIDING_WORDS = 4
+HARMLESS = -1.0
 LONGEST_WORD = 64
 
-# Letters a-z are 1-26, the second bytes of accented letters fold into 27-31, all else is 0 and carries no weight.
-_LETTERS = np.zeros(256, np.int32)
+# Letters a-z are 1-26, the second bytes of accented letters fold into 27-31; all else is 0 and skipped.
+_LETTERS = np.zeros(256, np.uint32)
 _LETTERS[97:123] = _LETTERS[65:91] = np.arange(1, 27)
 _LETTERS[128:192] = 27 + np.arange(64) % 32 % 5
+_EDGE = 32
 
 
 class ToxicityModel(NamedTuple):
-    """A weight for each letter triple, and the bias and calibration of margins."""
+    """A weight for each hashed run of letters with a bias, and how a document's highest word margins make its score."""
 
     weights: np.ndarray
     bias: float
-    slope: float
+    slopes: np.ndarray
     offset: float
 
 
@@ -59,89 +65,108 @@ def _units(texts: tb.Texts):
     return starts[~joined[:-1]], ends[~joined[1:]], text[~joined[:-1]]
 
 
-def _triples(letters, starts, ends):
-    """(position of the first letter, triple, weight) for every gap pattern."""
-    n = len(letters)
-    begins = np.zeros(n, np.int64)
-    begins[starts] = 1
-    # Where the word ends that began last; letters between words reach no further.
-    limit = np.append(ends, 0)[np.cumsum(begins) - 1]
-    for one in range(1, REACH + 1):
-        for two in range(1, REACH + 1):
-            m = n - one - two
-            if m <= 0:
-                continue
-            a, b, c = letters[:m], letters[one : one + m], letters[one + two :]
-            at = np.flatnonzero((a > 0) & (b > 0) & (c > 0) & (np.arange(one + two, n) < limit[:m]))
-            yield at, (a[at] << 10) | (b[at] << 5) | c[at], DECAY ** (one + two - 2)
-
-
-def _embed(words):
-    """Dense rows of normalised triple weights, one for each word."""
-    data = "\n".join(words).encode()
-    texts = tb.Texts(0, np.frombuffer(data, np.uint8), np.array([0, len(data)]))
-    starts, ends, _ = tb.find_words(texts)
-    rows = np.zeros((len(starts), 1 << 15), np.float32)
-    for at, triple, weight in _triples(_LETTERS[texts.symbols], starts, ends):
-        np.add.at(rows, (np.searchsorted(starts, at, "right") - 1, triple), weight)
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1.0)
-
-
-def _fit_machine(x, y, penalty=1e-3, steps=300):
-    """Weights and bias of a class-balanced linear machine with squared hinge loss, by accelerated descent."""
+def _runs(texts: tb.Texts):
+    """Text number of each word, and for every pattern (word number, hashed run, weight) of its runs."""
+    starts, ends, text = _units(texts)
+    if not len(starts):
+        return text, iter(())
+    letters = _LETTERS[texts.symbols]
+    at = np.flatnonzero(letters)
+    word = np.searchsorted(starts, at, "right") - 1
+    row = np.full(len(at) + len(starts) + 1, _EDGE, np.uint32)
+    row[np.arange(len(at)) + word + 1] = letters[at]
+    edges = np.cumsum(row == _EDGE)
+
+    def patterns():
+        for (one, two, three), weight in PATTERNS:
+            n = len(row) - one - two - three
+            if n > 0:
+                begin = np.flatnonzero(edges[one + two + three - 1 : -1] == edges[:n])
+                run = ((row[begin] * 37 + row[begin + one]) * 37 + row[begin + one + two]) * 37 + row[begin + one + two + three]
+                yield edges[begin] - 1, (run * np.uint32(2654435761)) >> np.uint32(32 - HASH_BITS), weight
+
+    return text, patterns()
+
+
+def _embed(words, columns=None):
+    """Dense rows of normalised run weights, one for each word; only the given ``columns`` if there are any."""
+    width = 1 << HASH_BITS if columns is None else len(columns)
+    place = np.arange(width) if columns is None else np.full(1 << HASH_BITS, -1)
+    place[slice(None) if columns is None else columns] = np.arange(width)
+    rows, squares = np.zeros((len(words), width), np.float32), np.zeros(len(words))
+    for word, run, weight in _runs(_as_texts(words))[1]:
+        squares += weight**2 * np.bincount(word, minlength=len(words))
+        here = place[run] >= 0
+        np.add.at(rows, (word[here], place[run[here]]), np.float32(weight))
+    return rows / np.sqrt(np.maximum(squares, 1.0), dtype=np.float32)[:, None]
+
+
+def _fit_machine(x, y, penalty=1e-3, steps=20):
+    """Weights and bias of a class-balanced linear machine with squared hinge loss, by Newton's method."""
     x = np.column_stack([x, np.ones(len(x))])
-    importance = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
-    step = 1 / (2 * np.linalg.norm(x * np.sqrt(importance)[:, None], 2) ** 2 + penalty)
-    w, ahead = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    for k in range(steps):
-        short = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - step * (penalty * ahead - 2 * x.T @ (importance * short * y))
-        ahead, w = new + k / (k + 3) * (new - w), new
+    importance = np.where(y > 0, 1 / max((y > 0).sum(), 1), 1 / max((y < 0).sum(), 1))
+    w = np.zeros(x.shape[1])
+    for _ in range(steps):
+        short = y * (x @ w) < 1
+        near = x[short] * importance[short, None]
+        new = np.linalg.solve(near.T @ x[short] + penalty * np.eye(len(w)), near.T @ y[short])
+        if np.allclose(new, w, atol=1e-6):
+            break
+        w = new
     return w[:-1], w[-1]
 
 
 def _fit_words(positive, negative):
-    """Triple weights and bias that tell ``positive`` words from ``negative`` ones.
+    """Run weights and bias that tell ``positive`` words from ``negative`` ones.
 
-    Each positive word is also learned with a character inserted in its middle.
+    Each positive word is also learned with a letter inserted in its middle, and with an ending.
     """
-    positive = [*positive, *(f"{w[: len(w) // 2]}.{w[len(w) // 2 :]}" for w in positive)]
+    positive = [*positive, *(f"{w[: len(w) // 2]}x{w[len(w) // 2 :]}" for w in positive), *(f"{w}xx" for w in positive)]
     words = [*positive, *negative]
     y = np.repeat([1.0, -1.0], [len(positive), len(negative)])
     half = LANDMARKS // 2
     landmarks = _embed([*positive[:half], *negative[: LANDMARKS - min(half, len(positive))]])
+    # Only runs that a landmark has count in the kernel.
+    used = np.flatnonzero(landmarks.any(axis=0))
+    landmarks = landmarks[:, used]
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
-    use = values > 1e-4 * values.max()
-    project = landmarks.T @ (vectors[:, use] / np.sqrt(values[use]))
-    x = np.concatenate([_embed(words[i : i + 500]) @ project for i in range(0, len(words), 500)])
-    weights, bias = _fit_machine(x, y)
-    return (project @ weights).astype(np.float32), bias
+    strong = values > 1e-4 * values.max()
+    project = (landmarks.T @ (vectors[:, strong] / np.sqrt(values[strong]))).astype(np.float32)
+    x = np.concatenate([_embed(words[i : i + 500], used) @ project for i in range(0, len(words), 500)])
+    machine, bias = _fit_machine(x.astype(float), y)
+    weights = np.zeros(1 << HASH_BITS, np.float32)
+    weights[used] = project @ machine
+    return weights, bias
 
 
 def _margins(texts: tb.Texts, weights, bias):
-    """The highest margin of a word in each text; -4 without words."""
-    starts, ends, text = _units(texts)
-    n = len(texts.offsets) - 1
-    best = np.full(n, -4.0)
-    if not len(starts):
-        return best
-    letters = _LETTERS[texts.symbols]
-    # Sums of weights, and of squares for a word's norm; few words hold a triple twice.
-    sums, squares = np.zeros((2, len(letters) + 1))
-    for at, triple, weight in _triples(letters, starts, ends):
-        sums[at + 1] += weight * weights[triple]
-        squares[at + 1] += weight**2
-    np.cumsum(sums, out=sums)
-    np.cumsum(squares, out=squares)
-    margins = (sums[ends] - sums[starts]) / np.sqrt(np.maximum(squares[ends] - squares[starts], 1.0)) + bias
-    np.maximum.at(best, text, margins)
+    """Text number and margin of each word."""
+    text, patterns = _runs(texts)
+    sums, squares = np.zeros((2, len(text)))
+    for word, run, weight in patterns:
+        sums += weight * np.bincount(word, weights[run], len(text))
+        squares += weight**2 * np.bincount(word, minlength=len(text))
+    return text, sums / np.sqrt(np.maximum(squares, 1.0)) + bias
+
+
+def _highest(text, margins, n):
+    """The highest margins of each of ``n`` texts in descending order, filled up with harmless ones."""
+    telling = np.flatnonzero(margins > HARMLESS)
+    telling = telling[np.lexsort((-margins[telling], text[telling]))]
+    rank = np.arange(len(telling)) - np.searchsorted(text[telling], text[telling])
+    best = np.full((n, DECIDING_WORDS), HARMLESS)
+    use = rank < DECIDING_WORDS
+    best[text[telling[use]], rank[use]] = margins[telling[use]]
     return best
 
 
 def _training_words(batches):
+    """The words of each text, repeated as often as they can decide its score."""
     for batch in batches:
-        found = [" ".join(sorted({w for w in (text or "").lower().split() if 3 <= len(w) <= LONGEST_WORD}))
-                 for text in batch.column("text").to_pylist()]
+        found = []
+        for text in batch.column("text").to_pylist():
+            counts = Counter(w for w in (text or "").lower().split() if 3 <= len(w) <= LONGEST_WORD)
+            found.append(" ".join(w for w in sorted(counts) for _ in range(min(counts[w], DECIDING_WORDS))))
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.string())], ["label", "words"])
 
 
@@ -150,8 +175,9 @@ def _letters_only(word):
 
 
 def _stems(word):
-    """The word's runs of four and five letters, or a shorter word itself."""
-    return {word[i : i + n] for n in (4, 5) for i in range(len(word) - n + 1)} or {word}
+    """The word's runs of five to seven letters, its edges included, or a shorter word itself."""
+    word = f"_{word}_"
+    return {word[i : i + n] for n in (5, 6, 7) for i in range(len(word) - n + 1)} or {word}
 
 
 def _telling_weights(toxic, clean, parts):
@@ -160,46 +186,54 @@ def _telling_weights(toxic, clean, parts):
     return {p: n / len(toxic) * np.log2(n / len(toxic) / ((in_clean[p] + 0.5) / len(clean)) / 4) for p, n in in_toxic.items()}
 
 
+def _fit(toxic, clean) -> ToxicityModel:
+    """The model for the word lists of toxic and of clean documents."""
+    if not any(toxic) or not any(clean):
+        return ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), 0.0, np.zeros(DECIDING_WORDS), -40.0)
+    by_stem = _telling_weights(toxic, clean, _stems)
+    weight = {w: max(by_stem[s] for s in _stems(w)) for d in toxic for w in d}
+    telling = Counter()
+    for d in filter(None, toxic):
+        least = max(0.02, max(weight[w] for w in d) / 2)
+        telling.update(w for w in set(d) if weight[w] >= least)
+    positive = sorted(telling, key=lambda w: (-telling[w] * weight[w], w)) or [max(weight, key=weight.get)]
+    known = sorted({w for d in (*toxic, *clean) for w in d})
+    number = {w: i for i, w in enumerate(known)}
+    documents = [np.array([number[w] for w in d], np.int64) for d in (*toxic, *clean)]
+    text, words = np.repeat(np.arange(len(documents)), [len(d) for d in documents]), np.concatenate(documents)
+    harmless = np.zeros(len(known), bool)
+    harmless[words[text >= len(toxic)]] = True
+    harmless[[number[w] for w in positive]] = False
+    harmless = np.flatnonzero(harmless)
+    negative = sorted((known[i] for i in harmless), key=lambda w: (crc32(w.encode()), w))[:3000] or ["the"]
+    for _ in range(3):
+        weights, bias = _fit_words(positive, negative)
+        margins = _margins(_as_texts(known), weights, bias)[1]
+        # The harmless words that come closest to an insult are learned next.
+        hardest = harmless[np.argsort(-margins[harmless], kind="stable")[:1500]]
+        negative = [*dict.fromkeys([known[i] for i in hardest] + negative)][:4500]
+    best = _highest(text, margins[words], len(documents))
+    rows = SparseRows([np.arange(DECIDING_WORDS)] * len(best), list(best), DECIDING_WORDS)
+    labels = np.repeat([1, 0], [len(toxic), len(clean)])
+    slopes, offset = fit_logistic(rows, labels, steps=500)
+    slope, shift = fit_calibration(rows.dot(slopes) + offset, labels)
+    return ToxicityModel(weights, bias, slope * slopes, slope * offset + shift)
+
+
 def train_toxicity(documents, labels, keep=None, rows_per_class=TRAINING_ROWS) -> ToxicityModel:
     """Fit the machine to at most ``rows_per_class`` labelled documents of each class.
 
     ``keep`` is a condition on doc_id that training rows must meet.  Only whole
     documents are labelled, so each toxic one lends its label to its most
-    telling word: first the word with the run of letters that most toxic and
-    fewest clean documents share,
-    then the one that the machine itself ranks highest.  Words about as telling
-    as the first choice stay examples throughout.  Without labels of both
-    classes every document scores 0.
+    telling words: those with the run of letters that most toxic and fewest
+    clean documents share.  Without labels of both classes every document
+    scores 0.
     """
     sample = labelled_sample(labels, "toxic", rows_per_class, keep)
     found = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "text")
              .mapInArrow(_training_words, "label int, words string").distinct().collect())
-    toxic = [[w for w in map(_letters_only, words.split(" ")) if w] for label, words in sorted(found) if label]
-    clean = [[w for w in map(_letters_only, words.split(" ")) if w] for label, words in sorted(found) if not label]
-    if not any(toxic) or not any(clean):
-        return ToxicityModel(np.zeros(1 << 15, np.float32), 0.0, 0.0, -40.0)
-    by_stem, by_word = (_telling_weights(toxic, clean, parts) for parts in (_stems, lambda w: (w,)))
-    weight = {w: max(by_stem[s] for s in _stems(w)) for d in toxic for w in d}
-    telling = [max(d, key=lambda w: (weight[w], w)) for d in toxic if d]
-    top = [weight[w] for w in telling]
-    shared = [w for d, most in zip(filter(None, toxic), top) for w in d if weight[w] >= max(0.02, most / 2)]
-    negative = sorted({w for d in clean for w in d}, key=lambda w: (crc32(w.encode()), w))[:3000]
-    for _ in range(3):
-        # Labels can be wrong, so an insult may stand in a clean document now and then.
-        positive = [w for w, _ in Counter(telling + shared).most_common() if by_word[w] > 0] or telling[:1]
-        weights, bias = _fit_words(positive, [w for w in negative if w not in set(positive)] or ["the"])
-        of_toxic, of_clean = (_word_margins(d, weights, bias) for d in (toxic, clean))
-        telling = [max(zip(m, d))[1] for m, d in zip(of_toxic, toxic) if d]
-        hardest = sorted({max(zip(m, d)) for m, d in zip(of_clean, clean) if d}, reverse=True)
-        negative = [*dict.fromkeys([w for _, w in hardest[:1500]] + negative)][:4500]
-    best = [max(m, default=-4.0) for m in (*of_toxic, *of_clean)]
-    slope, offset = fit_calibration(best, [1] * len(toxic) + [0] * len(clean))
-    return ToxicityModel(weights, bias, slope, offset)
-
-
-def _word_margins(documents, weights, bias):
-    """The margin of every word of every list."""
-    return [_margins(_as_texts(d), weights, bias) for d in documents]
+    return _fit(*([[w for w in map(_letters_only, words.split(" ")) if w] for label, words in sorted(found) if label == side]
+                  for side in (1, 0)))
 
 
 def _as_texts(words):
@@ -217,8 +251,8 @@ def score_toxicity(documents, model: ToxicityModel, toxic_from=TOXIC_FROM):
     def judge(batches):
         m = shared.value
         for batch in batches:
-            margins = [_margins(t, m.weights, m.bias) for t in tb.utf8_slices(batch.column("text"))]
-            score = sigmoid(m.slope * np.concatenate([*margins, np.zeros(0)]) + m.offset)
+            best = [_highest(*_margins(t, m.weights, m.bias), len(t.offsets) - 1) for t in tb.utf8_slices(batch.column("text"))]
+            score = sigmoid(np.concatenate([*best, np.zeros((0, DECIDING_WORDS))]) @ m.slopes + m.offset)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(score), pa.array((score >= toxic_from).astype(np.int32))],
                 ["doc_id", "score", "predicted"])
