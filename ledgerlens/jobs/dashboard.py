@@ -2,6 +2,8 @@
 
 from ledgerlens.operators import slicing
 from ledgerlens.plans import dashboard as reports
+from ledgerlens.plans import refresh
+from ledgerlens.sources.files import write_table
 from ledgerlens.sources.tables import load
 
 
@@ -134,10 +136,19 @@ def approx_monthly_taxpayers(spark, data_dir):
     return reports.approx_monthly_taxpayers(_facts(spark, data_dir))
 
 
-def refresh_reports(spark, data_dir):
-    """The shared aggregate of the unfiltered slice, from which every filtered report is derived."""
-    from ledgerlens.plans import refresh
-    return refresh.shared_aggregates(_facts(spark, data_dir))
+def refresh_reports(spark, data_dir, **slicing):
+    """Every filtered report of one slice in one table of (report, item, measure, number, text)."""
+    return refresh.report_measures(_facts(spark, data_dir), **slicing)
+
+
+def kpi_cards(spark, data_dir, **slicing):
+    """Headline figures of a slice scaled for display: billions, millions, percent and whole so'm."""
+    return reports.kpi_cards(_facts(spark, data_dir), **slicing)
+
+
+def district_month_stack_filtered(spark, data_dir, district="Chinorobod tumani", regime="Aylanma asosida", **slicing):
+    """Monthly paid of one slice for the first five districts of the whole table."""
+    return reports.district_month_stack(_facts(spark, data_dir), district=district, regime=regime, **slicing)
 
 
 def dataset_totals(spark, data_dir):
@@ -148,15 +159,9 @@ def dataset_totals(spark, data_dir):
 def publish_slice_reports(spark, facts_path, out_dir, fmt="parquet", **slicing):
     """Compute every filtered report of one slice and write each as a table under ``out_dir``.
 
-    All reports share one cached aggregate of the slice; returns the names written.
+    All reports share one stored aggregate of the slice; returns the names written.
     """
-    from ledgerlens.plans import refresh
-    from ledgerlens.sources.files import write_table
     reports_by_name = refresh.refresh(spark.read.parquet(facts_path), **slicing)
-    shared = reports_by_name.pop("shared")
-    try:
-        for name, report in sorted(reports_by_name.items()):
-            write_table(report, f"{out_dir.rstrip('/')}/{name}", fmt, measure=False)
-    finally:
-        shared.unpersist()
+    for name, report in sorted(reports_by_name.items()):
+        write_table(report, f"{out_dir.rstrip('/')}/{name}", fmt, measure=False)
     return sorted(reports_by_name)

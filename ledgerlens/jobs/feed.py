@@ -8,7 +8,9 @@ trigger (default every 3 seconds).
 
 from __future__ import annotations
 
+from ledgerlens.plans import accounts
 from ledgerlens.session import run_folder
+from ledgerlens.sources.tables import load
 from ledgerlens.streaming import payments as live
 
 _ONCE = {"availableNow": True}
@@ -66,3 +68,8 @@ def start_live_panels(spark, source, out, checkpoints, every="3 seconds"):
             + live.start_last_payment(stream, f"{out}/panel", checkpoints, trigger=trigger)
             + live.start_approx_payers(stream, f"{out}/panel", checkpoints, trigger=trigger)
             + live.start_landing(stream, f"{out}/payments", checkpoints, trigger=trigger))
+
+
+def reconcile_payments(spark, data_dir):
+    """Paid per taxpayer and month in the payment feed against the published table."""
+    return accounts.reconcile_payments(load(spark, data_dir, "dash_facts"), load(spark, data_dir, "payments"))

@@ -8,13 +8,15 @@ run folder of the work area: ``published/`` for tables meant to be shared,
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
 from ledgerlens.operators import identity, lookup, prepare, quality
-from ledgerlens.plans import enrich, long_ledger
-from ledgerlens.session import run_folder
+from ledgerlens.plans import accounts, enrich, long_ledger, refresh
+from ledgerlens.session import checkpoint, run_folder
 from ledgerlens.sources.files import read_table, write_table
 from ledgerlens.sources.id_maps import read_id_map, write_id_map
 from ledgerlens.sources.tables import load, with_position
@@ -40,9 +42,10 @@ def _saved_sorted_map(spark, data_dir, out, map_key=None):
 def _published_sole(spark, data_dir, out):
     ledger, _ = _extracts(spark, data_dir)
     id_map = _saved_sorted_map(spark, data_dir, out)
-    published = long_ledger.publish_ledger(ledger, id_map, load(spark, data_dir, "districts"))
+    published = long_ledger.publish_ledger(ledger, id_map, load(spark, data_dir, "districts"),
+                                           scopes={"sole": K.SOLE_PROPRIETOR_CODES})
     path = f"{out}/published/ledger_sole"
-    write_table(published.where(F.col("scope") == "sole").drop("scope"), path, measure=False)
+    write_table(published.drop("scope"), path, measure=False)
     return read_table(spark, path)
 
 
@@ -53,17 +56,17 @@ def anonymize_long_ledger(spark, data_dir, out_dir=None, fmt="parquet", map_key=
     districts = load(spark, data_dir, "districts")
     id_map = _saved_sorted_map(spark, data_dir, out, map_key)
 
-    published = long_ledger.publish_ledger(ledger, id_map, districts)
-    ledger_path = f"{out}/published/ledger"
-    write_table(published, ledger_path, fmt, partition_by=["scope"], measure=False)
+    written = lambda scope: read_table(spark, f"{out}/published/ledger_{scope}", fmt, long_ledger.PUBLISHED_LEDGER_SCHEMA)
+    full = long_ledger.publish_ledger(ledger, id_map, districts, scopes={"full": K.INDIVIDUAL_CODES}).drop("scope")
+    write_table(full, f"{out}/published/ledger_full", fmt, measure=False)
+    # The narrow scope is a part of the wide one, so the id map is joined once.
+    write_table(prepare.filter_tax_scope(written("full"), "sole"), f"{out}/published/ledger_sole", fmt, measure=False)
     write_table(long_ledger.publish_balances(balances, id_map), f"{out}/published/balances", fmt, measure=False)
-
-    written = read_table(spark, ledger_path, fmt, long_ledger.PUBLISHED_LEDGER_SCHEMA)
-    sole = written.where(F.col("scope") == "sole").drop("scope")
-    _audit_and_save(spark, sole, districts, out)
+    _audit_and_save(spark, written("sole"), districts, out)
     (long_ledger.data_dictionary(spark).coalesce(1).write.mode("overwrite")
      .json(f"{out}/published/data_dictionary"))
-    return written.select("scope", *long_ledger.PUBLISHED_COLUMNS)
+    return reduce(DataFrame.unionByName, [written(scope).select(F.lit(scope).alias("scope"), *long_ledger.PUBLISHED_COLUMNS)
+                                          for scope in K.TAX_SCOPES])
 
 
 def _audit_and_save(spark, sole, districts, out):
@@ -171,14 +174,68 @@ def code_domain_diff(spark, data_dir):
     return quality.code_domain_diff(ledger)
 
 
-def enrich_facts(spark, data_dir):
-    """Dashboard-layout table of the sole-proprietor ledger, enriched from the dimensions."""
-    out = run_folder(spark, "enrich-facts")
+def _scope_facts(spark, data_dir, id_map, scope):
     ledger, balances = _extracts(spark, data_dir)
-    id_map = _saved_sorted_map(spark, data_dir, out)
     districts = load(spark, data_dir, "districts")
-    positioned = with_position(ledger)
-    published = (long_ledger.publish_ledger(positioned, id_map, districts, keep=("_file", "_row"))
-                 .where(F.col("scope") == "sole").drop("scope"))
+    published = long_ledger.publish_ledger(with_position(ledger), id_map, districts,
+                                           scopes={scope: K.TAX_SCOPES[scope]}, keep=("_file", "_row")).drop("scope")
+    assignments = enrich.latest_assignments(load(spark, data_dir, "taxpayer_register"),
+                                            load(spark, data_dir, "sectors"), load(spark, data_dir, "regimes"))
     return enrich.enrich_facts(published, districts, load(spark, data_dir, "tax_codes"),
-                               balances=long_ledger.publish_balances(balances, id_map))
+                               long_ledger.publish_balances(balances, id_map), identity.pseudonymize(assignments, id_map))
+
+
+def enrich_facts(spark, data_dir, scope="sole"):
+    """Dashboard-layout table of one tax scope of the ledger, enriched from the dimensions and the register."""
+    return _scope_facts(spark, data_dir, _saved_sorted_map(spark, data_dir, run_folder(spark, "enrich-facts")), scope)
+
+
+def publish_dashboard(spark, data_dir, out_dir=None, **slicing):
+    """From raw extracts to the dashboard: each scope's wide table as CSV, and all its reports.
+
+    Returns (scope, report, item, measure, number, text).
+    """
+    out = out_dir or run_folder(spark, "dashboard")
+    id_map = _saved_sorted_map(spark, data_dir, out)
+    path = f"{out}/published/reports"
+    for i, scope in enumerate(K.TAX_SCOPES):
+        facts = checkpoint(_scope_facts(spark, data_dir, id_map, scope), f"facts-{scope}")
+        write_table(facts, f"{out}/published/facts_{scope}", "csv", measure=False)
+        measures = refresh.report_measures(facts, ordered_lines=False, **slicing)
+        (measures.select(F.lit(scope).alias("scope"), "*").write.mode("append" if i else "overwrite").parquet(path))
+    return spark.read.parquet(path)
+
+
+def taxpayer_accounts(spark, data_dir):
+    """One account per taxpayer of both long extracts: charges, payments and balances."""
+    return accounts.taxpayer_accounts(*_extracts(spark, data_dir))
+
+
+def safe_monthly_totals(spark, data_dir, k=K.DEFAULT_K, out_dir=None):
+    """Monthly totals per district and tax without groups of fewer than ``k`` taxpayers; written as a table."""
+    ledger, _ = _extracts(spark, data_dir)
+    groups = checkpoint(accounts.monthly_groups(prepare.filter_tax_scope(ledger, "full"), load(spark, data_dir, "districts"),
+                                                load(spark, data_dir, "tax_codes")), "monthly-groups")
+    path = (out_dir or run_folder(spark, "monthly-totals")) + "/published/monthly_totals"
+    write_table(groups.where(F.col("taxpayers") >= k), path, measure=False)
+    log.warning("monthly totals: %d groups withheld", groups.where(F.col("taxpayers") < k).count())
+    return read_table(spark, path)
+
+
+def publish_continuing(spark, ledger, balances, districts, map_path, out_dir, run):
+    """Publish one run's ledger under pseudonyms that stay the same from run to run.
+
+    Ids that the map at ``map_path`` lacks are numbered after its largest
+    number, in code-point order; saved entries never change.  The map is
+    written as one folder for each run, so that a repeated run replaces only its own entries.
+    """
+    universe = identity.id_universe(ledger, *([balances] if balances is not None else []))
+    saved = None
+    if run > 1:
+        saved = spark.read.parquet(*[f"{map_path}/run-{r}" for r in range(1, run)])
+        universe = universe.join(saved.select("raw_id"), "raw_id", "left_anti")
+    fresh = identity.number_sorted(universe, None if saved is None else saved.agg(F.max("seq").alias("max_seq")))
+    fresh.withColumn("first_run", F.lit(run)).write.mode("overwrite").parquet(f"{map_path}/run-{run}")
+    id_map = spark.read.parquet(*[f"{map_path}/run-{r}" for r in range(1, run + 1)])
+    write_table(long_ledger.publish_ledger(ledger, id_map, districts), f"{out_dir}/run-{run}", measure=False)
+    return id_map

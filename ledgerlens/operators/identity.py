@@ -35,6 +35,15 @@ def id_map_sorted(*tables: DataFrame, id_col="JSHSHIR", prefix=K.PSEUDONYM_PREFI
     return _finish_map(number_rows(id_universe(*tables, id_col=id_col), ["raw_id"], sealed="raw_id", key=key), prefix, width)
 
 
+def number_sorted(universe: DataFrame, start_after=None, prefix=K.PSEUDONYM_PREFIX, width=K.PSEUDONYM_WIDTH) -> DataFrame:
+    """Number distinct ids in code-point order, after the ``max_seq`` of a one-row frame if given."""
+    numbered = number_rows(universe, ["raw_id"])
+    if start_after is not None:
+        numbered = (numbered.crossJoin(F.broadcast(start_after))
+                    .withColumn("seq", F.col("seq") + F.coalesce(F.col("max_seq"), F.lit(0))).drop("max_seq"))
+    return _finish_map(numbered, prefix, width)
+
+
 _POSITION = ("part", "source_file", "source_row")
 
 

@@ -17,6 +17,8 @@ dimensions (districts, sectors, regimes, taxes, months).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -340,10 +342,26 @@ def taxpayer_search(facts: DataFrame, id_term="", name_term="ova", limit=100) ->
         "total").orderBy("position")
 
 
-# Paid as tenths of a percent of accrued, rounded half away from zero in whole
-# numbers: a division of decimals would round once before the rounding asked for.
-_EXACT_RATE = """sign(pay) * ((cast(abs(pay) * 100 AS decimal(30,0)) * 2000 + cast(acc * 100 AS decimal(30,0)))
-                              div (cast(acc * 100 AS decimal(30,0)) * 2))"""
+def _to_one_decimal(numerator, denominator):
+    """SQL for a ratio of whole numbers, rounded once, half away from zero.
+
+    It stays in whole numbers: a division of decimals would round before the rounding asked for.
+    """
+    top, below = f"cast({numerator} AS decimal(36,0))", f"cast({denominator} AS decimal(30,0))"
+    return f"CASE WHEN {below} > 0 THEN sign({top}) * ((abs({top}) * 20 + {below}) div ({below} * 2)) / 10 ELSE 0 END"
+
+
+def kpi_cards(facts: DataFrame, **slicing) -> DataFrame:
+    """The headline figures as shown on cards; each is rounded once, half away from zero."""
+    billions = lambda c: F.round(F.col(c).cast("decimal(26,2)") * F.lit(Decimal("0.000000001")), 2).cast(TOTAL)
+    one_decimal = lambda top, below: F.expr(_to_one_decimal(top, below)).cast("decimal(38,1)")
+    return kpis(facts, **slicing).select(
+        billions("accrued").alias("accrued_bln"), billions("paid").alias("paid_bln"),
+        one_decimal("paid * 10000", "accrued * 100").alias("rate"), "taxpayers",
+        one_decimal("paid * 100", "taxpayers * 100000000").alias("paid_per_taxpayer_mln"),
+        billions("gap").alias("gap_bln"), one_decimal("gap * 10000", "accrued * 100").alias("gap_pct"), "sectors",
+        F.round("accrued", 0).cast("decimal(38,0)").alias("accrued_som"),
+        F.round("paid", 0).cast("decimal(38,0)").alias("paid_som"))
 
 
 def district_export(facts: DataFrame) -> DataFrame:
@@ -362,8 +380,7 @@ def district_export(facts: DataFrame) -> DataFrame:
         "position", "district_name", "taxpayers",
         F.round(F.col("acc") / F.lit(1000000), 1).cast("decimal(20,1)").alias("accrued_mln"),
         F.round(F.col("pay") / F.lit(1000000), 1).cast("decimal(20,1)").alias("paid_mln"),
-        F.when(F.col("acc") > 0, F.expr(_EXACT_RATE) / F.lit(10))
-        .otherwise(F.lit(0)).cast("decimal(10,1)").alias("rate"),
+        F.expr(_to_one_decimal("pay * 10000", "acc * 100")).cast("decimal(10,1)").alias("rate"),
     ).orderBy("position")
 
 

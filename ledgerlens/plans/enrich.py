@@ -3,8 +3,8 @@
 The published ledger carries pseudonym, district, tax, month and amounts.
 The wide table adds district statistics (population, density, economic
 share) and the tax name from the dimensions, a debt status derived from the
-published balances, and, when the caller supplies them, each taxpayer's
-sector, regime and tenure class.
+published balances, and each taxpayer's sector, regime and tenure class from
+the register.
 """
 
 from __future__ import annotations
@@ -38,43 +38,31 @@ def debt_status(published: DataFrame, balances: DataFrame, labels=K.DEBT_STATUS_
     return joined.select("JSHSHIR", status.alias("DEBT_STATUS"))
 
 
-def enrich_facts(published: DataFrame, districts: DataFrame, tax_codes: DataFrame,
-                 balances: DataFrame | None = None, assignments: DataFrame | None = None,
-                 sectors: DataFrame | None = None, regimes: DataFrame | None = None,
-                 order_cols=("_file", "_row")) -> DataFrame:
+def latest_assignments(register: DataFrame, sectors: DataFrame, regimes: DataFrame) -> DataFrame:
+    """``(JSHSHIR, SECTOR_NAME, REGIME_NAME, YTT_AGE)``: each taxpayer's latest register entry, with names."""
+    latest = (register.where(F.col("JSHSHIR").isNotNull()).groupBy("JSHSHIR")
+              .agg(F.max_by(F.struct("SECTOR_ID", "REGIME_ID", "YTT_AGE"), "entry_no").alias("e")).select("JSHSHIR", "e.*"))
+    return (latest.join(sectors.select(F.col("id").alias("SECTOR_ID"), F.col("name").alias("SECTOR_NAME")), "SECTOR_ID", "left")
+            .join(regimes.select(F.col("id").alias("REGIME_ID"), F.col("name").alias("REGIME_NAME")), "REGIME_ID", "left")
+            .select("JSHSHIR", "SECTOR_NAME", "REGIME_NAME", "YTT_AGE"))
+
+
+def enrich_facts(published: DataFrame, districts: DataFrame, tax_codes: DataFrame, balances: DataFrame,
+                 assignments: DataFrame, order_cols=("_file", "_row")) -> DataFrame:
     """The wide dashboard table (``dash_facts`` layout) from one published ledger scope.
 
     ``published`` has the published ledger columns and the order columns
-    ``order_cols``, which fix ``line_no``.  ``assignments`` (optional) has
-    ``JSHSHIR``, ``sector_id``, ``regime_id`` and ``tenure`` per taxpayer;
-    without it sector, regime and tenure are null.
+    ``order_cols``, which fix ``line_no``.  ``assignments`` has one row per
+    pseudonym (see :func:`latest_assignments`); taxpayers without one have no
+    sector, regime and tenure.
     """
+    # Numbering stores the joined rows, so the debt status does not join the id map again.
     numbered = number_rows(published, list(order_cols), "line_no")
-    dist = (districts.select(
-        F.col("code").cast("int").alias("_dcode"), F.col("pop").alias("POPULATION"),
-        F.col("density").alias("DENSITY"), F.col("gdp_share").alias("GDP_SHARE")))
-    taxes = (tax_codes.select(F.col("code").cast("int").alias("_tcode"),
-                                             F.col("name").alias("TAX_NAME")))
-    out = (numbered.join(dist, F.col("NS11_CODE") == F.col("_dcode"), "left")
-           .join(taxes, F.col("NA2_CODE") == F.col("_tcode"), "left"))
-    if balances is not None:
-        out = out.join(debt_status(published, balances), "JSHSHIR", "left")
-    else:
-        out = out.withColumn("DEBT_STATUS", F.lit(None).cast("string"))
-    if assignments is not None:
-        a = assignments.select("JSHSHIR", "sector_id", "regime_id", F.col("tenure").alias("YTT_AGE"))
-        out = out.join(a, "JSHSHIR", "left")
-        if sectors is not None:
-            out = out.join((sectors.select(F.col("id").alias("sector_id"),
-                                                          F.col("name").alias("SECTOR_NAME"))),
-                           "sector_id", "left")
-        if regimes is not None:
-            out = out.join((regimes.select(F.col("id").alias("regime_id"),
-                                                          F.col("name").alias("REGIME_NAME"))),
-                           "regime_id", "left")
-    for col in ("SECTOR_NAME", "REGIME_NAME", "YTT_AGE"):
-        if col not in out.columns:
-            out = out.withColumn(col, F.lit(None).cast("string"))
+    stats = districts.select(F.col("code").cast("int").alias("NS11_CODE"), F.col("pop").alias("POPULATION"),
+                             F.col("density").alias("DENSITY"), F.col("gdp_share").alias("GDP_SHARE"))
+    taxes = tax_codes.select(F.col("code").cast("int").alias("NA2_CODE"), F.col("name").alias("TAX_NAME"))
+    profile = debt_status(numbered, balances).join(assignments, "JSHSHIR", "left")
+    out = numbered.join(stats, "NS11_CODE", "left").join(taxes, "NA2_CODE", "left").join(profile, "JSHSHIR", "left")
     return out.select(
         F.col("line_no").cast("long"), F.col("JSHSHIR").alias("JSHSHIR_ANON"),
         F.lit(None).cast("string").alias("FISH"), F.col("NS11_CODE").alias("DISTRICT_CODE"),

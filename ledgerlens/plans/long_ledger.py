@@ -19,7 +19,7 @@ from ledgerlens.operators.identity import pseudonymize
 from ledgerlens.operators.lookup import lookup_district, unmapped_codes
 from ledgerlens.operators.prepare import drop_pii, explode_scopes
 from ledgerlens.operators.quality import code_domain_diff, count_small_groups, null_counts
-from ledgerlens.schemas import MONEY, PUBLISHED_LEDGER_COLUMNS
+from ledgerlens.schemas import MONEY, PUBLISHED_BALANCE_COLUMNS, PUBLISHED_LEDGER_COLUMNS
 
 BALANCE_COLUMNS = ("JSHSHIR", "NS10_CODE", "NS11_CODE", "NA2_CODE", "QARZ_SALDO", "PENYA", "ORTIQCHA")
 PUBLISHED_COLUMNS = tuple(c for c, _ in PUBLISHED_LEDGER_COLUMNS)
@@ -101,8 +101,10 @@ def quality_document(findings: DataFrame) -> DataFrame:
 
 
 def data_dictionary(spark) -> DataFrame:
-    """Column name and description of each published ledger column."""
-    return spark.createDataFrame(list(PUBLISHED_LEDGER_COLUMNS), "column string, description string")
+    """Table, column name and description of every published column."""
+    rows = [(table, *c) for table, columns in (("ledger", PUBLISHED_LEDGER_COLUMNS), ("balances", PUBLISHED_BALANCE_COLUMNS))
+            for c in columns]
+    return spark.createDataFrame(rows, "table string, column string, description string")
 
 
 def scope_comparison(ledger: DataFrame, scopes=None) -> DataFrame:

@@ -4,7 +4,7 @@ The slice is scanned once: a single grouping-sets aggregate computes the
 sums, distinct taxpayers, first line and first-row statistics for every
 grouping the reports use (district, sector, regime, month, district code,
 tax, district and month, and the whole slice).  The result has one row per
-report group, so it is small and cached; each report is then a projection,
+report group, so it is small and stored; each report is then a projection,
 a ranking or a zero-fill over it.  Tenure needs each taxpayer's first row,
 so it is computed from the slice separately, and the district-by-month
 grid takes its district list from the whole table.
@@ -12,8 +12,11 @@ grid takes its district list from the whole table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerlens import constants as K
 from ledgerlens.functions import (
@@ -24,6 +27,7 @@ from ledgerlens.operators.ordering import first_by, rank_rows
 from ledgerlens.operators.slicing import slice_facts
 from ledgerlens.plans.dashboard import tenure_position
 from ledgerlens.schemas import TOTAL
+from ledgerlens.session import checkpoint
 
 KEYS = ("DISTRICT_NAME", "SECTOR_NAME", "REGIME_NAME", "MONTH", "DISTRICT_CODE", "TAX_LABEL")
 
@@ -47,20 +51,22 @@ def _grouping_id(cols):
     return gid
 
 
-def shared_aggregates(facts: DataFrame, **slicing) -> DataFrame:
-    """One row per report group of the slice, tagged with its ``grouping``."""
+def shared_aggregates(facts: DataFrame, order="line_no", **slicing) -> DataFrame:
+    """One row per report group of the slice, tagged with its ``grouping``.
+
+    A group's statistics come from its first row by ``order``.
+    """
     sliced = slice_facts(facts, **slicing).withColumn("TAX_LABEL", tax_label("TAX_CODE", "TAX_NAME"))
     sets = [[F.col(c) for c in cols] for cols in GROUPINGS.values()]
     agg = sliced.groupingSets(sets, *KEYS).agg(
         F.coalesce(F.sum(F.coalesce("NAC", F.lit(0))), F.lit(0)).cast(TOTAL).alias("accrued"),
         F.coalesce(F.sum(F.coalesce("UPL", F.lit(0))), F.lit(0)).cast(TOTAL).alias("paid"),
         F.count_distinct("JSHSHIR_ANON").alias("taxpayers"),
-        F.count_distinct("SECTOR_NAME").alias("sectors"),
-        first_by("line_no", "POPULATION", "GDP_SHARE"),
+        first_by(order, "POPULATION", "GDP_SHARE"),
         F.grouping_id().alias("_gid"),
     )
     names = F.create_map(*[x for name, cols in GROUPINGS.items() for x in (F.lit(_grouping_id(cols)), F.lit(name))])
-    return agg.select(names[F.col("_gid")].alias("grouping"), *KEYS, "accrued", "paid", "taxpayers", "sectors",
+    return agg.select(names[F.col("_gid")].alias("grouping"), *KEYS, "accrued", "paid", "taxpayers",
                       F.col("first._order").alias("first_line"),
                       F.col("first.POPULATION").alias("population"),
                       F.col("first.GDP_SHARE").alias("gdp_share"))
@@ -71,7 +77,11 @@ def _of(shared, grouping):
 
 
 def kpis(shared: DataFrame) -> DataFrame:
-    t = _of(shared, "total")
+    """Headline figures; an empty slice has no groups and gives a row of zeros."""
+    total = F.col("grouping") == "total"
+    t = shared.agg(*[F.coalesce(F.sum(F.when(total, F.col(c))), F.lit(0)).cast(kind).alias(c)
+                     for c, kind in (("accrued", TOTAL), ("paid", TOTAL), ("taxpayers", "long"))],
+                   F.count(F.when((F.col("grouping") == "sector") & F.col("SECTOR_NAME").isNotNull(), 1)).alias("sectors"))
     gap = (F.col("accrued") - F.col("paid")).cast(TOTAL)
     return t.select("accrued", "paid", collection_rate("paid", "accrued").alias("rate"), "taxpayers", "sectors",
                     gap.alias("gap"), ratio_or_zero(gap, "accrued", 100.0).alias("gap_pct"),
@@ -201,17 +211,57 @@ def tenure_first_rows(facts: DataFrame, classes=K.TENURE_CLASSES, **slicing) ->
             .groupBy("JSHSHIR_ANON").agg(F.min_by("_tenure", "line_no").alias("position")))
 
 
-def refresh(facts: DataFrame, **slicing) -> dict:
-    """Every filtered report of one slice, sharing one cached aggregate.
+def refresh(facts: DataFrame, ordered_lines=True, **slicing) -> dict:
+    """Every filtered report of one slice, sharing one stored aggregate.
 
-    The caller unpersists ``reports["shared"]`` when done.
+    Ties in a ranking go to the group that appears first.  Where line numbers
+    carry no order (``ordered_lines`` is false), they go to the smaller name,
+    and a group's statistics are those of its smallest district code.
     """
-    shared = shared_aggregates(facts, **slicing).cache()
+    if ordered_lines:
+        shared = checkpoint(shared_aggregates(facts, **slicing), "shared-aggregates")
+    else:
+        shared = checkpoint(shared_aggregates(facts, order="DISTRICT_CODE", **slicing), "shared-aggregates")
+        last = "\U0010ffff"
+        shared = shared.withColumn("first_line", F.coalesce("DISTRICT_NAME", "SECTOR_NAME", "TAX_LABEL", F.lit(last)))
     names = (facts.where(F.col("DISTRICT_NAME").isNotNull())
              .select(F.col("DISTRICT_NAME").alias("district_name")).distinct())
     reports = all_reports(shared)
     reports["district_month_grid"] = district_month_grid(shared, names)
     reports["district_month_stack"] = district_month_stack(shared, names)
     reports["tenure_mix"] = tenure_mix(tenure_first_rows(facts, **slicing))
-    reports["shared"] = shared
     return reports
+
+
+#: The column that names each row of a report; the headline figures are a single row.
+ITEMS = {
+    "kpis": None, "monthly_dynamics": "month", "monthly_trend": "month", "seasonality": "month",
+    "district_ranking": "district_name", "district_efficiency": "district_name", "sector_scorecard": "sector_name",
+    "regime_mix": "regime_name", "district_map": "district_code", "top_taxes": "label",
+    "district_plan_actual": "district_name", "district_month_grid": "district_name",
+    "district_month_stack": "district_name", "tenure_mix": "tenure",
+}
+
+
+def _measures(name: str, report: DataFrame) -> DataFrame:
+    """A report as rows of (report, item, measure, number, text)."""
+    item = ITEMS[name]
+    if name == "district_month_grid":
+        return report.select(F.lit(name).alias("report"), F.col(item).alias("item"),
+                             F.format_string("paid_%02d", "month").alias("measure"),
+                             F.col("paid").cast("double").alias("number"), F.lit(None).cast("string").alias("text"))
+    fields = [F.struct(F.lit(f.name).alias("measure"),
+                       (F.lit(None) if f.dataType == StringType() else F.col(f.name)).cast("double").alias("number"),
+                       (F.col(f.name) if f.dataType == StringType() else F.lit(None)).cast("string").alias("text"))
+              for f in report.schema if f.name != item]
+    return report.select(F.lit(name).alias("report"), (F.col(item) if item else F.lit(None)).cast("string").alias("item"),
+                         F.inline(F.array(*fields)))
+
+
+def report_measures(facts: DataFrame, **options) -> DataFrame:
+    """Every filtered report of one slice in one table: (report, item, measure, number, text).
+
+    ``item`` is the district, sector, month or other group that a figure
+    belongs to, null for the headline figures and for rows without a name.
+    """
+    return reduce(DataFrame.unionByName, [_measures(name, r) for name, r in sorted(refresh(facts, **options).items())])

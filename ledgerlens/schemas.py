@@ -79,7 +79,7 @@ TAX_CODES = _fields(("code", LongType()), ("name", StringType()), ("share", Doub
 REGIMES = _fields(("id", LongType()), ("name", StringType()), ("limit", StringType()),
                   ("share", DoubleType()))
 
-# Column descriptions of the published long ledger (its data dictionary).
+# Column descriptions of the published long tables (their data dictionary).
 PUBLISHED_LEDGER_COLUMNS = (
     ("JSHSHIR", "Taxpayer pseudonym (YTT_ plus a sequence number)"),
     ("NS10_CODE", "Region code"),
@@ -91,3 +91,12 @@ PUBLISHED_LEDGER_COLUMNS = (
     ("YEAR", "Reporting year"),
     ("DISTRICT_NAME", "District name"),
 )
+PUBLISHED_BALANCE_COLUMNS = (
+    ("JSHSHIR", "Taxpayer pseudonym, the same as in the ledger"),
+    ("NS10_CODE", "Region code"),
+    ("NS11_CODE", "District code"),
+    ("NA2_CODE", "Tax code"),
+    ("QARZ_SALDO", "Tax debt, so'm"),
+    ("PENYA", "Late-payment penalty, so'm"),
+    ("ORTIQCHA", "Overpaid tax, so'm"),
+)

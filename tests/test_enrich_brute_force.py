@@ -46,6 +46,11 @@ def test_enriched_facts_match_brute_force(spark, small_dir):
             pid = pseudonym[raw]
             debt[pid] = debt.get(pid, Decimal(0)) + (qarz if qarz is not None else Decimal(0))
 
+    register = pd.read_parquet(small_dir + "/taxpayer_register.parquet").sort_values("entry_no").groupby("JSHSHIR").tail(1)
+    names = [pd.read_parquet(f"{small_dir}/{t}.parquet").set_index("id").name.to_dict() for t in ("sectors", "regimes")]
+    profile = {pseudonym.get(r.JSHSHIR): (names[0].get(_value(r.SECTOR_ID)), names[1].get(_value(r.REGIME_ID)), _value(r.YTT_AGE))
+               for r in register.itertuples()}
+
     expected = {}
     for n, (pid, row) in enumerate(zip(sole_ids, sole.itertuples(index=False)), start=1):
         code = _value(row.NS11_CODE)
@@ -60,13 +65,15 @@ def test_enriched_facts_match_brute_force(spark, small_dir):
             None if dist is None else _value(dist["gdp_share"]),
             taxes.loc[tax]["name"] if tax in taxes.index else None,
             None if pid is None else _status(debt.get(pid, Decimal(0)), accrued.get(pid, Decimal(0))),
+            *(profile.get(pid, (None,) * 3) if pid is not None else (None,) * 3),
         )
 
     got = {}
     for r in long_ledger.enrich_facts(spark, small_dir).collect():
         got[r.line_no] = (r.JSHSHIR_ANON, r.DISTRICT_CODE, r.DISTRICT_NAME, r.MONTH, r.NAC, r.UPL,
-                          r.POPULATION, r.DENSITY, r.GDP_SHARE, r.TAX_NAME, r.DEBT_STATUS)
-        assert r.YEAR == 2026 and r.FISH is None and r.SECTOR_NAME is None
+                          r.POPULATION, r.DENSITY, r.GDP_SHARE, r.TAX_NAME, r.DEBT_STATUS,
+                          r.SECTOR_NAME, r.REGIME_NAME, r.YTT_AGE)
+        assert r.YEAR == 2026 and r.FISH is None
     assert got.keys() == expected.keys()
     for n in expected:
         assert got[n] == expected[n], (n, got[n], expected[n])

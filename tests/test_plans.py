@@ -92,7 +92,6 @@ def test_results_do_not_depend_on_partitioning(spark, mid_dir, name):
 
 
 def test_hot_id_partition_is_split_in_the_id_map_join(spark):
-    from ledgerlens.sources.synthetic import synth_ledger
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
@@ -101,8 +100,10 @@ def test_hot_id_partition_is_split_in_the_id_map_join(spark):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        # A synthetic extract where one placeholder id holds a third of the rows.
-        ledger = synth_ledger(spark, 200000, seed=9, placeholder_share=1 / 3).drop("row_id")
+        # Made-up ids; one placeholder holds a third of the rows.
+        ledger = spark.range(200000).selectExpr(
+            "CASE WHEN id % 3 = 0 THEN '99999999999' ELSE cast(30000000000 + id % 70000 AS string) END AS JSHSHIR",
+            "sha2(cast(id AS string), 256) AS ADDRESS")
         joined = identity.pseudonymize(ledger, identity.id_map_sorted(ledger))
         assert joined.count() == 200000
         rows = joined.collect()

@@ -2,20 +2,35 @@
 
 import pytest
 
-from ledgerlens.plans import dashboard, refresh
+from ledgerlens.jobs import feed
+from ledgerlens.plans import dashboard, reference_sql, refresh
+from tests.oracle import assert_same_rows
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda row: [(v is None, str(v)) for v in row])
 
 
-@pytest.mark.parametrize("slicing", [{}, {"month": "3"}, {"district": "Oqsuv tumani", "regime": "Umumiy tartib"}])
+@pytest.mark.parametrize("slicing", [{}, {"month": "3"}, {"district": "Oqsuv tumani", "regime": "Umumiy tartib"},
+                                     {"district": "no such district"}])
 def test_shared_aggregate_reports(spark, mid_dir, slicing):
     facts = spark.read.parquet(mid_dir + "/dash_facts.parquet")
     derived = refresh.refresh(facts, **slicing)
-    shared = derived.pop("shared")
-    assert {"tenure_mix", "district_month_grid", "district_month_stack", "seasonality"} <= set(derived)
+    assert set(derived) == set(refresh.ITEMS)
     for name, df in derived.items():
         direct = getattr(dashboard, name)(facts, **slicing)
         assert _rows(df) == _rows(direct), name
-    shared.unpersist()
+
+
+def test_report_table_holds_every_figure(spark, mid_dir):
+    facts = spark.read.parquet(mid_dir + "/dash_facts.parquet")
+    table = {(r.report, r.item, r.measure): r.number if r.text is None else r.text
+             for r in refresh.report_measures(facts, month="3").collect()}
+    for r in dashboard.district_ranking(facts, month="3").collect():
+        assert table["district_ranking", r.district_name, "paid"] == float(r.paid)
+        assert table["district_ranking", r.district_name, "status"] == r.status
+    assert table["kpis", None, "taxpayers"] == dashboard.kpis(facts, month="3").first().taxpayers
+
+
+def test_payments_reconcile_with_published_table(spark, mid_dir):
+    assert_same_rows(feed.reconcile_payments(spark, mid_dir), mid_dir, reference_sql("reconcile_payments"))
