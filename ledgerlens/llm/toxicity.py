@@ -88,17 +88,17 @@ def _runs(texts: tb.Texts):
     return text, patterns()
 
 
-def _embed(words, columns=None):
-    """Dense rows of normalised run weights, one for each word; only the given ``columns`` if there are any."""
-    width = 1 << HASH_BITS if columns is None else len(columns)
-    place = np.arange(width) if columns is None else np.full(1 << HASH_BITS, -1)
-    place[slice(None) if columns is None else columns] = np.arange(width)
-    rows, squares = np.zeros((len(words), width), np.float32), np.zeros(len(words))
+def _embed(words, columns):
+    """Dense rows of normalised run weights, one for each word; only the given ``columns``."""
+    place = np.full(1 << HASH_BITS, -1)
+    place[columns] = np.arange(len(columns))
+    rows, squares = np.zeros((len(words), len(columns)), np.float32), np.zeros(len(words))
     for word, run, weight in _runs(_as_texts(words))[1]:
         squares += weight**2 * np.bincount(word, minlength=len(words))
         here = place[run] >= 0
         np.add.at(rows, (word[here], place[run[here]]), np.float32(weight))
-    return rows / np.sqrt(np.maximum(squares, 1.0), dtype=np.float32)[:, None]
+    rows /= np.sqrt(np.maximum(squares, 1.0), dtype=np.float32)[:, None]
+    return rows
 
 
 def _fit_machine(x, y, penalty=1e-3, steps=20):
@@ -125,10 +125,10 @@ def _fit_words(positive, negative):
     words = [*positive, *negative]
     y = np.repeat([1.0, -1.0], [len(positive), len(negative)])
     half = LANDMARKS // 2
-    landmarks = _embed([*positive[:half], *negative[: LANDMARKS - min(half, len(positive))]])
+    landmarks = [*positive[:half], *negative[: LANDMARKS - min(half, len(positive))]]
     # Only runs that a landmark has count in the kernel.
-    used = np.flatnonzero(landmarks.any(axis=0))
-    landmarks = landmarks[:, used]
+    used = np.unique(np.concatenate([run for _, run, _ in _runs(_as_texts(landmarks))[1]] or [np.zeros(0, np.int64)]))
+    landmarks = _embed(landmarks, used)
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     strong = values > 1e-4 * values.max()
     project = (landmarks.T @ (vectors[:, strong] / np.sqrt(values[strong]))).astype(np.float32)
