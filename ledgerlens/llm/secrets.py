@@ -1,10 +1,11 @@
 """Find credentials in whole texts, by pattern and by compressed novelty.
 
 Three patterns find assignments to a sensitive name, access key ids and long
-hexadecimal strings.  Other long strings near a sensitive word are measured
-with zstandard: how many bytes does the string add to its surroundings, when
-the compressor already knows common identifiers?  Ordinary names and repeated
-text add little; what adds nearly its own length is a secret.
+hexadecimal strings.  Other values assigned to a sensitive name, and long
+strings near a sensitive word, are measured with zstandard: how many bytes does
+the string add to its surroundings, when the compressor already knows common
+identifiers?  Ordinary names and repeated text add little; what adds nearly its
+own length is a secret.
 """
 
 from __future__ import annotations
@@ -25,11 +26,25 @@ MIN_VALUE = 6
 
 #: Strings that novelty is measured for, and the words that make a context sensitive.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-SENSITIVE = re.compile(r"key|secret|token|passw|pwd|auth|bearer|credential|private|signature|login", re.IGNORECASE)
+SENSITIVE = re.compile(r"key|secret|token|passw|pwd|auth|bearer|credential|private|signature|login|passphrase", re.IGNORECASE)
 CONTEXT_BEFORE = 60
+#: How a sensitive name ends before an assignment (lower case), and the value: up to the closing quote, or without
+#: quotes up to a space or the next field.
+NAME_CHARS = 60
+NAME = re.compile(
+    r"""(?:key(?!board|word)|secret|token|passw|passphrase|pwd|auth(?!or(?:s|ed|ity)?\b)|bearer|credential|private|signature|login)
+    \w{0,40}(?:\\?["'`])?\]?[ \t]*$""", re.VERBOSE)
+VALUE = re.compile(
+    r"""(?::[ \t]*[\w.]{1,40}[ \t]+=|[:=]=?>?)(?!:|//)[ \t]*(?:(?:basic|bearer)[ \t]+)?
+    (?:(?P<quote>\\?["'`])(?P<quoted>(?:(?!(?P=quote))(?:\\.|[^\\\n])){6,})
+    |(?P<bare>(?:(?![,;&][\w.-]{1,40}[:=])[^\s"'`]){6,}))""", re.IGNORECASE | re.VERBOSE)
+_ASSIGN = re.compile("[:=]")
+_CLOSING = ".,:;)]}>"
 SURROUNDINGS = 400
 #: Share of a string's length that it must add to the compressed text.
 NOVEL_FROM = 0.85
+#: Compressed sizes are whole bytes, so a short value may add this much less than the second share of its length.
+ROUNDING, SHORT_NOVEL_FROM = 1, 0.95
 IDENTIFIERS = (
     "access_key secret_key private_key public_key api_key client_id client_secret access_token refresh_token "
     "authorization bearer password username credentials certificate signature configuration environment "
@@ -56,6 +71,24 @@ class Novelty:
         return (len(self.compressor.compress(around + own)) - len(self.compressor.compress(around))) / len(own)
 
 
+def _assigned_values(text, sure, novelty):
+    """(start, end) of values assigned to a sensitive name that are novel, or that a span in ``sure`` covers in part."""
+    for sign in _ASSIGN.finditer(text):
+        at = sign.start()
+        m = NAME.search(text[max(0, at - NAME_CHARS) : at].lower()) and VALUE.match(text, at)
+        if not m:
+            continue
+        start, end = m.span("quoted" if m["quote"] else "bare")
+        if not m["quote"]:
+            end = start + len(m["bare"].rstrip(_CLOSING))
+        if end - start < MIN_VALUE or any(a <= start and end <= b for a, _, b in sure):
+            continue
+        # Where a pattern stopped at a character that it does not know, the rest of the word is secret too.
+        cut_short = any(a < end and start < b for a, _, b in sure) and not re.search(r"\s", text[start:end])
+        if cut_short or novelty.added(text, start, end) >= min(NOVEL_FROM, SHORT_NOVEL_FROM - ROUNDING / (end - start)):
+            yield start, end
+
+
 def find_secrets(text, novelty):
     """(start, kind number, end) of every secret in ``text``, in order; positions count characters."""
     found = []
@@ -64,6 +97,8 @@ def find_secrets(text, novelty):
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEXADECIMAL.finditer(text)]
+    if ":" in text or "=" in text:
+        found += [(start, 3, end) for start, end in _assigned_values(text, list(found), novelty)]
     if _DIGIT.search(text) and SENSITIVE.search(text):
         sure = list(found)
         for m in CANDIDATE.finditer(text):
