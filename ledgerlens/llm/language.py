@@ -6,6 +6,9 @@ arrays, shared by all languages: one search finds the log-probabilities in every
 language.  A text gets the language that encodes it in the fewest bits per
 character; a logistic curve over the lead turns that into a score, below which
 an answer can be rejected.
+
+Models that outgrow one machine's memory stay distributed tables of the same
+probabilities, which scoring joins with the n-grams of the texts.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ import regex
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import textblocks as tb
-from ledgerlens.llm.training import fit_calibration, sigmoid
+from ledgerlens.llm.training import fit_calibration
+from ledgerlens.session import checkpoint
 
 ORDER = 4
-#: N-grams that a model may hold, the most frequent ones of all languages together.
-MODEL_GRAMS = 1_000_000
+#: Models of up to so many (language, n-gram) rows are broadcast as arrays; larger ones are joined as tables.
+BROADCAST_GRAMS = 1_000_000
 #: Texts, picked by a hash of doc_id, on which scores are calibrated.
 CALIBRATION_ROWS = 2000
 UNDETERMINED = "und"
@@ -43,6 +47,16 @@ class LanguageModel(NamedTuple):
     offset: float
 
 
+class LanguageTables(NamedTuple):
+    """The same as tables: for each order from 1 (lang, gram, log) and (lang, context, backoff)."""
+
+    languages: list
+    logs: list
+    backoffs: list
+    slope: float
+    offset: float
+
+
 def _symbols(texts):
     """Lower-case characters of a list of texts as one array, with where each text begins."""
     lowered = [(t or "").lower() for t in texts]
@@ -90,6 +104,14 @@ def _slices(column, limit=tb.SLICE_BYTES):
         yield found
 
 
+def _gram_counts(texts):
+    """Distinct n-grams of a list of texts, and how often each occurs."""
+    grams, owner, which, _ = _word_grams(_symbols(texts))
+    distinct, at = np.unique(grams, return_inverse=True)
+    counts = np.bincount(at, np.bincount(which)[owner]) if len(grams) else np.zeros(0)
+    return distinct.astype(np.int64), counts.astype(np.int64)
+
+
 def _count(batches):
     """N-grams and their counts by language, once for each slice of texts."""
     for batch in batches:
@@ -97,12 +119,9 @@ def _count(batches):
         for lang in sorted(set(langs)):
             own = batch.column("text").filter(pa.array(langs == lang))
             for texts in _slices(own, 4 * tb.SLICE_BYTES):
-                grams, owner, which, _ = _word_grams(_symbols(texts))
-                distinct, at = np.unique(grams, return_inverse=True)
-                counts = np.bincount(at, np.bincount(which)[owner]) if len(grams) else np.zeros(0)
+                grams, counts = _gram_counts(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(distinct), pa.string()), pa.array(distinct.astype(np.int64)),
-                     pa.array(counts.astype(np.int64))], ["lang", "gram", "n"])
+                    [pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
 
 
 def _by_context(grams, values):
@@ -199,76 +218,139 @@ def _bits(texts, model: LanguageModel):
     return total
 
 
-def _leads(bits):
-    """How many bits per character the best language is ahead of the next."""
-    return np.partition(bits, 1, axis=1)[:, 1] - bits.min(axis=1) if bits.shape[1] > 1 else np.ones(len(bits))
+def _best(languages):
+    """The language with the fewest ``bits`` and how many bits per character it is ahead of the next, as columns."""
+    fewest = F.array_min("bits")
+    best = F.element_at(F.array(*map(F.lit, languages)), F.array_position("bits", fewest).cast("int"))
+    return best, F.array_sort("bits")[1] - fewest if len(languages) > 1 else F.lit(1.0)
+
 
+def _last(gram, order):
+    """The last ``order`` characters of an n-gram column."""
+    return F.col(gram).bitwiseAND(F.lit((1 << int(_BITS) * order) - 1))
 
-def train_languages(documents, max_grams=MODEL_GRAMS) -> LanguageModel | None:
+
+def _build_tables(counted):
+    """What :func:`_build` computes, as tables."""
+    levels = [counted]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = levels[0].select("lang", _last("gram", order).alias("gram"))
+        levels.insert(0, checkpoint(shorter.groupBy("lang", "gram").agg(F.count("*").alias("n")), "language-counts"))
+    logs, backoffs = [], []
+    for order, own in enumerate(levels, 1):
+        own = own.withColumn("context", F.shiftright("gram", int(_BITS)))
+        contexts = own.groupBy("lang", "context").agg(
+            F.sum("n").alias("total"), (DISCOUNT * F.count("*") / F.sum("n")).alias("rest"))
+        own = own.join(contexts, ["lang", "context"])
+        if logs:
+            lower = logs[-1].select("lang", F.col("gram").alias("shorter"), F.pow(F.lit(2.0), "log").alias("below"))
+            own = own.withColumn("shorter", _last("gram", order - 1)).join(lower, ["lang", "shorter"])
+        else:
+            own = own.withColumn("below", F.lit(1 / 32768))
+        log = F.log2((F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.col("below"))
+        logs.append(checkpoint(own.select("lang", "gram", log.alias("log")), "language-logs"))
+        backoffs.append(checkpoint(contexts.select("lang", "context", F.log2("rest").alias("backoff")), "language-backoffs"))
+    languages = sorted(r.lang for r in backoffs[0].select("lang").collect())
+    return LanguageTables(languages, logs, backoffs, 1.0, 0.0)
+
+
+def _joined_logs(grams, model: LanguageTables):
+    """For each of the distinct ``grams`` its log-probabilities, in the order of the model's languages."""
+    spark = grams.sparkSession
+    rows = grams.crossJoin(F.broadcast(spark.createDataFrame([(lang,) for lang in model.languages], "lang string")))
+    rows = rows.withColumn("found", F.lit(-15.0))
+    for order, (logs, backoffs) in enumerate(zip(model.logs, model.backoffs), 1):
+        rows = (rows.withColumn("part", _last("gram", order)).withColumn("context", F.shiftright("part", int(_BITS)))
+                .join(logs.withColumnRenamed("gram", "part"), ["lang", "part"], "left")
+                .join(backoffs, ["lang", "context"], "left")
+                .select("lang", "gram", F.coalesce("log", F.coalesce("backoff", F.lit(0.0)) + F.col("found")).alias("found")))
+    by_language = [F.sum(F.when(F.col("lang") == lang, F.col("found"))) for lang in model.languages]
+    return rows.groupBy("gram").agg(F.array(*by_language).alias("logs"))
+
+
+def _with_bits(documents, model):
+    """doc_id, lang, silent (no letter) and bits per character in each language of every document."""
+    columns = documents.select(F.col("doc_id").cast("long"), "lang", "text")
+    if isinstance(model, LanguageModel):
+        shared = documents.sparkSession.sparkContext.broadcast(model)
+
+        def measure(batches):
+            for batch in batches:
+                first = 0
+                for texts in _slices(batch.column("text")):
+                    own = batch.slice(first, len(texts))
+                    first += len(texts)
+                    yield pa.RecordBatch.from_arrays(
+                        [own.column("doc_id"), own.column("lang"), _silent(texts), pa.array(list(_bits(texts, shared.value)))],
+                        ["doc_id", "lang", "silent", "bits"])
+
+        return columns.mapInArrow(measure, "doc_id long, lang string, silent boolean, bits array<double>")
+
+    def count(batches):
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            grams, counts = zip(*(_gram_counts([t]) for t in texts)) if texts else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("doc_id"), batch.column("lang"), _silent(texts),
+                 pa.array(grams, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int64()))],
+                ["row", "doc_id", "lang", "silent", "grams", "counts"])
+
+    # Ids may repeat or be null, so rows are numbered; the stored table keeps the numbers.
+    counted = checkpoint(columns.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        count, "row long, doc_id long, lang string, silent boolean, grams array<long>, counts array<long>"), "language-texts")
+    held = (counted.select("row", F.explode(F.arrays_zip("grams", "counts")).alias("g"))
+            .select("row", F.col("g.grams").alias("gram"), F.col("g.counts").alias("n")))
+    logs = _joined_logs(held.select("gram").distinct(), model)
+    bits = F.array(*(-F.sum(F.col("n") * F.col("logs")[k]) / F.sum("n") for k in range(len(model.languages))))
+    found = held.join(logs, "gram").groupBy("row").agg(bits.alias("bits"))
+    nothing = F.array_repeat(F.lit(0.0), len(model.languages))
+    return counted.join(found, "row", "left").select("doc_id", "lang", "silent", F.coalesce("bits", nothing).alias("bits"))
+
+
+def _silent(texts):
+    return pa.array([_LETTER.search(t or "") is None for t in texts], pa.bool_())
+
+
+def train_languages(documents, broadcast_grams=BROADCAST_GRAMS) -> LanguageModel | LanguageTables | None:
     """Fit models to every text of ``documents`` (columns doc_id, text, lang) whose lang is not null.
 
     None if there is no such text with a word.
     """
     known = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    counted = (known.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
-               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-               .orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toArrow())
-    if not counted.num_rows:
+    counted = checkpoint(known.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
+                         .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-counts")
+    size = counted.count()
+    if not size:
         return None
-    rows = {"lang": np.array(counted["lang"].to_pylist(), object), "n": counted["n"].to_numpy(),
-            "gram": counted["gram"].to_numpy().astype(np.uint64)}
-    model = _build(rows)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def judge(batches):
-        names = np.array(shared.value.languages, object)
-        for batch in batches:
-            for texts, langs in zip(_slices(batch.column("text")), _split(batch.column("lang"), batch.column("text"))):
-                bits = _bits(texts, shared.value)
-                right = names[bits.argmin(axis=1)] == np.array(langs, object)
-                yield pa.RecordBatch.from_arrays([pa.array(_leads(bits)), pa.array(right.astype(bool))], ["lead", "right"])
-
+    if size <= broadcast_grams:
+        rows = counted.toArrow()
+        model = _build({"lang": np.array(rows["lang"].to_pylist(), object), "n": rows["n"].to_numpy(),
+                        "gram": rows["gram"].to_numpy().astype(np.uint64)})
+    else:
+        model = _build_tables(counted)
+    best, lead = _best(model.languages)
     sample = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS).distinct()
-    found = (known.join(F.broadcast(sample), "doc_id").select("text", "lang")
-             .mapInArrow(judge, "lead double, right boolean").toPandas())
+    found = (_with_bits(known.join(F.broadcast(sample), "doc_id"), model)
+             .select(lead.alias("lead"), (best == F.col("lang")).alias("right")).toPandas())
     # One made-up tie that is wrong keeps the curve rising where every answer was right.
     slope, offset = fit_calibration([*found["lead"], 0.0], [*found["right"], False])
     return model._replace(slope=max(slope, 0.0), offset=offset)
 
 
-def _split(column, texts):
-    """Another column in the same slices as the texts."""
-    values, first = column.to_pylist(), 0
-    for own in _slices(texts):
-        yield values[first : first + len(own)]
-        first += len(own)
-
-
-def identify_languages(documents, model: LanguageModel | None, reject_below=0.0):
+def identify_languages(documents, model: LanguageModel | LanguageTables | None, reject_below=0.0):
     """One row per document: doc_id, lang_pred and score (0 to 1, the chance that lang_pred is right).
 
     ``und`` with score 0 if the text is null or has no letter, if there is no
     model, or if the score is under ``reject_below``.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def judge(batches):
-        model = shared.value
-        names = np.array(model.languages if model else [UNDETERMINED], object)
-        for batch in batches:
-            preds, scores = [np.zeros(0, object)], [np.zeros(0)]
-            for texts in _slices(batch.column("text")):
-                bits = _bits(texts, model) if model else np.zeros((len(texts), 1))
-                score = sigmoid(model.slope * _leads(bits) + model.offset) if model else np.zeros(len(texts))
-                silent = np.array([_LETTER.search(t or "") is None for t in texts], bool)
-                preds.append(np.where(silent | (score < reject_below), UNDETERMINED, names[bits.argmin(axis=1)]))
-                scores.append(np.where(silent, 0.0, score))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.concatenate(preds), pa.string()), pa.array(np.concatenate(scores))],
-                ["doc_id", "lang_pred", "score"])
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        judge, "doc_id long, lang_pred string, score double")
+    if model is None:
+        return documents.select(F.col("doc_id").cast("long"), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    best, lead = _best(model.languages)
+    score = 1 / (1 + F.exp(-(float(model.slope) * lead + float(model.offset))))
+    texts = documents.select("doc_id", "text", F.lit(None).cast("string").alias("lang"))
+    return _with_bits(texts, model).select("doc_id", "silent", best.alias("best"), score.alias("score")).select(
+        "doc_id", F.when(F.col("silent") | (F.col("score") < reject_below), UNDETERMINED).otherwise(F.col("best")).alias("lang_pred"),
+        F.when(F.col("silent"), 0.0).otherwise(F.col("score")).alias("score"))
 
 
 def languages(spark, data_dir):

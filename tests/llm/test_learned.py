@@ -37,6 +37,22 @@ def test_language_on_held_out_documents(spark):
     assert share(scored, F.col("lang") == F.col("lang_pred")) > 0.97
 
 
+def test_rare_languages_keep_their_ngrams_in_joined_tables(spark):
+    # Two invented languages; the second has few texts, and all its n-grams are rarer than those of the first.
+    rng = random.Random(8)
+    texts = [sentence(rng, 40) for _ in range(60)] + [sentence(rng, 40, "αβγδεζηθικλμ") for _ in range(4)]
+    documents = odd_documents(spark, texts).withColumn(
+        "lang", F.when(F.col("doc_id") >= 160, "yy").when(F.col("doc_id") >= 100, "xx"))
+    answers = []
+    for limit in (10, 1_000_000):
+        model = language.train_languages(documents, limit)
+        assert isinstance(model, language.LanguageTables) == (limit == 10)
+        found = language.identify_languages(documents, model).collect()
+        answers.append(sorted((r.doc_id or 0, r.lang_pred, round(r.score, 3)) for r in found))
+    assert answers[0] == answers[1] and len(found) == documents.count()
+    assert {r.lang_pred for r in found if (r.doc_id or 0) >= 160} == {"yy"}
+
+
 def test_quality_keeps_good_documents(spark):
     labels = spark.read.parquet(f"{DATA}/labels.parquet").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1)
     documents = spark.read.parquet(f"{DATA}/documents.parquet")
