@@ -6,10 +6,9 @@ A turn is rendered as::
     text
     </turn>
 
-Every turn is read back after rendering.  Where the result differs from the
-source, because the text holds ``###`` or ``</turn>``, each of these gets a
-backslash in front, which reading removes again.  A text that already has
-backslashes there also differs, and gets one more.  Only built-in functions are
+Where a text would not read back unchanged, because it holds ``###`` or
+``</turn>``, each of these gets a backslash in front, which reading removes
+again.  A text that already has backslashes there gets one more.  Only built-in functions are
 used.
 """
 
