@@ -3,6 +3,8 @@
     python -m ledgerlens.cli wide-workbooks --data DIR --out DIR
     python -m ledgerlens.cli long-ledger --data DIR --out DIR [--format csv|parquet]
     python -m ledgerlens.cli land-workbooks --data INBOX --out TABLE [--kind ledger|balances]
+    python -m ledgerlens.cli publish-workbooks --data INBOX --out DIR --districts TABLE --ledger NAME --balances NAME
+    python -m ledgerlens.cli load-dimensions --data DOCUMENT --out DIR
     python -m ledgerlens.cli live --data PAYMENT_FOLDER --out DIR
     python -m ledgerlens.cli reports --data FACTS_TABLE --out DIR [--district D] [--month M] [--sector S] [--regime R]
 """
@@ -33,19 +35,25 @@ def _stop_on_signal():
 
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerlens")
-    parser.add_argument("job", choices=["wide-workbooks", "long-ledger", "land-workbooks", "live", "reports"])
+    parser.add_argument("job", choices=["wide-workbooks", "long-ledger", "land-workbooks", "publish-workbooks",
+                                        "load-dimensions", "live", "reports"])
     parser.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="output folder (shared storage on a cluster)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None, help="Spark master; default: from the environment")
     parser.add_argument("--kind", default="ledger", choices=["ledger", "balances"],
                         help="land-workbooks: which workbook layout the folder holds")
+    parser.add_argument("--ledger", action="append", default=[], metavar="NAME",
+                        help="publish-workbooks: a ledger workbook that must be present (repeatable)")
+    parser.add_argument("--balances", action="append", default=[], metavar="NAME",
+                        help="publish-workbooks: a balance workbook that must be present (repeatable)")
+    parser.add_argument("--districts", metavar="TABLE", help="publish-workbooks: the table of district names")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
                         help="extra Spark setting (repeatable)")
     for key in ("district", "month", "sector", "regime"):
         parser.add_argument(f"--{key}", default=None, help=f"reports: slice filter on {key}")
     parser.add_argument("--saved-map", default=None, metavar="PATH",
-                        help="wide-workbooks: continue the id map of an earlier run (stable pseudonyms)")
+                        help="wide-workbooks, publish-workbooks: continue the id map of an earlier run (stable pseudonyms)")
     parser.add_argument("--map-key-env", default=None, metavar="NAME",
                         help="environment variable holding the key that encrypts raw ids in the saved map")
     args = parser.parse_args(argv)
@@ -54,7 +62,7 @@ def main(argv=None) -> int:
     from pyspark.sql import SparkSession
 
     from ledgerlens import schemas
-    from ledgerlens.jobs import dashboard, feed, long_ledger, wide_workbooks
+    from ledgerlens.jobs import dashboard, dimensions, feed, long_ledger, wide_workbooks
     from ledgerlens.sources.files import write_table
     from ledgerlens.sources.workbooks import read_workbooks
 
@@ -85,6 +93,16 @@ def main(argv=None) -> int:
             schema = schemas.NAC_UPL_WIDE if args.kind == "ledger" else schemas.POCHTA_BALANCES
             written = write_table(read_workbooks(spark, args.data, schema), args.out, args.format).first()
             log.info("landed %d workbook lines (%d bytes) at %s", written.rows, written.bytes, args.out)
+        elif args.job == "publish-workbooks":
+            if not args.districts:
+                raise ValueError("--districts names no table")
+            wide_workbooks.publish_wide_workbooks(spark, args.data, args.ledger, args.balances,
+                                                  spark.read.parquet(args.districts), args.out, map_key, args.saved_map)
+            log.info("published ledger and balances in %s/published", args.out)
+        elif args.job == "load-dimensions":
+            loaded = dimensions.load_dimension_tables(spark, args.data, args.out)
+            log.info("loaded rows per dimension: %s",
+                     {r["dimension"]: r["count"] for r in loaded.groupBy("dimension").count().collect()})
         elif args.job == "reports":
             slicing = {k: getattr(args, k) for k in ("district", "month", "sector", "regime")}
             names = dashboard.publish_slice_reports(spark, args.data, args.out, args.format, **slicing)

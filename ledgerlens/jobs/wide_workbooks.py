@@ -1,4 +1,4 @@
-"""Jobs over the landed workbooks: ``nac_upl_wide``, ``pochta_balances`` and ``districts``.
+"""Jobs over monthly workbooks, as files or landed: ``nac_upl_wide``, ``pochta_balances`` and ``districts``.
 
 The pseudonym map is kept under ``private/`` of the run folder, apart from
 the ``published/`` tables.
@@ -12,12 +12,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
+from ledgerlens import schemas
 from ledgerlens.operators import prepare, quality
 from ledgerlens.plans import wide_workbooks as wide_plan
 from ledgerlens.session import run_folder
 from ledgerlens.sources.files import read_table, write_table
 from ledgerlens.sources.id_maps import read_id_map, write_id_map
+from ledgerlens.sources.staging import published_together, require_unpublished
 from ledgerlens.sources.tables import load, table_path
+from ledgerlens.sources.workbooks import read_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -134,30 +137,27 @@ def _check_inputs(spark, data_dir):
             raise FileNotFoundError(f"missing input table {table_path(data_dir, name)}") from err
 
 
-def _run(spark, data_dir, out, map_key=None, saved_map=None):
-    """The whole wide-workbook job; returns (ledger, balances, findings, summary).
+def _publish(spark, wide, pochta, districts, map_path, folder, fmt="parquet", map_key=None, saved_map=None):
+    """Save the id map, write both tables into ``folder`` and audit them; returns (ledger, balances, findings).
 
     With ``saved_map`` (the folder of an earlier run's map) ids keep their
     pseudonyms and new ids are numbered after it, ledger lines first.
     """
-    _check_inputs(spark, data_dir)
-    wide, pochta = _wide(spark, data_dir), _pochta(spark, data_dir)
-    districts = load(spark, data_dir, "districts")
     # The map is saved apart, and read from there while the tables are built.
-    path = f"{out}/private/id_map"
     if saved_map:
         previous = read_id_map(spark, saved_map, map_key).select("raw_id", "seq", "taxpayer_id")
         first = previous.unionByName(wide_plan.new_ledger_entries(previous, wide, key=map_key))
     else:
         first = wide_plan.first_seen_map(wide, key=map_key)
-    write_id_map(first, path, map_key)
-    ledger_map = read_id_map(spark, path, map_key)
-    write_table(wide_plan.ingest_wide_ledger(wide, ledger_map, districts), f"{out}/published/ledger", measure=False)
-    write_id_map(wide_plan.new_balance_entries(ledger_map, pochta, key=map_key), path, map_key, mode="append")
-    full_map = read_id_map(spark, path, map_key)
-    write_table(wide_plan.ingest_balances(pochta, full_map, districts), f"{out}/published/balances", measure=False)
-    ledger = read_table(spark, f"{out}/published/ledger")
-    balances = read_table(spark, f"{out}/published/balances")
+    write_id_map(first, map_path, map_key)
+    ledger_map = read_id_map(spark, map_path, map_key)
+    ledger = wide_plan.ingest_wide_ledger(wide, ledger_map, districts)
+    write_table(ledger, f"{folder}/ledger", fmt, measure=False)
+    write_id_map(wide_plan.new_balance_entries(ledger_map, pochta, key=map_key), map_path, map_key, mode="append")
+    balances = wide_plan.ingest_balances(pochta, read_id_map(spark, map_path, map_key), districts)
+    write_table(balances, f"{folder}/balances", fmt, measure=False)
+    ledger = read_table(spark, f"{folder}/ledger", fmt, ledger.schema)
+    balances = read_table(spark, f"{folder}/balances", fmt, balances.schema)
     findings = (wide_plan.quality_findings("ledger", ledger)
                 .unionByName(wide_plan.quality_findings("balances", balances)))
     try:
@@ -167,9 +167,39 @@ def _run(spark, data_dir, out, map_key=None, saved_map=None):
             log.warning("wide workbook audit: %s %s %s = %s", row.dataset, row.check, row.subject, row.value)
     except Exception as err:  # an audit never fails the run
         log.warning("wide workbook audit could not run: %s", err)
+    return ledger, balances, findings
+
+
+def _run(spark, data_dir, out, map_key=None, saved_map=None):
+    """The whole job over landed workbook lines; returns (ledger, balances, findings, summary)."""
+    _check_inputs(spark, data_dir)
+    ledger, balances, findings = _publish(
+        spark, _wide(spark, data_dir), _pochta(spark, data_dir), load(spark, data_dir, "districts"),
+        f"{out}/private/id_map", f"{out}/published", map_key=map_key, saved_map=saved_map)
     return ledger, balances, findings, wide_plan.run_summary(ledger, balances)
 
 
+def publish_wide_workbooks(spark, inbox, ledger_files, balance_files, districts, out_dir, map_key=None, saved_map=None):
+    """Turn the named workbooks of folder ``inbox`` into two headed CSV tables; returns their rows in one table.
+
+    Nothing is written if a named workbook is missing or ``out_dir`` already holds a publication.  The tables,
+    ``published/ledger`` and ``published/balances``, appear together once both are written; the id map is kept in
+    ``private/``.  The run's counts, totals and collection percentage go to the log.
+
+    Workbooks are parsed once to number the ids and once to publish, so that no raw id is stored outside the map.
+    """
+    published = f"{out_dir}/published"
+    require_unpublished(spark, published)
+    wide = read_workbooks(spark, inbox, schemas.NAC_UPL_WIDE, files=ledger_files)
+    pochta = read_workbooks(spark, inbox, schemas.POCHTA_BALANCES, files=balance_files)
+    with published_together(spark, published) as folder:
+        ledger, balances, _ = _publish(spark, wide, pochta, districts, f"{out_dir}/private/id_map", folder, "csv",
+                                       map_key, saved_map)
+        log.info("run summary: %s", wide_plan.run_summary(ledger, balances).first().asDict())
+    return wide_plan.stack_published(read_table(spark, f"{published}/ledger", "csv", ledger.schema),
+                                     read_table(spark, f"{published}/balances", "csv", balances.schema))
+
+
 def wide_ledger_quality_report(spark, data_dir):
     """Audit findings of both wide-workbook outputs."""
     _, _, findings, _ = _run(spark, data_dir, run_folder(spark, "wide-audit"))

@@ -128,6 +128,14 @@ def quality_findings(dataset: str, table: DataFrame, k=K.DEFAULT_K) -> DataFrame
         F.lit(dataset).alias("dataset"), "check", "subject", "value")
 
 
+def stack_published(ledger: DataFrame, balances: DataFrame) -> DataFrame:
+    """The rows of both published tables, named by ``dataset``; columns that a table lacks are null."""
+    return (ledger.withColumn("dataset", F.lit("ledger"))
+            .unionByName(balances.withColumn("dataset", F.lit("balances")), allowMissingColumns=True)
+            .select("dataset", "JSHSHIR", "NS10_CODE", "NS11_CODE", "NA2_CODE", "DISTRICT_NAME", "YEAR", "MONTH", "NAC",
+                    "UPL", "QARZDORLIK", "PENYA"))
+
+
 def run_summary(ledger_out: DataFrame, balances_out: DataFrame) -> DataFrame:
     """Counts, totals and collection percentage of one run (one row)."""
     led = ledger_out.agg(

@@ -144,30 +144,40 @@ def _typed(col: str, dtype):
     return text.cast(dtype).alias(col)
 
 
+def _literal(name: str) -> str:
+    """A file name with the characters escaped that file systems read as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
+
+
 def read_workbooks(spark: SparkSession, folder: str, schema: StructType, pattern="*.xlsx",
-                   required_files=()) -> DataFrame:
-    """One row per data row of the first sheet of every workbook in ``folder``.
+                   required_files=(), files=None) -> DataFrame:
+    """One row per data row of the first sheet of every workbook in ``folder``, or only of the named ``files``.
 
     ``schema`` lists ``source_file``, ``source_row`` and the header columns
     with their types; header columns missing from a workbook read as null.
-    Raises ``FileNotFoundError`` for a missing folder or a missing
-    ``required_files`` entry; an unreadable workbook fails the job.
+    Raises ``FileNotFoundError`` for a missing folder or a missing entry of
+    ``required_files`` or ``files``; an unreadable workbook fails the job.
     """
+    required_files = (*required_files, *(files or ()))
     try:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+        found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     except AnalysisException as err:
         raise FileNotFoundError(f"workbook folder not found: {folder}") from err
     if required_files:
         # Only the missing names come back, so the check is bounded by the list.
         wanted = spark.createDataFrame([(n,) for n in required_files], "name string")
-        present = files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name"))
+        present = found.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name"))
         missing = sorted(r.name for r in wanted.join(present, "name", "left_anti").collect())
         if missing:
             raise FileNotFoundError(f"missing workbooks: {', '.join(missing)}")
+    if files is not None:
+        if not files:
+            raise ValueError("no workbook is named")
+        found = spark.read.format("binaryFile").load([f"{folder.rstrip('/')}/{_literal(name)}" for name in dict.fromkeys(files)])
     header_cols = [f.name for f in schema.fields if f.name not in ("source_file", "source_row")]
     text_schema = StructType([StructField("source_file", StringType()), StructField("source_row", LongType())]
                              + [StructField(c, StringType()) for c in header_cols])
-    parsed = files.select("path", "content").mapInArrow(_parser(header_cols), text_schema)
+    parsed = found.select("path", "content").mapInArrow(_parser(header_cols), text_schema)
     return parsed.select("source_file", "source_row",
                          *[_typed(f.name, f.dataType) for f in schema.fields
                            if f.name not in ("source_file", "source_row")])

@@ -196,9 +196,9 @@ def test_numeric_ids_become_exact_digit_strings(spark):
     assert got == ["90015640784045", "1", "-2", "0", None, None, None, "100000000000000000000", "12345678901234"]
 
 
-def test_enrich_uses_caller_assignments(spark):
-    from ledgerlens.plans.enrich import enrich_facts
-    # Made-up published rows, balances and assignments for the test.
+def test_enrich_uses_the_latest_assignment(spark):
+    from ledgerlens.plans.enrich import enrich_facts, latest_assignments
+    # Made-up published rows, balances and register entries for the test.
     published = spark.createDataFrame([
         ("YTT_000001", 26, 2601, 100, 1, D(100), D(90), 2026, "D1", "a", 1),
         ("YTT_000001", 26, 2601, 46, 2, D(100), D(90), 2026, "D1", "a", 2),
@@ -211,12 +211,13 @@ def test_enrich_uses_caller_assignments(spark):
     districts = spark.createDataFrame([(2601, "D1", 1000, 1.0, 10, 5.5, None, None)], DISTRICTS)
     taxes = spark.createDataFrame([(100, "T100", 1.0, None), (46, "T46", 1.0, None)],
                                   "code long, name string, share double, rate string")
-    assignments = spark.createDataFrame([("YTT_000001", 2, 1, "Yangi (< 1 yil)")],
-                                        "JSHSHIR string, sector_id long, regime_id long, tenure string")
+    register = spark.createDataFrame([(1, "YTT_000001", 3, 1, "Tajribali (5+ yil)"), (3, "YTT_000001", 2, 1, "Yangi (< 1 yil)"),
+                                      (2, "YTT_000001", None, None, None), (4, None, 2, 1, "Yangi (< 1 yil)")],
+                                     "entry_no long, JSHSHIR string, SECTOR_ID long, REGIME_ID long, YTT_AGE string")
     sectors = spark.createDataFrame([(2, "Savdo", 1.0, 1.0)], "id long, name string, share double, avg_revenue double")
     regimes = spark.createDataFrame([(1, "Umumiy", None, 1.0)], "id long, name string, limit string, share double")
-    rows = {r.line_no: r for r in enrich_facts(published, districts, taxes, balances, assignments,
-                                               sectors, regimes).collect()}
+    rows = {r.line_no: r for r in enrich_facts(published, districts, taxes, balances,
+                                               latest_assignments(register, sectors, regimes)).collect()}
     assert sorted(rows) == [1, 2, 3, 4]
     first = rows[1]
     assert (first.SECTOR_NAME, first.REGIME_NAME, first.YTT_AGE) == ("Savdo", "Umumiy", "Yangi (< 1 yil)")

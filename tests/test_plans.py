@@ -65,17 +65,18 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "FISH" not in read and "YTT_AGE" not in read and "TAX_NAME" not in read
 
 
-def test_dimension_broadcast_is_size_checked(spark):
-    facts = spark.range(1000).withColumnRenamed("id", "code")
-    small = spark.range(10).withColumnRenamed("id", "code")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_district_names_are_broadcast_only_while_small(spark):
+    facts = spark.range(1000).withColumnRenamed("id", "NS11_CODE")
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")
     try:
-        assert "BroadcastHashJoin" in _plan(facts.join(lookup.small_dimension(small), "code"))
-        big = spark.range(500).withColumnRenamed("id", "code")
-        assert "BroadcastHashJoin" not in _plan(facts.join(lookup.small_dimension(big, limit=100), "code"))
+        for size, broadcast in ((10, True), (5000, False)):
+            districts = spark.range(size).selectExpr("id AS code", "cast(id AS string) AS name")
+            assert ("BroadcastHashJoin" in _plan(lookup.lookup_district(facts, districts))) == broadcast
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        for k, v in previous.items():
+            spark.conf.set(k, v)
 
 
 def _rows(df):
