@@ -28,8 +28,8 @@ SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
 #: The token id that ends every document.
 END_ID = 0
-#: Words whose token ids a worker remembers.
-CACHED = 400_000
+#: A worker remembers the token ids of its latest words: up to twice as many.
+CACHED = 450_000
 # Python splits words at these characters; the tokenizer does not.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 
@@ -43,13 +43,18 @@ class WordIds(dict):
     def __init__(self, vocabulary):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.older = {}
 
     def encode(self, text):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word):
-        if len(self) >= CACHED:
+        if len(self) >= CACHED:  # words that are used again move on from the older half, the rest are dropped
+            self.older = dict(self)
             self.clear()
+        if (known := self.older.get(word)) is not None:
+            self[word] = known
+            return known
         # In plain Latin text, letter case is dropped and a mark after a letter is a token of its own.
         if "<" in word or max(word) > "\xff":
             ids = self.encode(word)
