@@ -11,7 +11,9 @@ own length is a secret.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from hashlib import sha256
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -38,6 +40,9 @@ VALUE = re.compile(
     r"""(?::[ \t]*[\w.]{1,40}[ \t]+=|[:=]=?>?)(?!:|//)[ \t]*(?:(?:basic|bearer)[ \t]+)?
     (?:(?P<quote>\\?["'`])(?P<quoted>(?:(?!(?P=quote))(?:\\.|[^\\\n])){6,})
     |(?P<bare>(?:(?![,;&][\w.-]{1,40}[:=])[^\s"'`]){6,}))""", re.IGNORECASE | re.VERBOSE)
+#: Of values longer than this that end at the same place, each one measured is at most half as long as the one before.
+LONG_VALUE = 1000
+_NEAR = 64  # characters after a sign that tell where its value begins
 _ASSIGN = re.compile("[:=]")
 _CLOSING = ".,:;)]}>"
 SURROUNDINGS = 400
@@ -71,22 +76,49 @@ class Novelty:
         return (len(self.compressor.compress(around + own)) - len(self.compressor.compress(around))) / len(own)
 
 
+class Spans:
+    """Answers in logarithmic time whether some of many spans (start, kind number, end) covers or touches a stretch."""
+
+    def __init__(self, found):
+        found = sorted(found)
+        self.starts = [start for start, _, _ in found]
+        self.reach = [0, *accumulate((end for _, _, end in found), max)]
+
+    def cover(self, start, end):
+        return self.reach[bisect_right(self.starts, start)] >= end
+
+    def touch(self, start, end):
+        return self.reach[bisect_left(self.starts, end)] > start
+
+
 def _assigned_values(text, sure, novelty):
     """(start, end) of values assigned to a sensitive name that are novel, or that a span in ``sure`` covers in part."""
+    run = measured = 0  # where the last value without quotes ends, and the length of the last one measured there
     for sign in _ASSIGN.finditer(text):
         at = sign.start()
-        m = NAME.search(text[max(0, at - NAME_CHARS) : at].lower()) and VALUE.match(text, at)
+        if not NAME.search(text[max(0, at - NAME_CHARS) : at].lower()):
+            continue
+        # Values that begin inside the last one end where it does, so they aren't read to their end again.
+        inside = run - at > _NEAR
+        m = VALUE.match(text, at, at + _NEAR if inside else len(text))
         if not m:
             continue
         start, end = m.span("quoted" if m["quote"] else "bare")
         if not m["quote"]:
-            end = start + len(m["bare"].rstrip(_CLOSING))
-        if end - start < MIN_VALUE or any(a <= start and end <= b for a, _, b in sure):
+            if not inside and end != run:
+                run, measured = end, 2 * len(text)
+            end = run
+            while end > start and text[end - 1] in _CLOSING:
+                end -= 1
+        if end - start < MIN_VALUE or sure.cover(start, end):
             continue
         # Where a pattern stopped at a character that it does not know, the rest of the word is secret too.
-        cut_short = any(a < end and start < b for a, _, b in sure) and not re.search(r"\s", text[start:end])
-        if cut_short or novelty.added(text, start, end) >= min(NOVEL_FROM, SHORT_NOVEL_FROM - ROUNDING / (end - start)):
+        if sure.touch(start, end) and not (m["quote"] and re.search(r"\s", text[start:end])):
             yield start, end
+        elif m["quote"] or end - start <= max(LONG_VALUE, measured // 2):
+            measured = measured if m["quote"] else end - start
+            if novelty.added(text, start, end) >= min(NOVEL_FROM, SHORT_NOVEL_FROM - ROUNDING / (end - start)):
+                yield start, end
 
 
 def find_secrets(text, novelty):
@@ -98,13 +130,13 @@ def find_secrets(text, novelty):
         found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEXADECIMAL.finditer(text)]
     if ":" in text or "=" in text:
-        found += [(start, 3, end) for start, end in _assigned_values(text, list(found), novelty)]
+        found += [(start, 3, end) for start, end in _assigned_values(text, Spans(found), novelty)]
     if _DIGIT.search(text) and SENSITIVE.search(text):
-        sure = list(found)
+        sure = Spans(found)
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
             if (_DIGIT.search(text, start, end) and SENSITIVE.search(text, max(0, start - CONTEXT_BEFORE), start)
-                    and not any(a < end and start < b for a, _, b in sure)
+                    and not sure.touch(start, end)
                     and novelty.added(text, start, end) >= NOVEL_FROM):
                 found.append((start, 3, end))
     return sorted(found)
