@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 #: Characters of an item for each edit that it may have.
 CHARS_PER_EDIT = 20
-#: Shorter items, after white space is reduced, are too common to tell anything and match nothing.
-MIN_ITEM = 20
+#: Items shorter than an edit's share must be found unchanged and as whole words.
+#: Items shorter than this are reported, but are too common to condemn a document.
+TELLING_CHARS = 10
 #: Items that are broadcast at once; larger benchmarks take several passes over the documents.
 BLOCK_ITEMS = 20_000
 
@@ -53,10 +54,10 @@ def distance_within(pattern, text, budget):
 
 
 class ItemFinder:
-    """Benchmark items, ready to be found in normalized texts."""
+    """Benchmark items of at least ``shortest`` characters, ready to be found in normalized texts."""
 
-    def __init__(self, items):
-        self.items = [(key, text, len(text) // CHARS_PER_EDIT) for key, text in items if len(text) >= MIN_ITEM]
+    def __init__(self, items, shortest=1):
+        self.items = [(key, text, len(text) // CHARS_PER_EDIT) for key, text in items if len(text) >= shortest]
         pieces = {}
         for number, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
@@ -74,6 +75,8 @@ class ItemFinder:
             for number, end in places:
                 key, item, budget = self.items[number]
                 start = at + 1 - end
+                if not budget and (text[max(0, start - 1) : start].isalnum() or text[at + 1 : at + 2].isalnum()):
+                    continue
                 # One window covers the neighbouring starts too, so finds of the same copy are measured once.
                 slot = start // (budget + 1)
                 if found.get(key, 1) == 0 or (number, slot) in tried:
@@ -99,7 +102,8 @@ def _blocks(benchmark):
 def find_benchmark_items(documents, benchmark):
     """One row per document and benchmark item that it holds: doc_id, item_id and edit distance.
 
-    Documents without any have no row.  Null texts, and items without an id, match nothing.
+    Documents without any have no row.  Null and empty texts, and items without an id, match nothing.  Rows of
+    either table that repeat give the same finds again, or once for an item.
     """
     def search(items):
         shared = documents.sparkSession.sparkContext.broadcast(items)
@@ -120,15 +124,15 @@ def find_benchmark_items(documents, benchmark):
     return reduce(lambda a, b: a.unionByName(b), map(search, _blocks(benchmark)))
 
 
-def drop_contaminated(documents, benchmark):
-    """The documents that hold no benchmark item, with all their columns."""
+def drop_contaminated(documents, benchmark, shortest=TELLING_CHARS):
+    """The documents that hold no benchmark item of at least ``shortest`` characters, with all their columns."""
     at = documents.columns.index("text")
 
     def search(documents, items):
         shared = documents.sparkSession.sparkContext.broadcast(items)
 
         def scan(batches):
-            finder = ItemFinder(shared.value)
+            finder = ItemFinder(shared.value, shortest)
             for batch in batches:
                 clean = [not finder.find(normalize(text)) for text in batch.column(at).to_pylist()]
                 yield batch.filter(pa.array(clean, pa.bool_()))
