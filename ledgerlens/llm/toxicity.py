@@ -36,6 +36,7 @@ HASH_BITS = 16
 #: Words of a document that decide its score, and the margin of harmless ones.
 DECIDING_WORDS = 4
 HARMLESS = -1.0
+#: Longer words are learned in overlapping pieces of this length.
 LONGEST_WORD = 64
 
 # Letters a-z are 1-26, the second bytes of accented letters fold into 27-31; all else is 0 and skipped.
@@ -160,12 +161,18 @@ def _highest(text, margins, n):
     return best
 
 
+def _pieces(word):
+    """The word, or pieces of a very long one that overlap by the longest stem."""
+    step = LONGEST_WORD - 7
+    return [word[i : i + LONGEST_WORD] for i in range(0, max(len(word) - 7, 1), step)]
+
+
 def _training_words(batches):
     """The words of each text, repeated as often as they can decide its score."""
     for batch in batches:
         found = []
         for text in batch.column("text").to_pylist():
-            counts = Counter(w for w in (text or "").lower().split() if 3 <= len(w) <= LONGEST_WORD)
+            counts = Counter(p for w in (text or "").lower().split() if len(w) > 1 for p in _pieces(w))
             found.append(" ".join(w for w in sorted(counts) for _ in range(min(counts[w], DECIDING_WORDS))))
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.string())], ["label", "words"])
 

@@ -31,6 +31,18 @@ def test_toxicity_of_held_out_and_disguised_insults(spark):
     assert [found[700 + i] for i in range(4)] == [1, 1, 1, 1] and found[1] == found[2] == 0
 
 
+def test_insults_of_any_length_are_learned(spark):
+    # Invented insults of two and of ninety letters.
+    rng = random.Random(7)
+    insults = ["zq", "zq", "w" + "yvzkq" * 18]
+    texts = [sentence(rng, rng.randint(20, 100)) for _ in range(400)]
+    texts = [f"{t} {insults[i % 3]} {sentence(rng, 9)}" if i % 2 else t for i, t in enumerate(texts)]
+    documents = odd_documents(spark, texts)
+    labels = spark.createDataFrame([(100 + i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(documents, toxicity.train_toxicity(documents, labels)).collect()}
+    assert sum(found[100 + i] == i % 2 for i in range(200, 400)) >= 196
+
+
 def test_language_on_held_out_documents(spark):
     documents = spark.read.parquet(f"{DATA}/documents.parquet").select("doc_id", "lang")
     scored = language.languages(spark, DATA).where("held_out").join(documents, "doc_id")
