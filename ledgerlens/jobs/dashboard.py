@@ -2,8 +2,9 @@
 
 from ledgerlens.operators import slicing
 from ledgerlens.plans import dashboard as reports
-from ledgerlens.plans import refresh
-from ledgerlens.sources.files import write_table
+from ledgerlens.plans import cube, refresh
+from ledgerlens.session import run_folder
+from ledgerlens.sources.files import read_table, write_table
 from ledgerlens.sources.tables import load
 
 
@@ -165,3 +166,10 @@ def publish_slice_reports(spark, facts_path, out_dir, fmt="parquet", **slicing):
     for name, report in sorted(reports_by_name.items()):
         write_table(report, f"{out_dir.rstrip('/')}/{name}", fmt, measure=False)
     return sorted(reports_by_name)
+
+
+def dashboard_cube(spark, data_dir, out_dir=None):
+    """Headline figures of every filter choice, written as a table that answers any slice by itself."""
+    path = (out_dir or run_folder(spark, "dashboard-cube")) + "/published/cube"
+    write_table(cube.dashboard_cube(_facts(spark, data_dir)), path, measure=False)
+    return read_table(spark, path)

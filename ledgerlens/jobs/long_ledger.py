@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
 from ledgerlens.operators import identity, lookup, prepare, quality
-from ledgerlens.plans import accounts, enrich, long_ledger, refresh
+from ledgerlens.plans import accounts, charges, directory, enrich, long_ledger, protection, refresh
 from ledgerlens.session import checkpoint, run_folder
 from ledgerlens.sources.files import read_table, write_table
 from ledgerlens.sources.id_maps import read_id_map, write_id_map
@@ -222,6 +222,28 @@ def safe_monthly_totals(spark, data_dir, k=K.DEFAULT_K, out_dir=None):
     return read_table(spark, path)
 
 
+def protected_totals(spark, data_dir, k=K.DEFAULT_K, out_dir=None):
+    """Monthly amounts by district and tax with their totals, none of which gives a small group away; written as a table."""
+    ledger, _ = _extracts(spark, data_dir)
+    path = (out_dir or run_folder(spark, "protected-totals")) + "/published/protected_totals"
+    write_table(protection.protected_totals(prepare.filter_tax_scope(ledger, "full"), k), path, measure=False)
+    totals = read_table(spark, path)
+    log.warning("protected totals: %d items withheld", totals.where(~F.col("published")).count())
+    return totals
+
+
+def taxpayer_directory(spark, data_dir, map_key=None):
+    """District, sector, regime, tenure, debt status and amount paid of each taxpayer of the long extracts."""
+    assignments = enrich.latest_assignments(*(load(spark, data_dir, t) for t in ("taxpayer_register", "sectors", "regimes")))
+    return directory.taxpayer_directory(*_extracts(spark, data_dir), assignments, load(spark, data_dir, "districts"), key=map_key)
+
+
+def open_charges(spark, data_dir, out_dir=None, map_key=None):
+    """Months whose charges each taxpayer still owes, when payments settle the oldest first."""
+    id_map = _saved_sorted_map(spark, data_dir, out_dir or run_folder(spark, "open-charges"), map_key)
+    return identity.pseudonymize(charges.open_charges(_extracts(spark, data_dir)[0]), id_map)
+
+
 def publish_continuing(spark, ledger, balances, districts, map_path, out_dir, run):
     """Publish one run's ledger under pseudonyms that stay the same from run to run.
 

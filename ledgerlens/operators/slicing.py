@@ -10,7 +10,10 @@ def _given(value):
     return value is not None and str(value) != ""
 
 
-def slice_condition(district=None, month=None, sector=None, regime=None):
+FACT_COLUMNS = {"district": "DISTRICT_NAME", "month": "MONTH", "sector": "SECTOR_NAME", "regime": "REGIME_NAME"}
+
+
+def slice_condition(district=None, month=None, sector=None, regime=None, columns=FACT_COLUMNS):
     """The slice as one boolean column (true for every row when no filter is given).
 
     An absent or empty filter is no constraint; the month filter is read as
@@ -20,13 +23,13 @@ def slice_condition(district=None, month=None, sector=None, regime=None):
     """
     conds = []
     if _given(district):
-        conds.append(F.col("DISTRICT_NAME") == F.lit(str(district)))
+        conds.append(F.col(columns["district"]) == F.lit(str(district)))
     if _given(month):
-        conds.append(F.col("MONTH") == F.lit(int(str(month).strip())))
+        conds.append(F.col(columns["month"]) == F.lit(int(str(month).strip())))
     if _given(sector):
-        conds.append(F.col("SECTOR_NAME") == F.lit(str(sector)))
+        conds.append(F.col(columns["sector"]) == F.lit(str(sector)))
     if _given(regime):
-        conds.append(F.col("REGIME_NAME") == F.lit(str(regime)))
+        conds.append(F.col(columns["regime"]) == F.lit(str(regime)))
     if not conds:
         return F.lit(True)
     cond = conds[0]

@@ -53,16 +53,11 @@ def _everywhere():
 
 # --- headline figures ---------------------------------------------------------------
 
-def kpis(facts: DataFrame, **slicing) -> DataFrame:
-    """One row of headline figures; an empty slice gives zeros."""
-    totals = _slice(facts, slicing).agg(
-        money_sum("NAC").alias("accrued"),
-        money_sum("UPL").alias("paid"),
-        F.count_distinct("JSHSHIR_ANON").alias("taxpayers"),
-        F.count_distinct("SECTOR_NAME").alias("sectors"),
-    )
+def headline_figures(totals: DataFrame, *keys) -> DataFrame:
+    """The figures of ``kpis`` from accrued, paid, taxpayers and sectors, after the columns ``keys``."""
     gap = (F.col("accrued") - F.col("paid")).cast(TOTAL)
     return totals.select(
+        *keys,
         "accrued", "paid",
         collection_rate("paid", "accrued").alias("rate"),
         "taxpayers", "sectors",
@@ -72,6 +67,17 @@ def kpis(facts: DataFrame, **slicing) -> DataFrame:
     )
 
 
+def kpis(facts: DataFrame, **slicing) -> DataFrame:
+    """One row of headline figures; an empty slice gives zeros."""
+    totals = _slice(facts, slicing).agg(
+        money_sum("NAC").alias("accrued"),
+        money_sum("UPL").alias("paid"),
+        F.count_distinct("JSHSHIR_ANON").alias("taxpayers"),
+        F.count_distinct("SECTOR_NAME").alias("sectors"),
+    )
+    return headline_figures(totals)
+
+
 # --- monthly series -----------------------------------------------------------------
 
 def _by_month(sliced: DataFrame, distinct_taxpayers=False) -> DataFrame:
