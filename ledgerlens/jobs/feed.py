@@ -12,6 +12,7 @@ from ledgerlens.plans import accounts
 from ledgerlens.session import run_folder
 from ledgerlens.sources.tables import load
 from ledgerlens.streaming import payments as live
+from ledgerlens.streaming.plan_progress import plan_progress, start_plan_progress
 
 _ONCE = {"availableNow": True}
 
@@ -49,6 +50,13 @@ def land_payments(spark, data_dir):
     return live.landed(spark, f"{out}/payments")
 
 
+def live_plan_progress(spark, data_dir):
+    """How much of each district's monthly plan the feed has collected."""
+    out = run_folder(spark, "plan-progress")
+    live.run_until_caught_up(start_plan_progress(_feed(spark, data_dir), f"{out}/panel", f"{out}/checkpoints", trigger=_ONCE))
+    return plan_progress(spark, f"{out}/panel", load(spark, data_dir, "dash_facts"))
+
+
 def district_daily_payments(spark, data_dir):
     """Daily collections per district from the landed feed."""
     from ledgerlens.plans.payments import district_daily_payments as report

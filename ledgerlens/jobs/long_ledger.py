@@ -19,6 +19,7 @@ from ledgerlens.plans import accounts, charges, directory, enrich, long_ledger,
 from ledgerlens.session import checkpoint, run_folder
 from ledgerlens.sources.files import read_table, write_table
 from ledgerlens.sources.id_maps import read_id_map, write_id_map
+from ledgerlens.sources.months import read_months, write_months
 from ledgerlens.sources.tables import load, with_position
 
 log = logging.getLogger(__name__)
@@ -244,20 +245,39 @@ def open_charges(spark, data_dir, out_dir=None, map_key=None):
     return identity.pseudonymize(charges.open_charges(_extracts(spark, data_dir)[0]), id_map)
 
 
-def publish_continuing(spark, ledger, balances, districts, map_path, out_dir, run):
-    """Publish one run's ledger under pseudonyms that stay the same from run to run.
+def _continue_id_map(spark, universe, map_path, run):
+    """Number the ids that the saved map lacks after its largest number, in code-point order, and save them.
 
-    Ids that the map at ``map_path`` lacks are numbered after its largest
-    number, in code-point order; saved entries never change.  The map is
-    written as one folder for each run, so that a repeated run replaces only its own entries.
+    Saved entries never change.  Each run has a folder, so that a repeated run replaces only its own entries.
     """
-    universe = identity.id_universe(ledger, *([balances] if balances is not None else []))
     saved = None
     if run > 1:
         saved = spark.read.parquet(*[f"{map_path}/run-{r}" for r in range(1, run)])
         universe = universe.join(saved.select("raw_id"), "raw_id", "left_anti")
     fresh = identity.number_sorted(universe, None if saved is None else saved.agg(F.max("seq").alias("max_seq")))
     fresh.withColumn("first_run", F.lit(run)).write.mode("overwrite").parquet(f"{map_path}/run-{run}")
-    id_map = spark.read.parquet(*[f"{map_path}/run-{r}" for r in range(1, run + 1)])
+    return spark.read.parquet(*[f"{map_path}/run-{r}" for r in range(1, run + 1)])
+
+
+def publish_continuing(spark, ledger, balances, districts, map_path, out_dir, run):
+    """Publish one run's ledger under pseudonyms that stay the same from run to run; returns the id map."""
+    universe = identity.id_universe(ledger, *([balances] if balances is not None else []))
+    id_map = _continue_id_map(spark, universe, map_path, run)
     write_table(long_ledger.publish_ledger(ledger, id_map, districts), f"{out_dir}/run-{run}", measure=False)
     return id_map
+
+
+def update_published_ledger(spark, ledger, balances, districts, map_path, out_dir, run):
+    """Bring the two published scopes up to date with extract number ``run``; returns the rows of both.
+
+    The months that the extract holds replace those of earlier runs as a whole; other months and all known
+    pseudonyms stay.  Repeating a run changes nothing.
+    """
+    universe = identity.id_universe(ledger, *([balances] if balances is not None else []))
+    id_map = _continue_id_map(spark, universe, map_path, run)
+    scopes = []
+    for scope, codes in K.TAX_SCOPES.items():
+        published = long_ledger.publish_ledger(ledger, id_map, districts, scopes={scope: codes}).drop("scope")
+        write_months(published, ledger, f"{out_dir}/ledger_{scope}", run)
+        scopes.append(read_months(spark, f"{out_dir}/ledger_{scope}").select(F.lit(scope).alias("scope"), *published.columns))
+    return reduce(DataFrame.unionByName, scopes)

@@ -72,13 +72,13 @@ def _overwrite_days(path: str):
     return write
 
 
-def _query_name(name: str, folder: str) -> str:
+def query_name(name: str, folder: str) -> str:
     """A readable query name, unique per output folder (active names must differ)."""
     return f"{name}-{zlib.crc32(folder.encode('utf-8')):08x}"
 
 
 def _start(df: DataFrame, name: str, out: str, checkpoint: str, trigger: dict):
-    return (df.writeStream.outputMode("update").queryName(_query_name(name, out))
+    return (df.writeStream.outputMode("update").queryName(query_name(name, out))
             .option("checkpointLocation", f"{checkpoint}/{name}")
             .foreachBatch(_overwrite_days(f"{out}/{name}"))
             .trigger(**trigger).start())
@@ -87,7 +87,7 @@ def _start(df: DataFrame, name: str, out: str, checkpoint: str, trigger: dict):
 def current(spark: SparkSession, path: str, schema: str, days=None) -> DataFrame:
     """The current panel rows (of ``days`` only, when given), one per day."""
     empty = spark.createDataFrame([], schema)
-    panel = _read_if_there(spark, path)
+    panel = read_if_there(spark, path)
     if panel is None:
         return empty
     names = empty.columns
@@ -177,7 +177,7 @@ def approx_payers(spark: SparkSession, out: str, days=None) -> DataFrame:
 
 # --- landing ------------------------------------------------------------------------
 
-def _land_batch(table: str, offset_hours: int):
+def land_batch(table: str, offset_hours: int):
     """Write a micro-batch's new payments as ``batch=<id>``, which a replay of the batch replaces."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -185,7 +185,7 @@ def _land_batch(table: str, offset_hours: int):
         batch.persist()
         try:
             days = [r.day for r in batch.select(local_date_of("paid_at", offset_hours).alias("day")).distinct().collect()]
-            earlier = _landed_files(spark, table)
+            earlier = landed_files(spark, table)
             if earlier is not None:
                 # A copy has the payment's own paid_at, so only those days' partitions can hold it.
                 known = earlier.where(F.col("paid_day").isin(days) & (F.col("batch") != batch_id))
@@ -207,23 +207,23 @@ def start_landing(stream: DataFrame, table: str, checkpoint: str, trigger=None,
     a stop writes the same partitions again.
     """
     trigger = trigger or {"processingTime": "3 seconds"}
-    return [(stream.writeStream.queryName(_query_name("land_payments", table))
+    return [(stream.writeStream.queryName(query_name("land_payments", table))
              .option("checkpointLocation", f"{checkpoint}/land_payments")
-             .foreachBatch(_land_batch(table, offset_hours)).trigger(**trigger).start())]
+             .foreachBatch(land_batch(table, offset_hours)).trigger(**trigger).start())]
 
 
-def _landed_files(spark: SparkSession, table: str) -> DataFrame | None:
+def landed_files(spark: SparkSession, table: str) -> DataFrame | None:
     """The landed table with its partition columns, or None before the first batch."""
-    return _read_if_there(spark, table, _LANDED)
+    return read_if_there(spark, table, _LANDED)
 
 
 def landed(spark: SparkSession, table: str) -> DataFrame:
     """Every landed payment, once."""
-    found = _landed_files(spark, table)
+    found = landed_files(spark, table)
     return spark.createDataFrame([], PAYMENTS) if found is None else found.select(*PAYMENTS.fieldNames())
 
 
-def _read_if_there(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """A Parquet table, or None if nothing has been written to ``path`` yet."""
     reader = spark.read.schema(schema) if schema else spark.read
     try:
