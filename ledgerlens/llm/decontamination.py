@@ -134,7 +134,7 @@ def drop_contaminated(documents, benchmark, shortest=TELLING_CHARS):
         def scan(batches):
             finder = ItemFinder(shared.value, shortest)
             for batch in batches:
-                clean = [not finder.find(normalize(text)) for text in batch.column(at).to_pylist()]
+                clean = [not finder.find(normalize(text.as_py())) for text in batch.column(at)]
                 yield batch.filter(pa.array(clean, pa.bool_()))
 
         return documents.mapInArrow(scan, documents.schema)

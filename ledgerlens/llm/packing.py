@@ -10,7 +10,6 @@ then take the planned places by their rank among the pieces of their length.
 from __future__ import annotations
 
 import os
-from functools import cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -28,8 +27,9 @@ SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
 #: The token id that ends every document.
 END_ID = 0
-#: A worker remembers the token ids of its latest words: up to twice as many.
-CACHED = 450_000
+#: A worker remembers the token ids of the words that it met again lately: up to twice as many.
+CACHED = 200_000
+_MET = 1 << 22
 # Python splits words at these characters; the tokenizer does not.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 
@@ -37,20 +37,25 @@ _SEPARATORS = regex.compile("[\x1c-\x1f]")
 class WordIds(dict):
     """Token ids by white-space-delimited word, as little-endian 32-bit numbers.
 
-    Only for tokenizers that drop white space, whose tokens never cross it.
+    Only for tokenizers that drop white space, whose tokens never cross it.  A broadcast carries the vocabulary
+    alone; what a worker adds lasts as long as it runs tasks that use the broadcast.
     """
 
     def __init__(self, vocabulary):
         super().__init__()
+        self.vocabulary = vocabulary
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.older = {}
+        self.older, self.met = {}, bytearray(_MET)
+
+    def __reduce__(self):
+        return WordIds, (self.vocabulary,)
 
     def encode(self, text):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word):
         if len(self) >= CACHED:  # words that are used again move on from the older half, the rest are dropped
-            self.older = dict(self)
+            self.older, self.met = dict(self), bytearray(_MET)
             self.clear()
         if (known := self.older.get(word)) is not None:
             self[word] = known
@@ -64,7 +69,11 @@ class WordIds(dict):
             ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = self.encode(word)
-        self[word] = ids
+        # Most different words occur once, so a word is kept from its second time on.
+        slot = hash(word) % _MET
+        if self.met[slot]:
+            self[word] = ids
+        self.met[slot] = 1
         return ids
 
     def of(self, text):
@@ -73,24 +82,20 @@ class WordIds(dict):
         return ids + END_ID.to_bytes(4, "little")
 
 
-@cache
-def worker_ids(vocabulary):
-    """The word ids of this process, which outlive a task."""
-    return WordIds(vocabulary)
-
-
 def tokenize_pieces(documents, vocabulary, capacity=SEQUENCE_TOKENS, with_ids=False):
     """Cut each document's tokens into pieces: doc_id, piece, start, length, ids_crc32 and, if asked for, ids.
 
     A document of up to ``capacity`` tokens is one piece.  A null text is a piece that holds the end id alone.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(WordIds(vocabulary))
+
     def cut(batches):
-        words = worker_ids(vocabulary)
+        words = shared.value
         size = 4 * capacity
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = words.of(text or "")
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                ids = words.of(text.as_py() or "")
                 for k, at in enumerate(range(0, len(ids), size)):
                     own = ids[at : at + size]
                     rows.append((doc_id, k, k * capacity, len(own) // 4, crc32(own), own if with_ids else None))
