@@ -10,7 +10,7 @@ JOBS = [
     "id_universe", "id_map_sorted", "pseudonymize_ledger", "drop_pii", "filter_tax_scope",
     "lookup_district", "unmapped_districts", "scope_comparison", "code_domain_diff",
     "small_groups", "long_ledger_quality_report", "anonymize_long_balances", "anonymize_long_ledger",
-    "taxpayer_accounts", "safe_monthly_totals",
+    "taxpayer_accounts", "safe_monthly_totals", "taxpayer_directory", "open_charges",
 ]
 
 
