@@ -26,8 +26,11 @@ CACHED = 400_000
 TOKEN_LIMIT = 512
 VOCABULARY = "byte_bpe_50k.json"
 
-# White space beside white space or at the end, where a space need not begin a pre-token.
-_UNEVEN = re.compile(r"\s(\s|\Z)")
+# The white space of the tokenizer's pre-token rule, and its runs that are a pre-token of their own:
+# all white space at the end of a text; before a word, all but the last character.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_OWN_RUN = re.compile(f"([{_SPACE}]+(?![^{_SPACE}]))")
+_STARTS_WITH_SPACE = re.compile(f"[{_SPACE}]")
 
 
 def read_vocabulary(path):
@@ -37,8 +40,19 @@ def read_vocabulary(path):
 
 
 def split_pretokens(text):
-    """The text's first word, and every later word with what joins it: a space (left out) or a line feed."""
-    first, *rest = text.replace("\n", " \n").split(" ")
+    """The text's first word, and all that follows it.
+
+    That is every later word with the white space before it (a space is left out),
+    and every longer run of white space up to its last character.
+    """
+    stretch, *others = _OWN_RUN.split(text)
+    first, *rest = stretch.replace("\n", " \n").split(" ")
+    for run, stretch in zip(others[::2], others[1::2], strict=True):
+        word, *words = stretch.replace("\n", " \n").split(" ")
+        rest.append(run)
+        if word:
+            rest.append(word)
+        rest += words
     return first, rest
 
 
@@ -55,7 +69,7 @@ class TokenCounter(dict):
         return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, piece):
-        n = self.encode(piece if piece.startswith("\n") else " " + piece)
+        n = self.encode(piece if _STARTS_WITH_SPACE.match(piece) else " " + piece)
         if len(self) >= CACHED:
             self.clear()
             self.update(self.frequent)
@@ -64,7 +78,7 @@ class TokenCounter(dict):
 
     def count(self, text):
         """Tokens of a whole text; special strings inside it are one token each."""
-        if _UNEVEN.search(text) or any(special in text for special in self.special):
+        if any(special in text for special in self.special):
             return self.encode(text)
         first, rest = split_pretokens(text)
         return (self.encode(first) if first else 0) + sum(map(self.__getitem__, rest))
