@@ -6,9 +6,10 @@ A turn is rendered as::
     text
     </turn>
 
-Where a text would not read back unchanged, because it holds ``###`` or
-``</turn>``, each of these gets a backslash in front, which reading removes
-again.  A text that already has backslashes there gets one more.  Only built-in functions are
+Every turn is rendered as it is and parsed again.  Where the parser does not
+recover the same role and text, because the text holds ``###`` or ``</turn>``,
+each of these gets a backslash in front, which reading removes again.  A text
+that already has backslashes there gets one more.  Only built-in functions are
 used.
 """
 
@@ -16,34 +17,34 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-HEAD, ROLE_END, TURN_END = "### ", ":\n", "\n</turn>\n"
-_CONTROL = r"(###|</turn>)"
+MARK, ROLE_END, TURN_END = "###", ":\n", "\n</turn>\n"
+HEAD = MARK + " "
+# A longer run of # is one control string, so that one backslash covers it.
+_CONTROL = r"(#{3,}|</turn>)"
 #: The role whose texts a model learns to write.
 LEARNED_ROLE = "assistant"
 
 
 def escape(text):
-    """Put a backslash before every control string and the backslashes in front of it."""
-    return F.regexp_replace(text, r"(\\*)" + _CONTROL, r"\\$1$2")
+    """Put a backslash before every control string."""
+    return F.regexp_replace(text, _CONTROL, r"\\$1")
 
 
 def unescape(text):
     """Undo :func:`escape`."""
-    return F.regexp_replace(text, r"\\(\\*)" + _CONTROL, "$1$2")
-
-
-def _survives(text):
-    """Whether a text reads back unchanged when it is rendered as it is."""
-    return ~text.rlike(r"(?<!\\)" + _CONTROL) & (unescape(text) == text)
+    return F.regexp_replace(text, r"\\" + _CONTROL, "$1")
 
 
 def render_turns(conversations):
     """conv_id, turn and the rendered parts (head, body) of every row; null roles and texts count as empty."""
     role = F.url_encode(F.coalesce("role", F.lit("")))
     text = F.coalesce("text", F.lit(""))
+    head = F.concat(F.lit(HEAD), role, F.lit(ROLE_END))
+    recovered = parse_turns(F.concat(head, text, F.lit(TURN_END)))
+    same = recovered == F.array(F.struct(F.coalesce("role", F.lit("")).alias("role"), text.alias("text")))
     return conversations.select(
-        "conv_id", "turn", F.concat(F.lit(HEAD), role, F.lit(ROLE_END)).alias("head"),
-        F.when(_survives(text), text).otherwise(escape(text)).alias("body"),
+        "conv_id", "turn", head.alias("head"),
+        F.when(same, text).otherwise(escape(text)).alias("body"),
         F.coalesce(F.col("role") == LEARNED_ROLE, F.lit(False)).alias("learned"))
 
 
@@ -68,11 +69,19 @@ def joined(segments):
 
 
 def parse_turns(text):
-    """The turns (role, text) of a formatted conversation."""
-    parts = F.split(text, TURN_END)
-    return F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda part: F.struct(
-        F.url_decode(F.substring(F.substring_index(part, ROLE_END, 1), len(HEAD) + 1, 1 << 30)).alias("role"),
-        unescape(F.substr(part, F.length(F.substring_index(part, ROLE_END, 1)) + len(ROLE_END) + 1)).alias("text")))
+    """The turns (role, text) of a formatted conversation.
+
+    A turn begins at each ``###`` and ends at the next ``</turn>``, unless a backslash is in front.
+    """
+    def parse(turn):
+        role = F.substring_index(turn, ROLE_END, 1)
+        rest = F.substr(turn, F.length(role) + F.lit(len(ROLE_END) + 1))
+        body = F.split(rest, r"(?<!\\)</turn>", 2)[0]
+        return F.struct(F.url_decode(F.substr(role, F.lit(2))).alias("role"),
+                        unescape(F.substr(body, F.lit(1), F.length(body) - 1)).alias("text"))
+
+    turns = F.split(text, r"(?<![\\#])" + MARK)
+    return F.transform(F.slice(turns, 2, F.size(turns)), parse)
 
 
 def formatted_digest(formatted):
