@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerlens.llm.pretokens import read_vocabulary
 from ledgerlens.session import checkpoint
@@ -32,6 +33,9 @@ CACHED = 200_000
 _MET = 1 << 22
 # Python splits words at these characters; the tokenizer does not.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
+# The accented letters of plain Latin text as the vocabulary writes their bytes.
+_LETTERS = {ord(c): ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0]
+            for c in map(chr, range(128, 256)) if c.isalpha()}
 
 
 class WordIds(dict):
@@ -45,6 +49,7 @@ class WordIds(dict):
         super().__init__()
         self.vocabulary = vocabulary
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.merges = self.tokenizer.model
         self.older, self.met = {}, bytearray(_MET)
 
     def __reduce__(self):
@@ -53,6 +58,11 @@ class WordIds(dict):
     def encode(self, text):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def merge(self, letters):
+        """Ids of a word of lower-case Latin letters, which needs no normalisation and no splitting."""
+        tokens = self.merges.tokenize(letters if letters.isascii() else letters.translate(_LETTERS))
+        return b"".join([token.id.to_bytes(4, "little") for token in tokens])
+
     def __missing__(self, word):
         if len(self) >= CACHED:  # words that are used again move on from the older half, the rest are dropped
             self.older, self.met = dict(self), bytearray(_MET)
@@ -61,10 +71,12 @@ class WordIds(dict):
             self[word] = known
             return known
         # In plain Latin text, letter case is dropped and a mark after a letter is a token of its own.
-        if "<" in word or max(word) > "\xff":
+        if "<" in word or not word.isascii() and max(word) > "\xff":
             ids = self.encode(word)
         elif (lower := word.lower()) != word:
             ids = self[lower]
+        elif word.isalpha():
+            ids = self.merge(word)
         elif word[-1] in ".," and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         else:
