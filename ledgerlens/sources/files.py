@@ -82,7 +82,18 @@ def read_table(spark: SparkSession, path: str, fmt="parquet", schema: StructType
 
 
 # Marks a quoted empty cell while parsing, so that it reads back as "" rather than null.
-_EMPTY_MARK = "\u0000"
+EMPTY_MARK = "\u0000"
+
+
+def unmark_empty(schema: StructType) -> list:
+    """The columns of ``schema`` with marked cells as empty strings."""
+    cols = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, StringType):
+            c = F.when(c == F.lit(EMPTY_MARK), F.lit("")).otherwise(c)
+        cols.append(c.alias(f.name))
+    return cols
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line=True) -> DataFrame:
@@ -93,16 +104,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line=True
     quoted line breaks; it reads each file in one task, so parallelism
     comes from the number of files.
     """
-    raw = (spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("emptyValue", _EMPTY_MARK)
+    raw = (spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("emptyValue", EMPTY_MARK)
            .option("multiLine", "true" if multi_line else "false").csv(path))
-    cols = []
-    for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, StringType):
-            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
-        cols.append(c.alias(f.name))
     partitions = [F.col(f"`{c}`") for c in raw.columns if c not in schema.fieldNames()]
-    return raw.select(*cols, *partitions)
+    return raw.select(*unmark_empty(schema), *partitions)
 
 
 def quoted_csv_line(*cols) -> F.Column:
