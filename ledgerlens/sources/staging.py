@@ -15,10 +15,14 @@ def _file_system(spark: SparkSession, path: str):
     return target.getFileSystem(context._jsc.hadoopConfiguration()), target
 
 
+def is_published(spark: SparkSession, folder: str) -> bool:
+    files, target = _file_system(spark, folder)
+    return files.exists(target)
+
+
 def require_unpublished(spark: SparkSession, folder: str) -> None:
     """Raise ``FileExistsError`` if ``folder`` exists: published tables are never changed."""
-    files, target = _file_system(spark, folder)
-    if files.exists(target):
+    if is_published(spark, folder):
         raise FileExistsError(f"already published: {folder}")
 
 

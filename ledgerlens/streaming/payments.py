@@ -8,30 +8,27 @@ passes the day's end.  Their deduplication keys include ``paid_at``, which
 redelivered copies share, so that this state expires too.
 
 Each aggregate runs in update mode, which emits the full current value of
-every day a micro-batch changed.  The panel is a table partitioned by
-``day``: each micro-batch overwrites exactly the day partitions it changed
-(dynamic partition overwrite), so the table holds one current row per day,
-a replayed batch rewrites the same values, a closed day's partition never
-changes again, and reading some days prunes to their partitions.  Progress
-lives in the checkpoint location, so a stopped job resumes without losing
-or double-counting payments.
+every day a micro-batch changed.  These rows are appended as one batch that never
+changes afterwards, and a panel shows the newest row of each day.  So a reader
+sees whole micro-batches and never misses a day, and a replayed micro-batch only
+repeats its values.  Progress lives in the checkpoint location, so a stopped job
+resumes without losing or double-counting payments.
 """
 
 from __future__ import annotations
 
 import zlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerlens import constants as K
 from ledgerlens.schemas import PAYMENTS
+from ledgerlens.streaming import batches
 
-
-# The landed table: each payment, the micro-batch that wrote it and the local day it was paid.
-_LANDED = StructType([*PAYMENTS.fields, StructField("batch", LongType()), StructField("paid_day", DateType())])
+# The landed table: each payment and the local day it was paid.
+LANDED = StructType([*PAYMENTS.fields, StructField("paid_day", DateType())])
 
 
 def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,11 +61,13 @@ def _watermarked(stream: DataFrame, lateness: str) -> DataFrame:
     return stream.withWatermark("paid_at", lateness)
 
 
-def _overwrite_days(path: str):
+def _newest_of_each_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day").agg(F.max_by(F.struct(*rows.columns), "first").alias("row")).select("row.*")
+
+
+def _append_days(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Only the day partitions present in this batch are replaced.
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(path))
+        batches.append(batch, path, batch.schema, merge=_newest_of_each_day)
     return write
 
 
@@ -80,21 +79,17 @@ def query_name(name: str, folder: str) -> str:
 def _start(df: DataFrame, name: str, out: str, checkpoint: str, trigger: dict):
     return (df.writeStream.outputMode("update").queryName(query_name(name, out))
             .option("checkpointLocation", f"{checkpoint}/{name}")
-            .foreachBatch(_overwrite_days(f"{out}/{name}"))
+            .foreachBatch(_append_days(f"{out}/{name}"))
             .trigger(**trigger).start())
 
 
 def current(spark: SparkSession, path: str, schema: str, days=None) -> DataFrame:
     """The current panel rows (of ``days`` only, when given), one per day."""
-    empty = spark.createDataFrame([], schema)
-    panel = read_if_there(spark, path)
-    if panel is None:
-        return empty
-    names = empty.columns
-    panel = panel.withColumn("day", F.col("day").cast("date"))
+    columns = StructType.fromDDL(schema)
+    panel = batches.read(spark, path, columns)
     if days is not None:
         panel = panel.where(F.col("day").isin(list(days)))
-    return panel.select(*names)
+    return _newest_of_each_day(panel).select(*columns.fieldNames())
 
 
 # --- live daily totals --------------------------------------------------------------
@@ -178,21 +173,21 @@ def approx_payers(spark: SparkSession, out: str, days=None) -> DataFrame:
 # --- landing ------------------------------------------------------------------------
 
 def land_batch(table: str, offset_hours: int):
-    """Write a micro-batch's new payments as ``batch=<id>``, which a replay of the batch replaces."""
+    """Append a micro-batch's new payments; a replay finds them landed and adds none."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(["payment_id"]).withColumn("paid_day", local_date_of("paid_at", offset_hours))
-        batch.persist()
+        batch = batch.withColumn("paid_day", local_date_of("paid_at", offset_hours)).persist()
         try:
-            days = [r.day for r in batch.select(local_date_of("paid_at", offset_hours).alias("day")).distinct().collect()]
-            earlier = landed_files(spark, table)
-            if earlier is not None:
-                # A copy has the payment's own paid_at, so only those days' partitions can hold it.
-                known = earlier.where(F.col("paid_day").isin(days) & (F.col("batch") != batch_id))
-                fresh = fresh.join(known.select("payment_id"), "payment_id", "left_anti")
-            (fresh.select(*PAYMENTS.fieldNames(), "paid_day", F.lit(batch_id).cast("long").alias("batch"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch", "paid_day").parquet(table))
+            days = [r.paid_day for r in batch.select("paid_day").distinct().collect()]
+            # A copy has the payment's own paid_at, so only those days' partitions can hold it.
+            same_days = F.col("paid_day").isin([day for day in days if day is not None])
+            if None in days:
+                same_days = same_days | F.col("paid_day").isNull()
+            # The few ids of the batch go to the landed payments, not the other way round.
+            known = (batches.read(spark, table, LANDED).where(same_days).select("payment_id")
+                     .join(batch.select("payment_id"), "payment_id", "left_semi"))
+            fresh = batch.dropDuplicates(["payment_id"]).join(known, "payment_id", "left_anti")
+            batches.append(fresh, table, LANDED, partition_by=["paid_day"])
         finally:
             batch.unpersist()
     return write
@@ -203,8 +198,8 @@ def start_landing(stream: DataFrame, table: str, checkpoint: str, trigger=None,
     """Land each payment once in the Parquet table at ``table``, however late it arrives.
 
     Copies are found in the table itself, by payment id among the payments of
-    the same days, so no state has to expire.  A batch that is replayed after
-    a stop writes the same partitions again.
+    the same days, so no state has to expire and a batch that is replayed after
+    a stop, or a whole feed that is read again, lands nothing twice.
     """
     trigger = trigger or {"processingTime": "3 seconds"}
     return [(stream.writeStream.queryName(query_name("land_payments", table))
@@ -212,26 +207,9 @@ def start_landing(stream: DataFrame, table: str, checkpoint: str, trigger=None,
              .foreachBatch(land_batch(table, offset_hours)).trigger(**trigger).start())]
 
 
-def landed_files(spark: SparkSession, table: str) -> DataFrame | None:
-    """The landed table with its partition columns, or None before the first batch."""
-    return read_if_there(spark, table, _LANDED)
-
-
 def landed(spark: SparkSession, table: str) -> DataFrame:
     """Every landed payment, once."""
-    found = landed_files(spark, table)
-    return spark.createDataFrame([], PAYMENTS) if found is None else found.select(*PAYMENTS.fieldNames())
-
-
-def read_if_there(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """A Parquet table, or None if nothing has been written to ``path`` yet."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
+    return batches.read(spark, table, LANDED).select(*PAYMENTS.fieldNames())
 
 
 def run_until_caught_up(queries) -> None:
