@@ -9,8 +9,9 @@ computed in blocks and without the parts that cannot reach the bound:
 2. Rows that could link meet in groups: two similar rows always share one of
    their rarest shingles.
 3. In each group every row is compared with the one that has the fewest
-   shingles of its own.  What that leaves apart is multiplied block by block,
-   adding up overlaps and keeping only links that join something new.
+   shingles of its own.  What that leaves apart is compared block by block,
+   first by a short bit pattern for each row that bounds the overlap, then by
+   the shingles themselves, and only where a link would join something new.
 
 No step lists the pairs within a group of copies.
 """
@@ -27,9 +28,11 @@ from ledgerlens.session import checkpoint
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-#: Rows on each side of a block, and columns multiplied at once.
-BLOCK_ROWS = 512
-BLOCK_COLUMNS = 4096
+#: About the most rows, and shared shingles of them, on each side of a block.
+BLOCK_ROWS = 4096
+BLOCK_CODES = 1 << 21
+#: Bits that stand for a row's shared shingles in a first comparison.
+MARK_BITS = 1024
 #: Shingles that a task collects before it deals them out.
 DEALT_AT_ONCE = 3_000_000
 
@@ -176,45 +179,56 @@ def _likely_rows(table):
     return pa.table({"set_id": ids[likely], "size": sizes[likely].astype(np.int64), "n": shared[likely], "codes": lists})
 
 
+def _parity_marks(codes, offsets):
+    """``MARK_BITS`` bits for each row, each the parity of the number of its codes that fall there."""
+    marks = np.empty((len(offsets) - 1, MARK_BITS // 8), np.uint8)
+    for first in range(0, len(marks), 1024):
+        ends = offsets[first : first + 1025]
+        row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+        bit = codes[ends[0] : ends[-1]] & (MARK_BITS - 1)
+        counts = np.bincount(row * MARK_BITS + bit, minlength=(len(ends) - 1) * MARK_BITS)
+        marks[first : first + 1024] = np.packbits((counts & 1).astype(bool).reshape(-1, MARK_BITS), axis=1)
+    return marks.view(np.uint64)
+
+
 def _block_links(table):
-    """Links between the rows of a block's two sides, only as many as it takes to connect what they connect."""
+    """Links between the rows of a block's two sides, only as many as it takes to connect what they connect.
+
+    The bits in which two rows' marks differ are no more than the codes that only one of them has.  This bounds
+    the overlap, so that few pairs need their codes compared.
+    """
     ids, sizes = table.column("set_id").to_numpy(), table.column("size").to_numpy()
-    left = np.flatnonzero(table.column("left").to_numpy(zero_copy_only=False))
-    right = np.flatnonzero(~table.column("left").to_numpy(zero_copy_only=False))
+    is_left, near = (table.column(c).to_numpy(zero_copy_only=False) for c in ("left", "near"))
     codes = table.column("codes").combine_chunks()
     values, offsets = codes.flatten().to_numpy(), codes.offsets.to_numpy() - codes.offsets[0].as_py()
-    row = np.repeat(np.arange(len(ids)), np.diff(offsets))
-    _, column = np.unique(values, return_inverse=True)
-    place = np.zeros(len(ids), np.int64)
-    place[left], place[right] = np.arange(len(left)), np.arange(len(right))
-    is_left = np.zeros(len(ids), bool)
-    is_left[left] = True
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    overlap = np.zeros((len(left), len(right)), np.float32)
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK_COLUMNS):
-        a, b = np.searchsorted(column, [first, first + BLOCK_COLUMNS])
-        r, c = row[a:b], column[a:b] - first
-        sides = [np.zeros((len(s), BLOCK_COLUMNS), np.float32) for s in (left, right)]
-        for side, own in zip(sides, (is_left[r], ~is_left[r])):
-            side[place[r[own]], c[own]] = 1
-        overlap += sides[0] @ sides[1].T
-    union = sizes[left][:, None] + sizes[right][None, :] - overlap
-    i, j = np.nonzero(100 * overlap >= SIMILAR_PERCENT * union)
-    root = {}
-
-    def find(x):
-        while (up := root.get(x, x)) != x:
-            root[x] = root.get(up, up)
-            x = up
-        return x
+    shared, marks = np.diff(offsets), _parity_marks(values, offsets)
+    right = np.flatnonzero(~is_left)
+    right = right[np.argsort(sizes[right], kind="stable")]
+    right_sizes, right_shared, right_marks = sizes[right], shared[right], np.ascontiguousarray(marks[right].T)
+    distinct, column = np.unique(values, return_inverse=True)
+    present = np.zeros(len(distinct), bool)
+    # Rows with one label are connected: at first those near the centre, and the two places of a row on both sides.
+    _, label = np.unique(ids, return_inverse=True)
+    label[near] = -1
 
     found = []
-    for a, b in zip(ids[left][i].tolist(), ids[right][j].tolist()):
-        one, other = find(a), find(b)
-        if one != other:
-            root[one] = other
-            found.append((a, b))
+    for a in np.flatnonzero(is_left):
+        low, high = np.searchsorted(100 * right_sizes, [SIMILAR_PERCENT * sizes[a], 10000 * sizes[a] // SIMILAR_PERCENT + 1])
+        differing = np.bitwise_count(right_marks[:, low:high] ^ marks[a][:, None]).sum(axis=0, dtype=np.int32)
+        most = (shared[a] + right_shared[low:high] - differing) // 2
+        open_pairs = np.flatnonzero(
+            ((100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (sizes[a] + right_sizes[low:high]))
+            & (label[right[low:high]] != label[a]))
+        own = column[offsets[a] : offsets[a + 1]]
+        present[own] = True
+        for b in right[low:high][open_pairs[np.argsort(differing[open_pairs], kind="stable")]]:
+            if label[a] == label[b]:
+                continue
+            overlap = np.count_nonzero(present[column[offsets[b] : offsets[b + 1]]])
+            if 100 * overlap >= SIMILAR_PERCENT * (sizes[a] + sizes[b] - overlap):
+                label[label == label[b]] = label[a]
+                found.append((ids[a], ids[b]))
+        present[own] = False
     a, b = zip(*found) if found else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -238,25 +252,29 @@ def _similar_sets(documents):
     rows = rows.join(groups.withColumnRenamed("node", "set_id"), "set_id").withColumnRenamed("component", "group")
 
     # The row with the fewest shingles of its own stands closest to all others.
-    centre = (rows.groupBy("group").agg(F.min(F.struct(F.col("size") - F.col("n"), "set_id")).alias("c"), F.count("*").alias("members"))
-              .select("group", "members", F.col("c.set_id").alias("set_id"))
+    centre = (rows.groupBy("group").agg(F.min(F.struct(F.col("size") - F.col("n"), "set_id")).alias("c"))
+              .select("group", F.col("c.set_id").alias("set_id"))
               .join(rows.select("set_id", F.col("size").alias("centre_size"), F.col("codes").alias("centre_codes")), "set_id")
               .withColumnRenamed("set_id", "centre"))
     overlap = F.size(F.array_intersect("codes", "centre_codes"))
     compared = checkpoint(
         rows.join(centre, "group").select(
-            "group", "members", "centre", "set_id", "size", "codes",
+            "group", "centre", "set_id", "size", "codes",
             (100 * overlap >= SIMILAR_PERCENT * (F.col("size") + F.col("centre_size") - overlap)).alias("near")), "compared")
 
     # Each row left apart meets every row of its group once, in blocks of bounded size.
-    apart = compared.groupBy("group").agg(F.count(F.when(~F.col("near"), 1)).alias("others")).where("others > 0")
+    block_count = lambda codes, rows: F.ceil(F.greatest(codes / BLOCK_CODES, rows / BLOCK_ROWS)).cast("int")
+    apart = compared.groupBy("group").agg(
+        block_count(F.sum(F.when(~F.col("near"), F.size("codes"))), F.count(F.when(~F.col("near"), 1))).alias("others"),
+        block_count(F.sum(F.size("codes")), F.count("*")).alias("members")).where("others > 0")
     blocks = compared.join(apart, "group")
-    own = lambda n: F.pmod(F.xxhash64("set_id"), F.ceil(F.col(n) / BLOCK_ROWS)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), (F.ceil(F.col(n) / BLOCK_ROWS) - 1).cast("int")))
+    own = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    row = ["set_id", "size", "codes", "near"]
     sides = (blocks.where(~F.col("near")).select("group", own("others").alias("i"), every("members").alias("j"),
-                                                 F.lit(True).alias("left"), "set_id", "size", "codes")
+                                                 F.lit(True).alias("left"), *row)
              .unionByName(blocks.select("group", every("others").alias("i"), own("members").alias("j"),
-                                        F.lit(False).alias("left"), "set_id", "size", "codes")))
+                                        F.lit(False).alias("left"), *row)))
     links = sides.groupBy("group", "i", "j").applyInArrow(_block_links, "a long, b long")
     return compared.where("near").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).unionByName(links)
 
