@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
 from ledgerlens.functions.ratios import money_sum
+from ledgerlens.operators.distinct_people import count_people
 from ledgerlens.schemas import TOTAL
 
 
@@ -74,11 +75,15 @@ def protected_totals(ledger: DataFrame, k=K.DEFAULT_K) -> DataFrame:
     others as it takes to hide them: their amounts are null.  Rows without month or district take no part.
     """
     keys = ["MONTH", "NS11_CODE", "NA2_CODE"]
-    people = ledger.dropna(subset=keys).groupBy(*keys, "JSHSHIR").agg(money_sum("NAC").alias("accrued"), money_sum("UPL").alias("paid"))
-    month, district, tax = (F.col(c) for c in keys)
-    items = people.groupingSets([[month, district, tax], [month, district], [month, tax], [month]], month, district, tax).agg(
-        F.count_distinct("JSHSHIR").alias("taxpayers"), F.sum("accrued").cast(TOTAL).alias("accrued"),
-        F.sum("paid").cast(TOTAL).alias("paid"))
+    groupings = {"cell": keys, "district": keys[:2], "tax": keys[::2], "month": keys[:1]}
+    rows = ledger.dropna(subset=keys)
+    people = count_people(rows, "JSHSHIR", keys, groupings).drop("grouping")
+    sums = rows.groupingSets([[F.col(c) for c in cols] for cols in groupings.values()], *keys).agg(
+        money_sum("NAC").cast(TOTAL).alias("accrued"), money_sum("UPL").cast(TOTAL).alias("paid"))
+    # Both have one row for each item, whatever the size of the ledger; in the keys only totals are null.
+    same = [sums[c].eqNullSafe(people[c]) for c in keys]
+    items = sums.join(people, same, "left").select(
+        *[sums[c] for c in keys], F.coalesce("taxpayers", F.lit(0)).alias("taxpayers"), "accrued", "paid")
 
     def decide(table: pa.Table) -> pa.Table:
         rows = table.select(["NS11_CODE", "NA2_CODE", "taxpayers"]).to_pylist()
