@@ -62,7 +62,8 @@ def enrich_facts(published: DataFrame, districts: DataFrame, tax_codes: DataFram
                              F.col("density").alias("DENSITY"), F.col("gdp_share").alias("GDP_SHARE"))
     taxes = tax_codes.select(F.col("code").cast("int").alias("NA2_CODE"), F.col("name").alias("TAX_NAME"))
     profile = debt_status(numbered, balances).join(assignments, "JSHSHIR", "left")
-    out = numbered.join(stats, "NS11_CODE", "left").join(taxes, "NA2_CODE", "left").join(profile, "JSHSHIR", "left")
+    # The profile comes first: its join shuffles the facts, which are narrower without names and statistics.
+    out = numbered.join(profile, "JSHSHIR", "left").join(stats, "NS11_CODE", "left").join(taxes, "NA2_CODE", "left")
     return out.select(
         F.col("line_no").cast("long"), F.col("JSHSHIR").alias("JSHSHIR_ANON"),
         F.lit(None).cast("string").alias("FISH"), F.col("NS11_CODE").alias("DISTRICT_CODE"),

@@ -22,6 +22,7 @@ from ledgerlens import constants as K
 from ledgerlens.functions import (
     collection_rate, map_band, medal, ratio_or_zero, share_of, status_band, strict_band, tax_label,
 )
+from ledgerlens.operators.distinct_people import count_people
 from ledgerlens.operators.lookup import fill_domain, month_domain
 from ledgerlens.operators.ordering import first_by, rank_rows
 from ledgerlens.operators.slicing import slice_facts
@@ -61,12 +62,15 @@ def shared_aggregates(facts: DataFrame, order="line_no", **slicing) -> DataFrame
     agg = sliced.groupingSets(sets, *KEYS).agg(
         F.coalesce(F.sum(F.coalesce("NAC", F.lit(0))), F.lit(0)).cast(TOTAL).alias("accrued"),
         F.coalesce(F.sum(F.coalesce("UPL", F.lit(0))), F.lit(0)).cast(TOTAL).alias("paid"),
-        F.count_distinct("JSHSHIR_ANON").alias("taxpayers"),
         first_by(order, "POPULATION", "GDP_SHARE"),
         F.grouping_id().alias("_gid"),
     )
     names = F.create_map(*[x for name, cols in GROUPINGS.items() for x in (F.lit(_grouping_id(cols)), F.lit(name))])
-    return agg.select(names[F.col("_gid")].alias("grouping"), *KEYS, "accrued", "paid", "taxpayers",
+    agg = agg.withColumn("grouping", names[F.col("_gid")])
+    people = count_people(sliced, "JSHSHIR_ANON", KEYS, GROUPINGS)
+    same = [agg[c].eqNullSafe(people[c]) for c in ("grouping", *KEYS)]
+    return agg.join(people, same, "left").select(
+                      agg["grouping"], *[agg[c] for c in KEYS], "accrued", "paid", F.coalesce("taxpayers", F.lit(0)).alias("taxpayers"),
                       F.col("first._order").alias("first_line"),
                       F.col("first.POPULATION").alias("population"),
                       F.col("first.GDP_SHARE").alias("gdp_share"))
