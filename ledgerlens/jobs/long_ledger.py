@@ -175,7 +175,7 @@ def code_domain_diff(spark, data_dir):
     return quality.code_domain_diff(ledger)
 
 
-def _scope_facts(spark, data_dir, id_map, scope):
+def _scope_facts(spark, data_dir, id_map, scope, parts=None):
     ledger, balances = _extracts(spark, data_dir)
     districts = load(spark, data_dir, "districts")
     published = long_ledger.publish_ledger(with_position(ledger), id_map, districts,
@@ -183,7 +183,7 @@ def _scope_facts(spark, data_dir, id_map, scope):
     assignments = enrich.latest_assignments(load(spark, data_dir, "taxpayer_register"),
                                             load(spark, data_dir, "sectors"), load(spark, data_dir, "regimes"))
     return enrich.enrich_facts(published, districts, load(spark, data_dir, "tax_codes"),
-                               long_ledger.publish_balances(balances, id_map), identity.pseudonymize(assignments, id_map))
+                               long_ledger.publish_balances(balances, id_map), identity.pseudonymize(assignments, id_map), parts=parts)
 
 
 def enrich_facts(spark, data_dir, scope="sole"):
@@ -199,8 +199,11 @@ def publish_dashboard(spark, data_dir, out_dir=None, **slicing):
     out = out_dir or run_folder(spark, "dashboard")
     id_map = _saved_sorted_map(spark, data_dir, out)
     path = f"{out}/published/reports"
-    for i, scope in enumerate(K.TAX_SCOPES):
-        facts = checkpoint(_scope_facts(spark, data_dir, id_map, scope), f"facts-{scope}")
+    # The narrow scope is a part of the wide one, so the ledger is joined and stored once.
+    full = checkpoint(_scope_facts(spark, data_dir, id_map, "full",
+                                   parts={"sole": F.col("NA2_CODE").isin(list(K.SOLE_PROPRIETOR_CODES))}), "facts")
+    sole = enrich.facts_of_part(full, "sole")
+    for i, (scope, facts) in enumerate({"sole": sole, "full": full.select(sole.columns)}.items()):
         write_table(facts, f"{out}/published/facts_{scope}", "csv", measure=False)
         measures = refresh.report_measures(facts, ordered_lines=False, **slicing)
         (measures.select(F.lit(scope).alias("scope"), "*").write.mode("append" if i else "overwrite").parquet(path))

@@ -17,7 +17,7 @@ from ledgerlens.session import checkpoint
 _RECORD_BITS = 33
 
 
-def number_rows(df: DataFrame, order_cols, seq_col="seq", buckets=None, sealed=None, key=None) -> DataFrame:
+def number_rows(df: DataFrame, order_cols, seq_col="seq", buckets=None, sealed=None, key=None, parts=None) -> DataFrame:
     """Add ``seq`` = 1..n, gap-free, in the order of ``order_cols`` (a unique key).
 
     A global ``row_number()`` would send every row to one task.  Instead the
@@ -30,8 +30,13 @@ def number_rows(df: DataFrame, order_cols, seq_col="seq", buckets=None, sealed=N
     evaluation.  The numbering does not depend on the boundaries, so it is
     the same under any partitioning.  With a ``key`` the written rows hold
     column ``sealed`` encrypted.
+
+    ``parts`` maps further columns to conditions.  Each numbers the rows that
+    meet its condition among themselves, without moving them again, and is
+    null elsewhere.
     """
-    order_cols = list(order_cols)
+    order_cols, parts = list(order_cols), parts or {}
+    in_bucket = lambda position: position.bitwiseAND((1 << _RECORD_BITS) - 1)
     # Without a bucket count, adaptive execution may merge adjacent range
     # buckets into fewer tasks; merged buckets stay in key order.
     ranged = df.repartitionByRange(int(buckets), *order_cols) if buckets else df.repartitionByRange(*order_cols)
@@ -40,24 +45,26 @@ def number_rows(df: DataFrame, order_cols, seq_col="seq", buckets=None, sealed=N
         .sortWithinPartitions(*order_cols)
         .withColumn("_pos", F.monotonically_increasing_id())
         .withColumn("_bucket", F.shiftright("_pos", _RECORD_BITS))
-        .withColumn("_local", F.col("_pos").bitwiseAND((1 << _RECORD_BITS) - 1))
+        .withColumn("_local", in_bucket(F.col("_pos")))
         .drop("_pos")
     )
+    for part, condition in parts.items():
+        # The part's rows come first in their bucket, so their positions have no gaps.
+        outside = ~F.coalesce(condition, F.lit(False))
+        positioned = (positioned.sortWithinPartitions(outside, *order_cols)
+                      .withColumn(part, in_bucket(F.monotonically_increasing_id()))
+                      .withColumn(part, F.when(~outside, F.col(part))))
     positioned = unseal(checkpoint(seal(positioned, sealed, key), "numbering"), sealed, key)
-    sizes = positioned.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    locals_of = {seq_col: "_local", **{part: part for part in parts}}
+    sizes = positioned.groupBy("_bucket").agg(*[F.count(local).alias(f"_size_{c}") for c, local in locals_of.items()])
     # One row per bucket: the running total is a tiny window.
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    return (
-        positioned.join(F.broadcast(offsets), "_bucket")
-        .withColumn(seq_col, (F.col("_offset") + F.col("_local") + 1).cast("long"))
-        .drop("_bucket", "_local", "_offset")
-    )
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", *[
+        F.coalesce(F.sum(f"_size_{c}").over(before), F.lit(0)).alias(f"_offset_{c}") for c in locals_of])
+    numbered = positioned.join(F.broadcast(offsets), "_bucket")
+    for c, local in locals_of.items():
+        numbered = numbered.withColumn(c, (F.col(f"_offset_{c}") + F.col(local) + 1).cast("long"))
+    return numbered.drop("_bucket", "_local", *[f"_offset_{c}" for c in locals_of])
 
 
 def first_by(order_col: str, *value_cols: str, alias="first") -> F.Column:

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens import constants as K
 from ledgerlens.operators.ordering import number_rows
+from ledgerlens.schemas import DASH_FACTS
+
+#: Columns of the wide table that depend on which rows it holds.
+PART_COLUMNS = ("line_no", "DEBT_STATUS")
 
 
 def debt_status(published: DataFrame, balances: DataFrame, labels=K.DEBT_STATUS_LABELS) -> DataFrame:
@@ -48,20 +52,28 @@ def latest_assignments(register: DataFrame, sectors: DataFrame, regimes: DataFra
 
 
 def enrich_facts(published: DataFrame, districts: DataFrame, tax_codes: DataFrame, balances: DataFrame,
-                 assignments: DataFrame, order_cols=("_file", "_row")) -> DataFrame:
+                 assignments: DataFrame, order_cols=("_file", "_row"), parts=None) -> DataFrame:
     """The wide dashboard table (``dash_facts`` layout) from one published ledger scope.
 
     ``published`` has the published ledger columns and the order columns
     ``order_cols``, which fix ``line_no``.  ``assignments`` has one row per
     pseudonym (see :func:`latest_assignments`); taxpayers without one have no
     sector, regime and tenure.
+
+    ``parts`` maps names to conditions on the published rows.  Line numbers and
+    debt status depend on which rows a table holds, so each part has its own in
+    further columns; :func:`facts_of_part` gives its table.
     """
+    parts = parts or {}
     # Numbering stores the joined rows, so the debt status does not join the id map again.
-    numbered = number_rows(published, list(order_cols), "line_no")
+    numbered = number_rows(published, list(order_cols), "line_no", parts={f"line_no_{p}": c for p, c in parts.items()})
     stats = districts.select(F.col("code").cast("int").alias("NS11_CODE"), F.col("pop").alias("POPULATION"),
                              F.col("density").alias("DENSITY"), F.col("gdp_share").alias("GDP_SHARE"))
     taxes = tax_codes.select(F.col("code").cast("int").alias("NA2_CODE"), F.col("name").alias("TAX_NAME"))
     profile = debt_status(numbered, balances).join(assignments, "JSHSHIR", "left")
+    for p in parts:
+        own = debt_status(numbered.where(F.col(f"line_no_{p}").isNotNull()), balances)
+        profile = profile.join(own.withColumnRenamed("DEBT_STATUS", f"DEBT_STATUS_{p}"), "JSHSHIR", "left")
     # The profile comes first: its join shuffles the facts, which are narrower without names and statistics.
     out = numbered.join(profile, "JSHSHIR", "left").join(stats, "NS11_CODE", "left").join(taxes, "NA2_CODE", "left")
     return out.select(
@@ -69,4 +81,10 @@ def enrich_facts(published: DataFrame, districts: DataFrame, tax_codes: DataFram
         F.lit(None).cast("string").alias("FISH"), F.col("NS11_CODE").alias("DISTRICT_CODE"),
         "DISTRICT_NAME", "YEAR", "MONTH", "SECTOR_NAME", "REGIME_NAME",
         F.col("NA2_CODE").alias("TAX_CODE"), "TAX_NAME", "NAC", "UPL", "POPULATION", "DENSITY",
-        "GDP_SHARE", "YTT_AGE", "DEBT_STATUS")
+        "GDP_SHARE", "YTT_AGE", "DEBT_STATUS", *[f"{c}_{p}" for p in parts for c in PART_COLUMNS])
+
+
+def facts_of_part(facts: DataFrame, part: str) -> DataFrame:
+    """The wide table of one of the ``parts`` that :func:`enrich_facts` was given."""
+    return facts.where(F.col(f"line_no_{part}").isNotNull()).select(
+        *[F.col(f"{f.name}_{part}" if f.name in PART_COLUMNS else f.name).alias(f.name) for f in DASH_FACTS])

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 from ledgerlens.jobs import long_ledger
+from ledgerlens.operators import ordering
 from ledgerlens.sources.tables import load
 
 
@@ -38,6 +39,20 @@ def test_dashboard_of_both_scopes(spark, small_dir, scratch_dir):
     assert not any(str(i) in raw_ids for i in (f for key in figures for f in key))
 
 
+def test_dashboard_stores_the_joined_ledger_once(spark, small_dir, scratch_dir, monkeypatch):
+    stored = []
+    for module in (long_ledger, ordering):
+        keep = module.checkpoint
+        monkeypatch.setattr(module, "checkpoint", lambda df, name, keep=keep: stored.append((name, df.columns)) or keep(df, name))
+    long_ledger.publish_dashboard(spark, small_dir, scratch_dir)
+    # One numbering is that of the ids.
+    assert sorted(name for name, _ in stored) == ["facts", "numbering", "numbering"]
+    for scope in ("sole", "full"):
+        read = spark.read.option("header", True).csv(f"{scratch_dir}/published/facts_{scope}")
+        rows_of = lambda df: sorted(map(str, df.selectExpr("string(line_no)", "JSHSHIR_ANON", "DEBT_STATUS").collect()))
+        assert rows_of(read) == rows_of(long_ledger.enrich_facts(spark, small_dir, scope))
+
+
 def test_long_ledger_outputs(spark, small_dir, scratch_dir, caplog):
     long_ledger.anonymize_long_ledger(spark, small_dir, scratch_dir)
     read = lambda name: spark.read.parquet(f"{scratch_dir}/published/{name}")
