@@ -33,6 +33,8 @@ BLOCK_ROWS = 4096
 BLOCK_CODES = 1 << 21
 #: Bits that stand for a row's shared shingles in a first comparison.
 MARK_BITS = 1024
+#: About the most shingles in a block of columns, which one task holds in memory.
+COLUMN_SHINGLES = 4_000_000
 #: Shingles that a task collects before it deals them out.
 DEALT_AT_ONCE = 3_000_000
 
@@ -233,10 +235,14 @@ def _block_links(table):
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _similar_sets(documents):
-    """Links (a, b) between different shingle sets that connect all similar ones."""
-    spark = documents.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _block_count(spark, counted):
+    """How many blocks keep each at a bounded size, whatever the number of shuffle partitions; at least one for each of these."""
+    shingles = counted.agg(F.sum("n_shingles")).first()[0] or 0
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-shingles // COLUMN_SHINGLES))
+
+
+def _similar_sets(documents, parts):
+    """Links (a, b) between different shingle sets that connect all similar ones, found in ``parts`` blocks."""
     dealt = documents.select("text").mapInArrow(
         _deal_columns(parts), "block int, ids binary, sizes binary, counts binary, shingles binary")
     shared = dealt.groupBy("block").applyInArrow(
@@ -288,7 +294,7 @@ def join_similar(documents):
     shingles and stays alone.
     """
     counted = checkpoint(shingle_counts(documents), "counted")
-    linked = connected_components(_similar_sets(documents)).withColumnRenamed("node", "set_id")
+    linked = connected_components(_similar_sets(documents, _block_count(documents.sparkSession, counted))).withColumnRenamed("node", "set_id")
     sets = counted.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     joined = sets.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
