@@ -38,12 +38,17 @@ def slice_condition(district=None, month=None, sector=None, regime=None, columns
     return cond
 
 
+def is_filtered(district=None, month=None, sector=None, regime=None) -> bool:
+    """Whether any filter is given, so that the slice may lack rows of the table."""
+    return any(_given(v) for v in (district, month, sector, regime))
+
+
 def slice_facts(facts: DataFrame, district=None, month=None, sector=None, regime=None) -> DataFrame:
     """Rows matching each given filter exactly; an absent or empty filter is no constraint.
 
     Unused filters add no predicate, and the used ones are pushed to the scan.
     """
-    if not any(_given(v) for v in (district, month, sector, regime)):
+    if not is_filtered(district, month, sector, regime):
         return facts
     return facts.where(slice_condition(district, month, sector, regime))
 

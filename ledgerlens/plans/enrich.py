@@ -20,26 +20,35 @@ from ledgerlens.schemas import DASH_FACTS
 PART_COLUMNS = ("line_no", "DEBT_STATUS")
 
 
-def debt_status(published: DataFrame, balances: DataFrame, labels=K.DEBT_STATUS_LABELS) -> DataFrame:
+def debt_status(published: DataFrame, balances: DataFrame, labels=K.DEBT_STATUS_LABELS, parts=None) -> DataFrame:
     """``(JSHSHIR, DEBT_STATUS)``: a taxpayer's total debt as a share of their accrual.
 
     No debt gives the first label, below 10 % the second, 10-30 % the third
     and above 30 % the fourth.  Both sides are aggregated per taxpayer before
     the join, so a hot id is combined map-side.
+
+    ``parts`` maps names to conditions on the published rows.  Each adds a
+    column ``DEBT_STATUS_<name>`` with the status by the accrual of these rows
+    alone, null for taxpayers without any.
     """
+    accruals = {"DEBT_STATUS": F.lit(True), **{f"DEBT_STATUS_{p}": c for p, c in (parts or {}).items()}}
     debt = (balances.where(F.col("JSHSHIR").isNotNull()).groupBy("JSHSHIR")
             .agg(F.sum(F.coalesce("QARZ_SALDO", F.lit(0))).alias("_debt")))
     accrued = (published.where(F.col("JSHSHIR").isNotNull()).groupBy("JSHSHIR")
-               .agg(F.sum(F.coalesce("NAC", F.lit(0))).alias("_acc")))
+               .agg(*[F.sum(F.when(rows, F.coalesce("NAC", F.lit(0)))).alias(name) for name, rows in accruals.items()]))
     joined = accrued.join(debt, "JSHSHIR", "left")
     d = F.coalesce(F.col("_debt"), F.lit(0)).cast("double")
-    a = F.col("_acc").cast("double")
-    status = (F.when(d <= 0, F.lit(labels[0]))
-              .when(a <= 0, F.lit(labels[3]))
-              .when(d / a < 0.10, F.lit(labels[1]))
-              .when(d / a <= 0.30, F.lit(labels[2]))
-              .otherwise(F.lit(labels[3])))
-    return joined.select("JSHSHIR", status.alias("DEBT_STATUS"))
+
+    def status(accrual):
+        a = F.col(accrual).cast("double")
+        return (F.when(a.isNull(), F.lit(None))
+                .when(d <= 0, F.lit(labels[0]))
+                .when(a <= 0, F.lit(labels[3]))
+                .when(d / a < 0.10, F.lit(labels[1]))
+                .when(d / a <= 0.30, F.lit(labels[2]))
+                .otherwise(F.lit(labels[3])))
+
+    return joined.select("JSHSHIR", *[status(name).alias(name) for name in accruals])
 
 
 def latest_assignments(register: DataFrame, sectors: DataFrame, regimes: DataFrame) -> DataFrame:
@@ -70,10 +79,7 @@ def enrich_facts(published: DataFrame, districts: DataFrame, tax_codes: DataFram
     stats = districts.select(F.col("code").cast("int").alias("NS11_CODE"), F.col("pop").alias("POPULATION"),
                              F.col("density").alias("DENSITY"), F.col("gdp_share").alias("GDP_SHARE"))
     taxes = tax_codes.select(F.col("code").cast("int").alias("NA2_CODE"), F.col("name").alias("TAX_NAME"))
-    profile = debt_status(numbered, balances).join(assignments, "JSHSHIR", "left")
-    for p in parts:
-        own = debt_status(numbered.where(F.col(f"line_no_{p}").isNotNull()), balances)
-        profile = profile.join(own.withColumnRenamed("DEBT_STATUS", f"DEBT_STATUS_{p}"), "JSHSHIR", "left")
+    profile = debt_status(numbered, balances, parts=parts).join(assignments, "JSHSHIR", "left")
     # The profile comes first: its join shuffles the facts, which are narrower without names and statistics.
     out = numbered.join(profile, "JSHSHIR", "left").join(stats, "NS11_CODE", "left").join(taxes, "NA2_CODE", "left")
     return out.select(

@@ -7,7 +7,8 @@ tax, district and month, and the whole slice).  The result has one row per
 report group, so it is small and stored; each report is then a projection,
 a ranking or a zero-fill over it.  Tenure needs each taxpayer's first row,
 so it is computed from the slice separately, and the district-by-month
-grid takes its district list from the whole table.
+grid takes its district list from the whole table, which is scanned for it
+only when a filter is set.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from ledgerlens.functions import (
 from ledgerlens.operators.distinct_people import count_people
 from ledgerlens.operators.lookup import fill_domain, month_domain
 from ledgerlens.operators.ordering import first_by, rank_rows
-from ledgerlens.operators.slicing import slice_facts
+from ledgerlens.operators.slicing import is_filtered, slice_facts
 from ledgerlens.plans.dashboard import tenure_position
 from ledgerlens.schemas import TOTAL
 from ledgerlens.session import checkpoint
@@ -228,7 +229,9 @@ def refresh(facts: DataFrame, ordered_lines=True, **slicing) -> dict:
         shared = checkpoint(shared_aggregates(facts, order="DISTRICT_CODE", **slicing), "shared-aggregates")
         last = "\U0010ffff"
         shared = shared.withColumn("first_line", F.coalesce("DISTRICT_NAME", "SECTOR_NAME", "TAX_LABEL", F.lit(last)))
-    names = (facts.where(F.col("DISTRICT_NAME").isNotNull())
+    # Without a filter the slice is the whole table, so its districts need no further scan.
+    whole = facts if is_filtered(**slicing) else _of(shared, "district")
+    names = (whole.where(F.col("DISTRICT_NAME").isNotNull())
              .select(F.col("DISTRICT_NAME").alias("district_name")).distinct())
     reports = all_reports(shared)
     reports["district_month_grid"] = district_month_grid(shared, names)

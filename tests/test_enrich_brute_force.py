@@ -3,8 +3,10 @@
 from decimal import Decimal
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from ledgerlens.jobs import long_ledger
+from ledgerlens.plans import enrich
 
 SOLE = {100, 46, 51, 130}
 
@@ -77,3 +79,20 @@ def test_enriched_facts_match_brute_force(spark, small_dir):
     assert got.keys() == expected.keys()
     for n in expected:
         assert got[n] == expected[n], (n, got[n], expected[n])
+
+
+def test_debt_status_of_parts_equals_that_of_their_rows_and_needs_no_further_scan(spark):
+    rows = [("a", 1, 100), ("a", 2, 1000), ("a", 2, 1000), ("b", 2, 50), ("c", 1, None), ("d", None, 10), (None, 1, 5)]
+    published = spark.createDataFrame([(i, t, None if n is None else Decimal(n)) for i, t, n in rows],
+                                      "JSHSHIR string, tax int, NAC decimal(18,2)")
+    balances = spark.createDataFrame([("a", Decimal(20)), ("a", Decimal(20)), ("c", Decimal(1)), ("d", None), (None, Decimal(9))],
+                                     "JSHSHIR string, QARZ_SALDO decimal(18,2)")
+    parts = {"one": F.col("tax") == 1, "two": F.col("tax") == 2}
+    both = enrich.debt_status(published, balances, parts=parts)
+    statuses = {r.JSHSHIR: r for r in both.collect()}
+    assert set(statuses) == {"a", "b", "c", "d"}
+    for column, table in {"DEBT_STATUS": published, **{f"DEBT_STATUS_{p}": published.where(c) for p, c in parts.items()}}.items():
+        own = {r.JSHSHIR: r.DEBT_STATUS for r in enrich.debt_status(table, balances).collect()}
+        assert {i: r[column] for i, r in statuses.items()} == {i: own.get(i) for i in statuses}, column
+    scans = lambda df: df._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+    assert scans(both) == scans(enrich.debt_status(published, balances)) == 2
