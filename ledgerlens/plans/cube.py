Dashboard cube: count each taxpayer's choices within one task (dashboard_cube)

Symptom: Counting taxpayers for every filter choice filled the memory of tasks and spilled once the table outgrew it.
Evidence: The cube copied each taxpayer once for every choice: 659,092 rows became 5,660,820, and a task took up to 168 MB for them. 208 MB were shuffled for 700,000 facts.
Fix: Rows are grouped by taxpayer first, and a task works out one taxpayer's choices at a time, so only counts are shuffled afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 640 -> 336 s, shuffle 1.23 -> 0.22 GB, spill 0.47 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 721 -> 68 MB; at 6 GB of input CPU 2899 -> 1207 s, shuffle 7.22 -> 1.29 GB, spill 3.44 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 98 -> 44 s, peak JVM execution memory of a task 2651 -> 68 MB; with hot keys, at 1 GB of input CPU 601 -> 312 s, shuffle 1.23 -> 0.22 GB, spill 0.47 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 721 -> 68 MB.

@@ -6,10 +6,13 @@ table, and the table that it reads names no taxpayer.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ratios import money_sum
+from ledgerlens.operators.distinct_people import count_people
 from ledgerlens.operators.slicing import FACT_COLUMNS, slice_condition
 from ledgerlens.plans.dashboard import headline_figures
 from ledgerlens.schemas import TOTAL
@@ -27,15 +30,18 @@ def dashboard_cube(facts: DataFrame) -> DataFrame:
     filters = [F.col(column).alias(name) for name, column in FACT_COLUMNS.items()]
     is_open = [F.grouping(name).alias(f"open_{name}") for name in FILTERS]
     zero = {name: F.lit(0).cast(kind).alias(name) for name, kind in _FIGURES.items()}
-    # Amounts and sectors come from one row per combination of filter values, whatever the size of the table;
-    # only the taxpayers of each combination are counted out.
+    # Amounts and sectors come from one row per combination of filter values, whatever the size of the table.
     cells = (facts.groupBy(*filters).agg(money_sum("NAC").alias("accrued"), money_sum("UPL").alias("paid"))
              .withColumn("own_sector", F.col("sector")))
     amounts = cells.cube(*FILTERS).agg(
         *is_open, F.sum("accrued").cast(TOTAL).alias("accrued"), F.sum("paid").cast(TOTAL).alias("paid"),
         zero["taxpayers"], F.count_distinct("own_sector").alias("sectors"))
-    people = facts.select(*filters, "JSHSHIR_ANON").distinct().cube(*FILTERS).agg(
-        *is_open, zero["accrued"], zero["paid"], F.count_distinct("JSHSHIR_ANON").alias("taxpayers"), zero["sectors"])
+    # A cube would hold and shuffle each taxpayer once for every choice; here a task holds one taxpayer's choices at a time.
+    choices = {",".join(names): names for n in range(len(FILTERS) + 1) for names in combinations(FILTERS, n)}
+    is_set = lambda name: F.array_contains(F.split("grouping", ","), name)
+    people = count_people(facts.select(*filters, "JSHSHIR_ANON"), "JSHSHIR_ANON", FILTERS, choices).select(
+        *FILTERS, *[(~is_set(name)).cast("byte").alias(f"open_{name}") for name in FILTERS],
+        zero["accrued"], zero["paid"], "taxpayers", zero["sectors"])
     opened = [f"open_{name}" for name in FILTERS]
     totals = amounts.unionByName(people).groupBy(*FILTERS, *opened).agg(
         *[F.sum(name).cast(kind).alias(name) for name, kind in _FIGURES.items()])
