Large CSV files: look for records that cross blocks only where there are some (read_fact_csv)

Symptom: Each line was read and joined to records twice, once for whole records and once for those that cross blocks of a file.
Evidence: For 700,000 facts 3,100,025 rows were read; one pass over 800,008 lines returned nothing.
Fix: The pass that counts quotes is stored, one row for each block. Only blocks with part of a record are joined a second time, and files without any are not read again.
Effect: at 1 GB of input CPU 426 -> 406 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.90 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1951 -> 1574 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 25.77 -> 17.58 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 389 -> 380 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.90 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlens.session import checkpoint
 from ledgerlens.sources.files import CSV_READ_OPTIONS, EMPTY_MARK, unmark_empty
 
 _RECORDS = "file string, block long, place string, text string"
@@ -27,12 +28,20 @@ def _lines(spark, path):
         F.col("value").alias("line"))
 
 
-def _starts_inside(lines):
-    """file, block and whether the block starts inside a quoted cell."""
+def _quoted_ends(lines):
+    """file, block, and whether the block starts (inside) and ends (unfinished) inside a quoted cell."""
     quotes = lines.groupBy("file", "block").agg(
         F.sum(F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))).alias("quotes"))
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return quotes.select("file", "block", (F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2 == 1).alias("inside"))
+    so_far = F.sum("quotes").over(Window.partitionBy("file").orderBy("block"))
+    return quotes.select("file", "block", ((so_far - F.col("quotes")) % 2 == 1).alias("inside"),
+                         (so_far % 2 == 1).alias("unfinished"))
+
+
+def _records(lines, blocks):
+    """Records of the given blocks and parts of records (see :func:`_join_lines`)."""
+    # One row for each block, so about a millionth of the input; a shuffled join would lose the order of lines.
+    return lines.join(F.broadcast(blocks), ["file", "block"]).select(
+        "file", "block", "line", "inside").mapInArrow(_join_lines, _RECORDS)
 
 
 def _join_lines(batches):
@@ -80,14 +89,15 @@ def read_large_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     files have the same header; records equal to it are left out.  Lines end in a line feed.
     """
     lines = _lines(spark, path)
-    # One row for each block, so about a millionth of the input; a shuffled join would lose the order of lines.
-    records = lines.join(F.broadcast(_starts_inside(lines)), ["file", "block"]).select(
-        "file", "block", "line", "inside").mapInArrow(_join_lines, _RECORDS)
-    whole = records.where("place = 'whole'").select("text")
-    texts = whole.unionByName(_crossing(records.where("place != 'whole'")).select("text"))
     header = lines.where((F.col("block") == 0) & (F.trim("line") != "")).select("line").first()
     if header is None:
         return spark.createDataFrame([], schema)
+    blocks = checkpoint(_quoted_ends(lines), "csv-blocks")
+    texts = _records(lines, blocks).where("place = 'whole'").select("text")
+    # Most files have no record that crosses blocks; then nothing is read for them.
+    if not blocks.where("unfinished").isEmpty():
+        parts = _records(lines, blocks.where("inside OR unfinished")).where("place != 'whole'")
+        texts = texts.unionByName(_crossing(parts).select("text"))
     options = {**CSV_READ_OPTIONS, "emptyValue": EMPTY_MARK}
     parsed = texts.where((F.trim("text") != "") & (F.col("text") != header.line)).select(
         F.from_csv("text", schema.simpleString(), options).alias("row")).select("row.*")
